@@ -152,6 +152,26 @@ def rank_all(df: DataFrame, order: Sequence[ColumnLike], rank_col: str = "rank")
     return ranked.drop("_part", "_mono", "_offset")
 
 
+def rank_within(
+    df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], rank_col: str = "rank"
+) -> DataFrame:
+    """Number the rows of every group 1..n in ``order``, for groups of any size.
+
+    A global distributed ranking over ``groups`` then ``order`` gives each
+    group a contiguous run of positions; subtracting where its run starts
+    gives the position inside the group.  Unlike a window partitioned by the
+    group, a group holding most of the rows is still spread over many tasks.
+    """
+    ranked = rank_all(df, [*[F.col(g).asc_nulls_first() for g in groups], *_cols(order)], "_global")
+    starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"))
+    starts = starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_start")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    joined = ranked.join(starts, cond)
+    return joined.select(
+        *df.columns, (F.col("_global") - F.col("_start") + F.lit(1)).alias(rank_col)
+    )
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:
