@@ -20,7 +20,9 @@ from logtally.operators import relational as R
 from logtally.sources.readers import load_table, spread
 from logtally.sources.writers import split_valid, write_table
 
-ITEM_ORDER = [F.desc("clicks"), F.asc("item_id")]
+def item_order() -> list:
+    """Count descending, then key ascending in byte order."""
+    return [F.desc("clicks"), F.asc("item_id")]
 
 
 # ---------------------------------------------------------------- validation
@@ -110,7 +112,7 @@ def month_top_items(clicks: DataFrame, month: int = 4, k: int = 10) -> DataFrame
     """The ``k`` most-clicked items in one calendar month of any year."""
     in_month = valid_clicks(clicks).where(TP.month_text("ts") == F.lit(f"{month:02d}"))
     counts = R.count_by(in_month, ["item_id"], "clicks")
-    return R.top_k(counts, ITEM_ORDER, k).select(F.col("rank").cast("int"), "item_id", "clicks")
+    return R.top_k(counts, item_order(), k).select(F.col("rank").cast("int"), "item_id", "clicks")
 
 
 def hourly_revenue(buys: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def conversion_by_start_day(clicks: DataFrame, buys: DataFrame) -> DataFrame:
 def top_items_in_groups(clicks: DataFrame, group: Column, name: str, k: int) -> DataFrame:
     """The ``k`` most-clicked items within each value of ``group``."""
     counts = R.count_by(valid_clicks(clicks).withColumn(name, group), [name, "item_id"], "clicks")
-    top = R.top_k_per_group(counts, [name], ITEM_ORDER, k)
+    top = R.top_k_per_group(counts, [name], item_order(), k)
     return top.select(name, F.col("rank").cast("int"), "item_id", "clicks")
 
 
@@ -246,7 +248,7 @@ def weekly_rank_change(clicks: DataFrame, k: int = 20) -> DataFrame:
     """
     v = valid_clicks(clicks).withColumn("week", monday_of(TP.day_of("ts")))
     counts = R.count_by(v, ["week", "item_id"], "clicks")
-    ranked = R.rank_within(counts, ["week"], ITEM_ORDER)
+    ranked = R.rank_within(counts, ["week"], item_order())
     top = ranked.where(F.col("rank") <= k)
     prev = ranked.select(
         F.date_add("week", 7).alias("week"), "item_id", F.col("rank").alias("prev_rank")

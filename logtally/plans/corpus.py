@@ -17,7 +17,9 @@ from logtally.functions import text as T
 from logtally.operators import relational as R
 from logtally.sources.readers import load_table, spread
 
-WORD_ORDER = [F.desc("cnt"), F.asc("word")]
+def word_order() -> list:
+    """Count descending, then key ascending in byte order."""
+    return [F.desc("cnt"), F.asc("word")]
 
 
 # ---------------------------------------------------------------- DataFrame layer
@@ -55,7 +57,7 @@ def merge_token_counts(raw_counts: DataFrame, stop_words: Sequence[str], token_c
 def ranked_words(counts: DataFrame, k: int, min_count: int = 1) -> DataFrame:
     """The first ``k`` words by count descending, then word, with their rank."""
     kept = counts.where(F.col("cnt") >= min_count) if min_count > 1 else counts
-    top = R.top_k(kept, WORD_ORDER, k)
+    top = R.top_k(kept, word_order(), k)
     return top.select(F.col("rank").cast("int"), "word", "cnt")
 
 
@@ -222,5 +224,5 @@ def approx_distinct_words_by_corpus(spark: SparkSession, base_dir: str) -> DataF
 def approx_top_words(spark: SparkSession, base_dir: str, k: int = 2000) -> DataFrame:
     """The ``k`` most frequent clean words with an estimated count."""
     lines, stop = _inputs(spark, base_dir)
-    top = R.top_k(word_counts(lines, stop), WORD_ORDER, k)
+    top = R.top_k(word_counts(lines, stop), word_order(), k)
     return top.select("word", F.col("cnt").cast("double").alias("est_cnt"))
