@@ -65,3 +65,21 @@ def day_of(ts: Column | str) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(wall_clock: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` wall-clock time as a ``TIMESTAMP`` instant read in UTC.
+
+    Streaming watermarks need ``TIMESTAMP``; going through microseconds
+    since the epoch keeps the conversion free of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(wall_clock))
+    return F.timestamp_micros(micros)
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """The reverse of ``as_instant``: a ``TIMESTAMP`` back to a UTC wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH).cast("timestamp_ntz"))
