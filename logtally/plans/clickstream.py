@@ -271,6 +271,34 @@ def heavy_items(clicks: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def item_session_estimates(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct sessions clicking each item."""
+    with_item = clicks.where(F.col("item_id").isNotNull())
+    return with_item.groupBy("item_id").agg(
+        F.approx_count_distinct("session_id", rsd).cast("double").alias("est_sessions")
+    )
+
+
+def duration_quantiles(
+    clicks: DataFrame, probabilities: tuple = (0.5, 0.9, 0.99), accuracy: int = 10_000
+) -> DataFrame:
+    """Quantiles of session duration (last minus first valid click, seconds).
+
+    ``percentile_approx`` keeps a bounded sketch per task and merges them,
+    with rank error at most 1 / ``accuracy`` of the sessions.
+    """
+    spans = valid_clicks(clicks).groupBy("session_id").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last")
+    )
+    seconds = spans.select(TP.seconds_between(F.col("_last"), F.col("_first")).alias("seconds"))
+    picked = seconds.agg(F.percentile_approx("seconds", list(probabilities), accuracy).alias("q"))
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    pairs = picked.select(F.arrays_zip(probs.alias("quantile"), F.col("q").alias("seconds")).alias("z"))
+    return pairs.select(F.explode("z").alias("p")).select(
+        F.col("p.quantile").alias("quantile"), F.col("p.seconds").cast("double").alias("seconds")
+    )
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -445,6 +473,16 @@ def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01)
     return heavy_items(_clicks(spark, base_dir), share)
 
 
+def approx_item_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct sessions per clicked item."""
+    return item_session_estimates(_clicks(spark, base_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of session duration."""
+    return duration_quantiles(_clicks(spark, base_dir))
+
+
 def co_clicked_item_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` item pairs clicked together in the most sessions."""
     return co_clicked_pairs(_clicks(spark, base_dir), k)
