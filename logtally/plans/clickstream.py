@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logtally.functions import timeparse as TP
 from logtally.operators import relational as R
 from logtally.sources.readers import load_table, spread
+from logtally.session import checkpoint_dir
 from logtally.sources.writers import split_valid, write_table
 
 def item_order() -> list:
@@ -304,38 +305,47 @@ def session_baskets(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
 
 
-def co_clicked_pairs(clicks: DataFrame, k: int = 100) -> DataFrame:
+def _pair_counts(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Sessions per unordered pair of different items, among ``items`` only."""
+    kept = baskets.join(items, "item_id", "left_semi")
+    a = kept.select("session_id", F.col("item_id").alias("item_a"))
+    b = kept.select("session_id", F.col("item_id").alias("item_b"))
+    pairs = a.join(b, "session_id").where(F.col("item_a") < F.col("item_b"))
+    return R.count_by(pairs, ["item_a", "item_b"], "sessions")
+
+
+def co_clicked_pairs(clicks: DataFrame, k: int = 100, seed_items: int = 1000) -> DataFrame:
     """The ``k`` pairs of different items clicked together in the most sessions.
 
-    A pair is seen in at most as many sessions as its rarer item, so with a
-    threshold ``t`` only items in at least ``t`` sessions can form a pair
-    counted ``t`` times or more.  Pairs are counted among those items only;
-    when the ``k``-th pair reaches ``t`` the answer is exact, otherwise ``t``
-    is halved and the count repeated.  At ``t = 1`` every item takes part.
+    A pair is seen in at most as many sessions as its rarer item.  A first
+    pass counts pairs among the ``seed_items`` items in most sessions; its
+    ``k``-th count ``t`` is a lower bound of the true ``k``-th count, so every
+    pair of the answer is made of items in at least ``t`` sessions.  The
+    second pass counts pairs among exactly those items and is exact; it is
+    skipped when the first pass already held all of them.  No pass counts
+    pairs of items that cannot reach the answer.
     """
-    baskets = session_baskets(clicks)
-    support = R.count_by(baskets, ["item_id"], "_support")
-    kth = support.orderBy(F.desc("_support")).select("_support").limit(k).collect()
-    threshold = max(1, kth[-1][0] if kth else 1)
+    baskets = session_baskets(clicks).persist()
+    support = R.count_by(baskets, ["item_id"], "_support").persist()
     order = [F.desc("sessions"), F.asc("item_a"), F.asc("item_b")]
-    while True:
-        frequent = support.where(F.col("_support") >= threshold).select("item_id")
-        kept = baskets.join(frequent, "item_id", "left_semi")
-        a = kept.select("session_id", F.col("item_id").alias("item_a"))
-        b = kept.select("session_id", F.col("item_id").alias("item_b"))
-        pairs = a.join(b, "session_id").where(F.col("item_a") < F.col("item_b"))
-        counts = R.count_by(pairs, ["item_a", "item_b"], "sessions")
-        top = R.top_k(counts, order, k)
-        if threshold == 1:
-            break
-        top = top.cache()
-        rows = top.count()
-        kth_count = top.where(F.col("rank") == rows).select("sessions").first() if rows else None
-        if rows == k and kth_count is not None and kth_count[0] >= threshold:
-            break
-        top.unpersist()
-        threshold = max(1, threshold // 2)
-    return top.select(F.col("rank").cast("int"), "item_a", "item_b", "sessions")
+    seeds = support.orderBy(F.desc("_support"), F.asc("item_id")).limit(seed_items)
+    first = R.top_k(_pair_counts(baskets, F.broadcast(seeds.select("item_id"))), order, k)
+    kth = first.agg(F.count(F.lit(1)).alias("n"), F.min("sessions").alias("t")).first()
+    threshold = kth["t"] if kth["n"] == k else 1
+    needed = support.where(F.col("_support") >= threshold)
+    smallest_seed = seeds.agg(F.min("_support"), F.count(F.lit(1))).first()
+    seeds_cover = smallest_seed[1] < seed_items or smallest_seed[0] > threshold or (
+        needed.count() <= smallest_seed[1]
+    )
+    if seeds_cover:
+        top = first
+    else:
+        top = R.top_k(_pair_counts(baskets, needed.select("item_id")), order, k)
+    checkpoint_dir(clicks.sparkSession)
+    result = top.select(F.col("rank").cast("int"), "item_a", "item_b", "sessions").checkpoint(eager=True)
+    baskets.unpersist()
+    support.unpersist()
+    return result
 
 
 def frequent_sets(clicks: DataFrame, min_share: float = 0.002, min_sessions: int = 2) -> DataFrame:
