@@ -172,6 +172,12 @@ def top_words(spark: SparkSession, base_dir: str, k: int = 2000) -> DataFrame:
     return ranked_words(word_counts(lines, stop), k)
 
 
+def word_count_from_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unicode-split clean word counts via raw token counts cleaned once per token."""
+    lines, stop = _inputs(spark, base_dir)
+    return merge_token_counts(raw_token_frequencies(lines), stop)
+
+
 def word_count_by_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean word counts per corpus."""
     lines, stop = _inputs(spark, base_dir)

@@ -39,6 +39,8 @@ c AS (SELECT word, count(*) AS cnt FROM w GROUP BY word),
 r AS (SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt FROM c)
 SELECT rank, word, cnt FROM r WHERE rank <= 2000"""
 
+WORD_COUNT_FROM_TOKENS_SQL = _words_of_lines() + "SELECT word, count(*) AS cnt FROM w GROUP BY word"
+
 WORD_COUNT_BY_CORPUS_SQL = _words_of_lines() + "SELECT corpus, word, count(*) AS cnt FROM w GROUP BY corpus, word"
 
 RAW_TOKEN_COUNTS_SQL = f"""
