@@ -272,12 +272,12 @@ def heavy_items(clicks: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def item_session_estimates(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sessions clicking each item."""
+def item_session_estimates(clicks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct sessions clicking each item."""
+    from logtally.operators.sketches import distinct_estimate
+
     with_item = clicks.where(F.col("item_id").isNotNull())
-    return with_item.groupBy("item_id").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("est_sessions")
-    )
+    return distinct_estimate(with_item, ["item_id"], "session_id", "est_sessions", lg_k)
 
 
 def duration_quantiles(
@@ -333,11 +333,10 @@ def co_clicked_pairs(clicks: DataFrame, k: int = 100, seed_items: int = 1000) ->
     kth = first.agg(F.count(F.lit(1)).alias("n"), F.min("sessions").alias("t")).first()
     threshold = kth["t"] if kth["n"] == k else 1
     needed = support.where(F.col("_support") >= threshold)
-    smallest_seed = seeds.agg(F.min("_support"), F.count(F.lit(1))).first()
-    seeds_cover = smallest_seed[1] < seed_items or smallest_seed[0] > threshold or (
-        needed.count() <= smallest_seed[1]
-    )
-    if seeds_cover:
+    # Seeds are the items of highest support, so they hold every item of
+    # support >= threshold exactly when there are no more such items than seeds.
+    seed_count = seeds.count()
+    if needed.count() <= seed_count:
         top = first
     else:
         top = R.top_k(_pair_counts(baskets, needed.select("item_id")), order, k)

@@ -135,14 +135,18 @@ def file_profile(lines: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_words_estimate(lines: DataFrame, stop_words: Sequence[str], group: str = "corpus", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clean words per group.
+def distinct_words_estimate(lines: DataFrame, stop_words: Sequence[str], group: str = "corpus", lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct clean words per group.
 
-    Each task builds a fixed-size sketch per group and only sketches cross
-    the network; ``rsd`` is the relative standard deviation of the estimate.
+    Each task builds one sketch per group and only sketches cross the
+    network.  Sketches keep exact lists while a group is small and grow to
+    ``2**lg_k`` registers (relative error about ``1.04 / 2**(lg_k/2)``, 0.8%
+    at the default).
     """
+    from logtally.operators.sketches import distinct_estimate
+
     words = T.explode_clean_words(lines, "text", stop_words, keep=[group])
-    return words.groupBy(group).agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_words"))
+    return distinct_estimate(words, [group], "word", "approx_words", lg_k)
 
 
 # ---------------------------------------------------------------- job layer

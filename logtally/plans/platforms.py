@@ -30,11 +30,12 @@ def daily_users(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_users_estimate(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (day, platform)."""
-    return records.groupBy(F.to_date("ts").alias("day"), "platform").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users")
-    )
+def daily_users_estimate(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per (day, platform)."""
+    from logtally.operators.sketches import distinct_estimate
+
+    days = records.withColumn("day", F.to_date("ts"))
+    return distinct_estimate(days, ["day", "platform"], "user_id", "est_users", lg_k)
 
 
 def version_counts(records: DataFrame) -> DataFrame:
