@@ -261,15 +261,12 @@ def weekly_rank_change(clicks: DataFrame, k: int = 20) -> DataFrame:
 def heavy_items(clicks: DataFrame, share: float = 0.01) -> DataFrame:
     """Items holding at least ``share`` of all valid clicks, with their clicks.
 
-    Counts are combined inside each task before the shuffle, so a hot item
-    costs one partial row per task; the threshold is applied to exact counts.
+    A bounded frequent-items summary finds the candidates and one more pass
+    counts them exactly (``sketches.heavy_hitters``).
     """
-    v = valid_clicks(clicks)
-    counts = R.count_by(v, ["item_id"], "clicks")
-    total = v.count()
-    return counts.where(F.col("clicks") >= F.lit(share * total)).select(
-        "item_id", F.col("clicks").cast("double").alias("est_clicks")
-    )
+    from logtally.operators.sketches import heavy_hitters
+
+    return heavy_hitters(valid_clicks(clicks), "item_id", share, "est_clicks")
 
 
 def item_session_estimates(clicks: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -74,3 +74,23 @@ def test_top_k_plans_bounded(spark):
     _, df = _rows(spark)
     plan = R.top_k(df, [F.desc("score"), F.asc("val")], 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_heavy_hitters_match_brute_force(spark):
+    from logtally.operators.sketches import heavy_hitters
+
+    rnd = random.Random(11)
+    # made-up values: one holds about a third of the rows, a few sit near the
+    # 5% threshold and a long tail of single values fills the rest
+    data = ["hot"] * 700 + ["near"] * 120 + ["below"] * 99 + [f"w{rnd.randrange(5)}" for _ in range(300)]
+    data += [f"tail{i}" for i in range(900)] + [None] * 50
+    rnd.shuffle(data)
+    df = spark.createDataFrame([(v,) for v in data], "v string").repartition(6)
+    got = {r.v: r.n for r in heavy_hitters(df, "v", 0.05, "n").collect()}
+    values = [v for v in data if v is not None]
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    expect = {v: float(c) for v, c in counts.items() if c >= 0.05 * len(values)}
+    assert got == expect
+    assert "near" in got and "below" not in got
