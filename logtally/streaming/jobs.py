@@ -14,11 +14,13 @@ Three state strategies are used, each where Spark's output modes fit:
   by the group, so the table always holds the current value of every group;
 * small complete results (24 hours, a few platforms) are rewritten whole each
   batch;
-* keyed results that depend on rows of any age (the latest upload of a key,
-  the clicks an hour before a buy) are kept in tables partitioned by a hash
-  bucket of the key.  A batch rewrites only the buckets its rows touch, and a
-  rewrite is a pure function of the stored rows plus the batch, so replaying
-  a batch after a failure gives the same table.
+* the clicks an hour before a buy are a stream-stream join whose watermarks
+  bound its state by time;
+* keyed results that depend on rows of any age (the latest upload of a key)
+  are kept in tables partitioned by a hash bucket of the key.  A batch
+  rewrites only the buckets its rows touch, and a rewrite is a pure function
+  of the stored rows plus the batch, so replaying a batch after a failure
+  gives the same table.
 """
 
 from __future__ import annotations
@@ -395,62 +397,65 @@ def start_click_buy_join(
     out: str,
     checkpoint: str,
     lookback_minutes: int = 60,
-    buckets: int = DEFAULT_BUCKETS,
+    lateness: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """For every valid buy, the valid clicks on its item in its session during
     the ``lookback_minutes`` before it.
 
-    Both logs arrive as one tagged stream.  Each batch stores its valid rows
-    under (bucket of session and item, batch id) and recomputes the result
-    of the touched buckets from the stored rows, so a click that arrives
-    after its buy still counts and a replayed batch rewrites the same files.
+    Spark's stream-stream join matches the two logs on session, item and the
+    time range, with a watermark ``lateness`` behind the newest event time of
+    each log: a click is kept in join state until no buy within the lookback
+    can still arrive, a buy until no click before it can, so state covers the
+    lookback plus the lateness, never the whole history.  Rows later than
+    ``lateness`` are dropped by the watermark.
+
+    A buy is identified by its file and row position, so repeated buy rows
+    stay apart and a restarted query names them the same.  Each batch writes,
+    per buy, the matches it found (a buy's own row carries zero), into a
+    partition of its batch id; a replayed batch overwrites its partition.
     """
     clicks = valid_clicks(arriving_rows(spark, clicks_source, schemas.CLICK_LOG)).select(
-        "session_id", "item_id", "event_time", F.lit("click").alias("kind")
-    )
+        F.col("session_id").alias("c_session"),
+        F.col("item_id").alias("c_item"),
+        TP.as_instant("event_time").alias("c_at"),
+    ).withWatermark("c_at", lateness)
     buys = valid_buys(arriving_rows(spark, buys_source, schemas.BUY_LOG)).select(
-        "session_id", "item_id", "event_time", F.lit("buy").alias("kind")
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        "session_id",
+        "item_id",
+        F.col("event_time").alias("buy_time"),
+        TP.as_instant("event_time").alias("b_at"),
+    ).withWatermark("b_at", lateness)
+    cond = (
+        (F.col("c_session") == F.col("session_id"))
+        & (F.col("c_item") == F.col("item_id"))
+        & (F.col("c_at") <= F.col("b_at"))
+        & (F.col("c_at") >= F.col("b_at") - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
     )
-    rows_path = os.path.join(out, "rows")
-    result_path = os.path.join(out, "matches")
+    buy_cols = ["_file", "_row", "session_id", "item_id", "buy_time"]
+    matches = buys.join(clicks, cond, "inner").select(*buy_cols, F.lit(1).cast("bigint").alias("_m"))
+    own = buys.select(*buy_cols, F.lit(0).cast("bigint").alias("_m"))
+    table = os.path.join(out, "matches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.select(
-            "*",
-            bucket_of(["session_id", "item_id"], buckets).alias("_bucket"),
-            F.lit(batch_id).cast("bigint").alias("_batch"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-        write_table(stamped, rows_path, ["_bucket", "_batch"])
-        touched = stamped.select("_bucket").distinct()
-        stored = spark.read.parquet(rows_path).join(F.broadcast(touched), "_bucket", "left_semi")
-        b = stored.where(F.col("kind") == "buy").select(
-            "_bucket", "_batch", "_row", "session_id", "item_id", F.col("event_time").alias("buy_time")
-        )
-        c = stored.where(F.col("kind") == "click").select(
-            F.col("session_id").alias("c_session"), F.col("item_id").alias("c_item"), F.col("event_time").alias("click_time")
-        )
-        cond = (
-            (F.col("c_session") == F.col("session_id"))
-            & (F.col("c_item") == F.col("item_id"))
-            & (F.col("click_time") <= F.col("buy_time"))
-            & (F.col("click_time") >= F.col("buy_time") - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
-        )
-        matched = b.join(c, cond, "left").groupBy("_bucket", "_batch", "_row", "session_id", "item_id", "buy_time").agg(
-            F.count("click_time").alias("clicks")
-        )
-        write_table(matched, result_path, ["_bucket"])
+        per_buy = batch.groupBy(*buy_cols).agg(F.sum("_m").alias("clicks"))
+        write_table(per_buy.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["_batch"])
 
-    return _start(clicks.unionByName(buys).writeStream.foreachBatch(handle), checkpoint, trigger)
+    writer = own.unionByName(matches).writeStream.outputMode("append").foreachBatch(handle)
+    return _start(writer, checkpoint, trigger)
 
 
 def read_click_buy_join(spark: SparkSession, out: str) -> DataFrame:
-    """One row per valid buy with its clicks in the hour before."""
+    """One row per valid buy with its clicks in the lookback before it."""
     table = _read_or_empty(
-        spark, os.path.join(out, "matches"), "session_id bigint, item_id string, buy_time timestamp_ntz, clicks bigint"
+        spark,
+        os.path.join(out, "matches"),
+        "_file string, _row bigint, session_id bigint, item_id string, buy_time timestamp_ntz, clicks bigint, _batch bigint",
     )
-    return table.select("session_id", "item_id", F.col("buy_time").cast("timestamp_ntz"), "clicks")
+    per_buy = table.groupBy("_file", "_row", "session_id", "item_id", "buy_time").agg(F.sum("clicks").alias("clicks"))
+    return per_buy.select("session_id", "item_id", F.col("buy_time").cast("timestamp_ntz"), F.col("clicks").cast("bigint"))
 
 
 # ---------------------------------------------------------------- platform records
