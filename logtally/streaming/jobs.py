@@ -313,54 +313,131 @@ def read_top_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     return top.select(F.col("window_start").cast("timestamp_ntz"), F.col("rank").cast("int"), "item_id", "clicks")
 
 
+def merge_bursts(starts, lasts, counts, gap: int):
+    """Merge time intervals into bursts; a gap over ``gap`` starts a new one.
+
+    Inputs are equal-length integer arrays (interval first time, last time,
+    rows); a single click is the interval ``[t, t]`` with one row.  Stored
+    bursts and new clicks merge the same way, so the bursts of a session can
+    be kept as its only state.  Returns the three arrays of the merged bursts
+    in time order.
+    """
+    import numpy as np
+
+    order = np.lexsort((lasts, starts))
+    s, l, c = np.asarray(starts)[order], np.asarray(lasts)[order], np.asarray(counts)[order]
+    reach = np.maximum.accumulate(l)
+    new = np.ones(len(s), dtype=bool)
+    new[1:] = s[1:] - reach[:-1] > gap
+    ids = np.cumsum(new) - 1
+    n = int(ids[-1]) + 1 if len(ids) else 0
+    out_s = s[new]
+    out_l = np.full(n, np.iinfo(np.int64).min, dtype=np.int64)
+    np.maximum.at(out_l, ids, l)
+    out_c = np.bincount(ids, weights=c, minlength=n).astype(np.int64)
+    return out_s, out_l, out_c
+
+
+_BURST_STATE = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
+_BURST_ROWS = "session_id bigint, start_us bigint, last_us bigint, clicks bigint"
+
+
+def _burst_updater(gap_us: int):
+    import numpy as np
+    import pandas as pd
+
+    def update(key, frames, state):
+        times = np.concatenate([f["_us"].to_numpy(dtype=np.int64) for f in frames])
+        if state.exists:
+            old_s, old_l, old_c = (np.asarray(a, dtype=np.int64) for a in state.get)
+        else:
+            old_s = old_l = old_c = np.empty(0, dtype=np.int64)
+        s, l, c = merge_bursts(
+            np.concatenate([old_s, times]),
+            np.concatenate([old_l, times]),
+            np.concatenate([old_c, np.ones(len(times), dtype=np.int64)]),
+            gap_us,
+        )
+        state.update((s.tolist(), l.tolist(), c.tolist()))
+        yield pd.DataFrame({"session_id": np.full(len(s), key[0], dtype=np.int64), "start_us": s, "last_us": l, "clicks": c})
+
+    return update
+
+
 def start_session_windows(
     spark: SparkSession,
     source: str,
     out: str,
     checkpoint: str,
-    gap: str = "30 minutes",
+    gap_minutes: int = 30,
     max_lateness: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Activity bursts of each session: runs of clicks with gaps up to ``gap``.
-
-    Without ``max_lateness`` no row is ever dropped: the aggregation runs in
-    complete mode and every batch rewrites the burst table, while Spark
-    keeps all bursts in state.  With ``max_lateness`` a watermark bounds the
-    state and closed bursts are appended once; rows later than that bound
-    are dropped.
+    """Activity bursts of each session: runs of clicks with gaps up to ``gap_minutes``.
+
+    Without ``max_lateness`` no row is ever dropped.  Each session's state is
+    its list of bursts (first time, last time, rows), not its clicks; a batch
+    merges its clicks into the bursts of the sessions it touches
+    (``applyInPandasWithState``, Arrow batches per session key) and emits
+    only those sessions' burst lists.  The sink appends them under the batch
+    id, and ``read_session_windows`` keeps each session's latest list, so a
+    batch costs what it touches rather than the whole history, and a
+    replayed batch overwrites its own partition.
+
+    With ``max_lateness`` a watermark bounds the state instead: Spark's
+    session windows append each burst once it closes, and rows later than
+    that bound are dropped.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     stream = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG))
+    table = os.path.join(out, "bursts")
     if max_lateness:
-        stream = stream.withWatermark("event_time", max_lateness)
-    bursts = stream.groupBy("session_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("clicks")
+        bursts = (
+            stream.withColumn("_at", TP.as_instant("event_time"))
+            .withWatermark("_at", max_lateness)
+            .groupBy("session_id", F.session_window("_at", f"{gap_minutes} minutes").alias("s"))
+            .agg(F.count(F.lit(1)).alias("clicks"))
+        )
+        shaped = bursts.select(
+            "session_id",
+            TP.as_wall_clock("s.start").alias("window_start"),
+            TP.as_wall_clock("s.end").alias("window_end"),
+            "clicks",
+            F.lit(0).cast("bigint").alias("_batch"),
+        )
+        writer = shaped.writeStream.outputMode("append").format("parquet").option("path", table)
+        return _start(writer, checkpoint, trigger)
+
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    times = stream.select("session_id", F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")).alias("_us"))
+    gap_us = gap_minutes * 60 * 1_000_000
+    emitted = times.groupBy("session_id").applyInPandasWithState(
+        _burst_updater(gap_us), _BURST_ROWS, _BURST_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    shaped = bursts.select(
+    shaped = emitted.select(
         "session_id",
-        F.col("s.start").alias("window_start"),
-        F.col("s.end").alias("window_end"),
+        F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("window_start"),
+        F.timestamp_add("MICROSECOND", F.col("last_us") + F.lit(gap_us), epoch).alias("window_end"),
         "clicks",
     )
-    table = os.path.join(out, "bursts")
-    if max_lateness:
-        writer = shaped.writeStream.outputMode("append").format("parquet").option("path", table)
-        return _start(writer, checkpoint, trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table)
+        write_table(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["_batch"])
 
-    return _start(shaped.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, trigger)
+    return _start(shaped.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
 
 def read_session_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Current activity bursts per session."""
+    """Current activity bursts per session: each session's latest burst list."""
     table = _read_or_empty(
         spark,
         os.path.join(out, "bursts"),
-        "session_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, clicks bigint",
+        "session_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, clicks bigint, _batch bigint",
     )
-    return table.select(
+    latest = table.groupBy("session_id").agg(F.max("_batch").alias("_batch"))
+    current = table.join(latest, ["session_id", "_batch"], "left_semi")
+    return current.select(
         "session_id",
         F.col("window_start").cast("timestamp_ntz"),
         F.col("window_end").cast("timestamp_ntz"),
