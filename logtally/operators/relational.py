@@ -152,6 +152,30 @@ def rank_all(df: DataFrame, order: Sequence[ColumnLike], rank_col: str = "rank")
     return ranked.drop("_part", "_mono", "_offset")
 
 
+def with_next(
+    df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], cols: Sequence[str], prefix: str = "next_"
+) -> DataFrame:
+    """Every row with ``cols`` of the row after it in its group, in ``order``.
+
+    The last row of a group gets nulls.  A distributed ranking gives every
+    row a unique position with each group's rows adjacent, and the next row
+    is an equi-join on position + 1: its keys are unique, so a group holding
+    most of the rows is spread like any other instead of landing in the one
+    task a window partitioned by the group would use.
+    """
+    ranked = rank_all(df, [*[F.col(g).asc_nulls_first() for g in groups], *_cols(order)], "_pos")
+    following = ranked.select(
+        (F.col("_pos") - F.lit(1)).alias("_pos"),
+        *[F.col(g).alias(f"_ng{i}") for i, g in enumerate(groups)],
+        *[F.col(c).alias(f"{prefix}{c}") for c in cols],
+    )
+    joined = ranked.join(following, "_pos", "left")
+    same = F.lit(True)
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_ng{i}"))
+    return joined.select(*df.columns, *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in cols])
+
+
 def rank_within(
     df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], rank_col: str = "rank"
 ) -> DataFrame:

@@ -297,6 +297,24 @@ def duration_quantiles(
     )
 
 
+def item_transitions(clicks: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most common moves from one item to a different next item.
+
+    Each session's valid clicks are ordered by event time (then item id);
+    every click followed by a click on a different item is one move, and
+    clicks repeating the previous item are not.  The next click comes from
+    ``with_next``, so a session of any size is spread over many tasks.
+    """
+    v = valid_clicks(clicks).select("session_id", "item_id", "event_time")
+    steps = R.with_next(v, ["session_id"], [F.asc("event_time"), F.asc("item_id")], ["item_id"])
+    moves = steps.where(F.col("next_item_id").isNotNull() & (F.col("next_item_id") != F.col("item_id"))).select(
+        F.col("item_id").alias("from_item"), F.col("next_item_id").alias("to_item")
+    )
+    counts = R.count_by(moves, ["from_item", "to_item"], "transitions")
+    top = R.top_k(counts, [F.desc("transitions"), F.asc("from_item"), F.asc("to_item")], k)
+    return top.select(F.col("rank").cast("int"), "from_item", "to_item", "transitions")
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -474,6 +492,11 @@ def weekly_item_rank_change(spark: SparkSession, base_dir: str, k: int = 20) ->
     return weekly_rank_change(_clicks(spark, base_dir), k)
 
 
+def session_item_paths(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most common moves between consecutive different items in a session."""
+    return item_transitions(_clicks(spark, base_dir), k)
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

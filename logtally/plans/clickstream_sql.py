@@ -123,3 +123,12 @@ SELECT rank, item_a, item_b, sessions FROM r WHERE rank <= 100"""
 HEAVY_HITTER_ITEMS_SQL = _VALID + """,
 c AS (SELECT item_id, count(*) AS clicks FROM vc GROUP BY 1)
 SELECT item_id, CAST(clicks AS DOUBLE) AS est_clicks FROM c WHERE clicks >= 0.01 * (SELECT count(*) FROM vc)"""
+
+SESSION_ITEM_PATHS_SQL = _VALID + """,
+s AS (SELECT item_id AS from_item,
+             lead(item_id) OVER (PARTITION BY session_id ORDER BY event_time, item_id) AS to_item FROM vc),
+c AS (SELECT from_item, to_item, count(*) AS transitions FROM s
+      WHERE to_item IS NOT NULL AND to_item <> from_item GROUP BY 1, 2),
+r AS (SELECT CAST(row_number() OVER (ORDER BY transitions DESC, from_item, to_item) AS INTEGER) AS rank,
+             from_item, to_item, transitions FROM c)
+SELECT * FROM r WHERE rank <= 100"""

@@ -94,3 +94,17 @@ def test_heavy_hitters_match_brute_force(spark):
     expect = {v: float(c) for v, c in counts.items() if c >= 0.05 * len(values)}
     assert got == expect
     assert "near" in got and "below" not in got
+
+
+def test_with_next_matches_sorted_groups(spark):
+    data, df = _rows(spark)
+    got = {r.val: r.next_val for r in R.with_next(df, ["key"], [F.asc_nulls_first("score"), F.asc("val")], ["val"]).collect()}
+    groups = {}
+    for k, s, v in data:
+        groups.setdefault(k, []).append((s is not None, s or 0, v))
+    expect = {}
+    for members in groups.values():
+        order = [v for _, _, v in sorted(members)]
+        for a, b in zip(order, order[1:] + [None]):
+            expect[a] = b
+    assert got == expect
