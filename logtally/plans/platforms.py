@@ -5,7 +5,7 @@ written; null and the empty string are values of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import relational as R
@@ -15,12 +15,12 @@ from logtally.sources.readers import load_table
 def platform_counts(records: DataFrame) -> DataFrame:
     """Rows per platform value, ranked in byte order with null first.
 
-    The ranking window runs over the aggregate, one row per distinct
-    platform name, not over the records.
+    The ranking runs over the aggregate, one row per distinct platform
+    name, and is distributed (``rank_all``), so any number of names works.
     """
     counts = R.count_by(records, ["platform"])
-    order = Window.orderBy(F.asc_nulls_first("platform"))
-    return counts.select(F.row_number().over(order).cast("int").alias("rank"), "platform", "cnt")
+    ranked = R.rank_all(counts, [F.asc_nulls_first("platform")])
+    return ranked.select(F.col("rank").cast("int"), "platform", "cnt")
 
 
 def daily_users(records: DataFrame) -> DataFrame:
