@@ -343,20 +343,20 @@ def co_clicked_pairs(clicks: DataFrame, k: int = 100, seed_items: int = 1000) ->
     baskets = session_baskets(clicks).persist()
     support = R.count_by(baskets, ["item_id"], "_support").persist()
     order = [F.desc("sessions"), F.asc("item_a"), F.asc("item_b")]
+    checkpoint_dir(clicks.sparkSession)
+
+    def ranked(items: DataFrame) -> DataFrame:
+        top = R.top_k(_pair_counts(baskets, items), order, k)
+        return top.select(F.col("rank").cast("int"), "item_a", "item_b", "sessions").checkpoint(eager=True)
+
     seeds = support.orderBy(F.desc("_support"), F.asc("item_id")).limit(seed_items)
-    first = R.top_k(_pair_counts(baskets, F.broadcast(seeds.select("item_id"))), order, k)
+    first = ranked(F.broadcast(seeds.select("item_id")))
     kth = first.agg(F.count(F.lit(1)).alias("n"), F.min("sessions").alias("t")).first()
     threshold = kth["t"] if kth["n"] == k else 1
     needed = support.where(F.col("_support") >= threshold)
     # Seeds are the items of highest support, so they hold every item of
     # support >= threshold exactly when there are no more such items than seeds.
-    seed_count = seeds.count()
-    if needed.count() <= seed_count:
-        top = first
-    else:
-        top = R.top_k(_pair_counts(baskets, needed.select("item_id")), order, k)
-    checkpoint_dir(clicks.sparkSession)
-    result = top.select(F.col("rank").cast("int"), "item_a", "item_b", "sessions").checkpoint(eager=True)
+    result = first if needed.count() <= seeds.count() else ranked(needed.select("item_id"))
     baskets.unpersist()
     support.unpersist()
     return result
