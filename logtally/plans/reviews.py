@@ -105,10 +105,12 @@ def best_items(
     return best.select("category", "asin", "title", "review_count", "avg_rating")
 
 
-def top_words_per_rating(reviews: DataFrame, stop_words: Sequence[str], k: int = 500) -> DataFrame:
-    """The ``k`` most frequent clean review words of each whole star rating."""
+def top_words_per_rating(
+    reviews: DataFrame, stop_words: Sequence[str], k: int = 500, text_col: str = "reviewText"
+) -> DataFrame:
+    """The ``k`` most frequent clean words of ``text_col`` for each whole star rating."""
     rated = with_whole_rating(reviews)
-    words = T.explode_clean_words(rated, "reviewText", stop_words, keep=["rating"])
+    words = T.explode_clean_words(rated, text_col, stop_words, keep=["rating"])
     counts = R.count_by(words, ["rating", "word"])
     top = R.top_k_per_group(counts, ["rating"], [F.desc("cnt"), F.asc("word")], k)
     return top.select("rating", F.col("rank").cast("int"), "word", "cnt")
@@ -299,6 +301,12 @@ def top_words_by_rating(spark: SparkSession, base_dir: str, k: int = 500) -> Dat
     return top_words_per_rating(_reviews(spark, base_dir), _stop(spark, base_dir), k)
 
 
+def review_summary_top_words(spark: SparkSession, base_dir: str, k: int = 500) -> DataFrame:
+    """Top ``k`` clean words of the one-line review summaries per whole star
+    rating, to set beside the words of the full review texts."""
+    return top_words_per_rating(_reviews(spark, base_dir), _stop(spark, base_dir), k, "summary")
+
+
 def rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review count and mean rating of every reviewed item."""
     return item_rating_stats(_reviews(spark, base_dir))

@@ -31,14 +31,20 @@ BEST_ITEM_PER_CATEGORY_SQL = _best_items(
 
 BEST_ITEM_ALL_CATEGORIES_SQL = _best_items("")
 
-TOP_WORDS_BY_RATING_SQL = f"""
+def _top_words_by_rating_sql(text_col: str, k: int) -> str:
+    return f"""
 WITH sw AS (SELECT list(word) AS l FROM stop_words),
-w AS (SELECT CAST(overall AS INTEGER) AS rating, unnest({clean_words_sql('reviewText')}) AS word
+w AS (SELECT CAST(overall AS INTEGER) AS rating, unnest({clean_words_sql(text_col)}) AS word
       FROM reviews, sw WHERE {_WHOLE}),
 c AS (SELECT rating, word, count(*) AS cnt FROM w GROUP BY 1, 2),
 r AS (SELECT rating, CAST(row_number() OVER (PARTITION BY rating ORDER BY cnt DESC, word) AS INTEGER) AS rank,
              word, cnt FROM c)
-SELECT * FROM r WHERE rank <= 500"""
+SELECT * FROM r WHERE rank <= {k}"""
+
+
+TOP_WORDS_BY_RATING_SQL = _top_words_by_rating_sql("reviewText", 500)
+
+REVIEW_SUMMARY_TOP_WORDS_SQL = _top_words_by_rating_sql("summary", 500)
 
 RATING_STATS_SQL = """
 SELECT asin, count(*) AS review_count, coalesce(sum(overall), 0) / count(*) AS avg_rating FROM reviews GROUP BY asin"""
