@@ -237,6 +237,21 @@ def read_hourly_clicks(spark: SparkSession, out: str) -> DataFrame:
     return table.select(F.col("window_start").cast("timestamp_ntz"), "clicks")
 
 
+def read_late_click_report(spark: SparkSession, out: str) -> DataFrame:
+    """Per event hour, the click rows the hourly stream kept apart as late:
+    how many, and the longest wait from the hour's end to arrival, in seconds."""
+    late = _read_or_empty(
+        spark,
+        os.path.join(out, "late"),
+        "window_start timestamp_ntz, session_id bigint, item_id string, event_time timestamp_ntz, received_at timestamp_ntz",
+    )
+    hour_end = F.timestamp_add("HOUR", F.lit(1), F.col("window_start").cast("timestamp_ntz"))
+    return late.groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("late_clicks"),
+        F.max(TP.seconds_between(F.col("received_at").cast("timestamp_ntz"), hour_end)).alias("max_wait_seconds"),
+    )
+
+
 def start_dedupe_clicks(
     spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "1 hour", trigger: dict | None = None
 ) -> StreamingQuery:
