@@ -315,6 +315,32 @@ def item_transitions(clicks: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "from_item", "to_item", "transitions")
 
 
+def item_dwell(clicks: DataFrame) -> DataFrame:
+    """Per item: clicks on it followed by a later click in the same session,
+    and the mean and longest seconds until that next click.
+
+    Clicks are ordered by event time, then item id, as in ``item_transitions``;
+    the last click of a session has no next click and is left out.  The
+    aggregates combine map-side, so an item clicked in most sessions is
+    still one partial row per task.
+    """
+    v = valid_clicks(clicks).select("session_id", "item_id", "event_time")
+    steps = R.with_next(v, ["session_id"], [F.asc("event_time"), F.asc("item_id")], ["event_time"])
+    waits = steps.where(F.col("next_event_time").isNotNull()).select(
+        "item_id", F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("next_event_time")).alias("_us")
+    )
+    # integer microseconds sum exactly in any order; one division at the end
+    per_item = waits.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("followed_clicks"), F.sum("_us").alias("_sum"), F.max("_us").alias("_max")
+    )
+    return per_item.select(
+        "item_id",
+        "followed_clicks",
+        (F.col("_sum").cast("double") / F.col("followed_clicks") / F.lit(1e6)).alias("mean_seconds"),
+        (F.col("_max").cast("double") / F.lit(1e6)).alias("max_seconds"),
+    )
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -497,6 +523,11 @@ def session_item_paths(spark: SparkSession, base_dir: str, k: int = 100) -> Data
     return item_transitions(_clicks(spark, base_dir), k)
 
 
+def item_dwell_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item: how long sessions stay on it before their next click."""
+    return item_dwell(_clicks(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

@@ -132,3 +132,11 @@ c AS (SELECT from_item, to_item, count(*) AS transitions FROM s
 r AS (SELECT CAST(row_number() OVER (ORDER BY transitions DESC, from_item, to_item) AS INTEGER) AS rank,
              from_item, to_item, transitions FROM c)
 SELECT * FROM r WHERE rank <= 100"""
+
+ITEM_DWELL_SECONDS_SQL = _VALID + """,
+s AS (SELECT item_id, event_time,
+             lead(event_time) OVER (PARTITION BY session_id ORDER BY event_time, item_id) AS next_time FROM vc),
+w AS (SELECT item_id, epoch_us(next_time) - epoch_us(event_time) AS us FROM s WHERE next_time IS NOT NULL)
+SELECT item_id, count(*) AS followed_clicks, CAST(sum(us) AS DOUBLE) / count(*) / 1e6 AS mean_seconds,
+       CAST(max(us) AS DOUBLE) / 1e6 AS max_seconds
+FROM w GROUP BY item_id"""
