@@ -149,6 +149,39 @@ def distinct_words_estimate(lines: DataFrame, stop_words: Sequence[str], group:
     return distinct_estimate(words, [group], "word", "approx_words", lg_k)
 
 
+def vocabulary_growth(lines: DataFrame, stop_words: Sequence[str], steps: int = 10, group: str = "corpus") -> DataFrame:
+    """Distinct clean words seen after each ``1/steps`` of a group's lines.
+
+    Lines are read in (file_name, line_no) order.  Step ``s`` covers the
+    first ``floor(n * s / steps)`` of the group's ``n`` lines, and
+    ``distinct_words`` counts the words whose first occurrence lies there.
+    Line positions come from a distributed ranking, so one large corpus is
+    numbered by many tasks; a word's first position is a min-aggregate that
+    combines map-side; the running sum runs over ``steps`` rows per group.
+    """
+    ranked = R.rank_within(
+        lines.select(group, "file_name", "line_no", "text"), [group], [F.asc("file_name"), F.asc("line_no")], "_pos"
+    )
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_lines"))
+    words = T.explode_clean_words(ranked, "text", stop_words, keep=[group, "_pos"])
+    first = words.groupBy(group, "word").agg(F.min("_pos").alias("_first"))
+    # integer arithmetic: the step whose share of lines first reaches the position
+    new_words = (
+        first.join(sizes, group)
+        .groupBy(group, F.expr(f"({steps} * _first + _lines - 1) div _lines").cast("int").alias("step"))
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    grid = sizes.select(group, "_lines", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    per_step = grid.join(new_words, [group, "step"], "left")
+    running = Window.partitionBy(group).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_step.select(
+        group,
+        F.col("step").cast("int"),
+        F.expr(f"(_lines * step) div {steps}").cast("bigint").alias("lines"),
+        F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(running).cast("bigint").alias("distinct_words"),
+    )
+
+
 # ---------------------------------------------------------------- job layer
 
 
@@ -236,3 +269,9 @@ def approx_top_words(spark: SparkSession, base_dir: str, k: int = 2000) -> DataF
     lines, stop = _inputs(spark, base_dir)
     top = R.top_k(word_counts(lines, stop), word_order(), k)
     return top.select("word", F.col("cnt").cast("double").alias("est_cnt"))
+
+
+def corpus_vocabulary_growth(spark: SparkSession, base_dir: str, steps: int = 10) -> DataFrame:
+    """Distinct clean words per corpus after each tenth of its lines."""
+    lines, stop = _inputs(spark, base_dir)
+    return vocabulary_growth(lines, stop, steps)

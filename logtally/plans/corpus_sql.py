@@ -89,3 +89,15 @@ lines AS (
 SELECT file_name, max(corpus) AS corpus, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank_lines,
        CAST(sum(words) AS BIGINT) AS words, CAST(max(length(text)) AS INTEGER) AS max_chars
 FROM lines GROUP BY file_name"""
+
+CORPUS_VOCABULARY_GROWTH_SQL = f"""
+WITH sw AS (SELECT list(word) AS l FROM stop_words),
+pos AS (SELECT corpus, text, row_number() OVER (PARTITION BY corpus ORDER BY file_name, line_no) AS p,
+               count(*) OVER (PARTITION BY corpus) AS n FROM text_lines),
+w AS (SELECT corpus, p, n, unnest({clean_words_sql('text')}) AS word FROM pos, sw),
+f AS (SELECT corpus, word, min(p) AS p, any_value(n) AS n FROM w GROUP BY 1, 2),
+s AS (SELECT corpus, (10 * p + n - 1) // n AS step, count(*) AS c FROM f GROUP BY 1, 2),
+g AS (SELECT corpus, n, unnest(range(1, 11)) AS step FROM (SELECT DISTINCT corpus, n FROM pos))
+SELECT g.corpus, CAST(g.step AS INTEGER) AS step, CAST((g.n * g.step) // 10 AS BIGINT) AS lines,
+       CAST(sum(coalesce(s.c, 0)) OVER (PARTITION BY g.corpus ORDER BY g.step) AS BIGINT) AS distinct_words
+FROM g LEFT JOIN s ON g.corpus = s.corpus AND g.step = s.step"""
