@@ -155,20 +155,23 @@ def vocabulary_growth(lines: DataFrame, stop_words: Sequence[str], steps: int =
     Lines are read in (file_name, line_no) order.  Step ``s`` covers the
     first ``floor(n * s / steps)`` of the group's ``n`` lines, and
     ``distinct_words`` counts the words whose first occurrence lies there.
-    Line positions come from a distributed ranking, so one large corpus is
-    numbered by many tasks; a word's first position is a min-aggregate that
-    combines map-side; the running sum runs over ``steps`` rows per group.
+    Line positions come from one distributed ranking, so a large corpus is
+    numbered by many tasks and lines are never joined on the group; a word's
+    first position is a min-aggregate that combines map-side, and positions
+    become relative to the group's start only per word; the running sum runs
+    over ``steps`` rows per group.
     """
-    ranked = R.rank_within(
-        lines.select(group, "file_name", "line_no", "text"), [group], [F.asc("file_name"), F.asc("line_no")], "_pos"
-    )
-    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_lines"))
+    order = [F.col(group).asc_nulls_first(), F.asc("file_name"), F.asc("line_no")]
+    ranked = R.rank_all(lines.select(group, "file_name", "line_no", "text"), order, "_pos")
+    # each group's lines are one run of global positions starting at _start
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_start"))
     words = T.explode_clean_words(ranked, "text", stop_words, keep=[group, "_pos"])
     first = words.groupBy(group, "word").agg(F.min("_pos").alias("_first"))
     # integer arithmetic: the step whose share of lines first reaches the position
     new_words = (
         first.join(sizes, group)
-        .groupBy(group, F.expr(f"({steps} * _first + _lines - 1) div _lines").cast("int").alias("step"))
+        .withColumn("_at", F.col("_first") - F.col("_start") + F.lit(1))
+        .groupBy(group, F.expr(f"({steps} * _at + _lines - 1) div _lines").cast("int").alias("step"))
         .agg(F.count(F.lit(1)).alias("_new"))
     )
     grid = sizes.select(group, "_lines", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
