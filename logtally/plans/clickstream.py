@@ -341,6 +341,22 @@ def item_dwell(clicks: DataFrame) -> DataFrame:
     )
 
 
+def category_hour_share(clicks: DataFrame) -> DataFrame:
+    """Valid clicks per (category, hour of day as written) and the share of
+    the category's clicks falling in that hour; a null category is a value
+    of its own.
+
+    Counts combine map-side first, so the per-category total is a window
+    over at most 24 aggregated rows per category, however many clicks a
+    category holds.
+    """
+    counts = R.count_by(
+        valid_clicks(clicks).select("category", TP.hour_text("ts").alias("hour")), ["category", "hour"], "clicks"
+    )
+    total = F.sum("clicks").over(Window.partitionBy("category"))
+    return counts.select("category", "hour", "clicks", (F.col("clicks") / total).alias("share"))
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -528,6 +544,11 @@ def item_dwell_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_dwell(_clicks(spark, base_dir))
 
 
+def category_hour_click_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each click category is browsed: its clicks and share per hour of day."""
+    return category_hour_share(_clicks(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

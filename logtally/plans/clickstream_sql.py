@@ -140,3 +140,7 @@ w AS (SELECT item_id, epoch_us(next_time) - epoch_us(event_time) AS us FROM s WH
 SELECT item_id, count(*) AS followed_clicks, CAST(sum(us) AS DOUBLE) / count(*) / 1e6 AS mean_seconds,
        CAST(max(us) AS DOUBLE) / 1e6 AS max_seconds
 FROM w GROUP BY item_id"""
+
+CATEGORY_HOUR_CLICK_SHARE_SQL = _VALID + """,
+c AS (SELECT category, substr(ts, 12, 2) AS hour, count(*) AS clicks FROM vc GROUP BY 1, 2)
+SELECT category, hour, clicks, clicks / sum(clicks) OVER (PARTITION BY category) AS share FROM c"""
