@@ -61,3 +61,34 @@ def test_session_bursts_survive_restart(spark, scratch):
         (1, "2024-01-01 10:00:00", "2024-01-01 11:30:00", 4),
         (2, "2024-01-01 10:00:00", "2024-01-01 10:30:00", 1),
     ]
+
+
+def test_click_buy_join_counts_late_clicks_after_restart(spark, scratch):
+    csrc, bsrc, out, ckpt = (os.path.join(scratch, n) for n in ("clicks", "buys", "out", "ckpt"))
+    ccols = "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz"
+    bcols = "session_id bigint, ts string, item_id string, price bigint, quantity bigint, received_at timestamp_ntz"
+    # made-up logs: the first arrival holds a buy, one click inside its hour
+    # and one before it; the second holds a click on the same item that
+    # arrives after the buy, a repeated buy row and a buy with no clicks
+    clicks = [
+        [
+            (1, "2024-01-01T10:00:00.000Z", "a", "0", None),
+            (1, "2024-01-01T09:00:00.000Z", "a", "0", None),
+            (1, "2024-01-01T10:10:00.000Z", "b", "0", None),
+        ],
+        [(1, "2024-01-01T10:20:00.000Z", "a", "0", None)],
+    ]
+    buys = [
+        [(1, "2024-01-01T10:30:00.000Z", "a", 5, 1, None)],
+        [(1, "2024-01-01T10:30:00.000Z", "a", 5, 1, None), (2, "2024-01-01T11:00:00.000Z", "c", 1, 1, None)],
+    ]
+    for c, b in zip(clicks, buys):
+        spark.createDataFrame(c, ccols).coalesce(1).write.mode("append").parquet(csrc)
+        spark.createDataFrame(b, bcols).coalesce(1).write.mode("append").parquet(bsrc)
+        S.run_to_end(S.start_click_buy_join(spark, csrc, bsrc, out, ckpt))
+    got = sorted((r.session_id, r.item_id, str(r.buy_time), r.clicks) for r in S.read_click_buy_join(spark, out).collect())
+    assert got == [
+        (1, "a", "2024-01-01 10:30:00", 2),
+        (1, "a", "2024-01-01 10:30:00", 2),
+        (2, "c", "2024-01-01 11:00:00", 0),
+    ]
