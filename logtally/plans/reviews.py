@@ -170,6 +170,44 @@ def reviewer_profile(reviews: DataFrame) -> DataFrame:
 LATEST_ORDER = ["unixReviewTime", "overall", "reviewText", "summary"]
 
 
+def rating_trends(reviews: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Least-squares slope of star rating against review day, per reviewer
+    with at least ``min_reviews`` rated reviews, in stars per year.
+
+    Only sums per reviewer are kept (n, sum of days, of squared days, of
+    ratings, of day times rating), so the aggregate combines map-side and a
+    reviewer with most of the rows is one partial row per task.  Days are
+    whole UTC day numbers and ratings are whole or half stars, so every sum
+    is exact in any order.  A reviewer whose reviews share one day has no
+    slope (null).
+    """
+    rated = reviews.where(F.col("overall").isNotNull()).select(
+        "reviewerID",
+        F.floor(F.col("unixReviewTime") / F.lit(86400)).cast("bigint").alias("_x"),
+        F.col("overall").alias("_y"),
+    )
+    sums = rated.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("_x").alias("_sx"),
+        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
+        F.sum("_y").alias("_sy"),
+        F.sum(F.col("_x") * F.col("_y")).alias("_sxy"),
+        F.min("_x").alias("_first"),
+        F.max("_x").alias("_last"),
+    ).where(F.col("reviews") >= min_reviews)
+    n, sx, sxx, sy, sxy = (F.col(c).cast("double") for c in ("reviews", "_sx", "_sxx", "_sy", "_sxy"))
+    den = n * sxx - sx * sx
+    slope = F.when(den != 0, (n * sxy - sx * sy) / den * F.lit(365.0))
+    return sums.select(
+        "reviewerID",
+        "reviews",
+        F.date_from_unix_date(F.col("_first").cast("int")).alias("first_day"),
+        F.date_from_unix_date(F.col("_last").cast("int")).alias("last_day"),
+        (sy / n).alias("mean_rating"),
+        slope.alias("stars_per_year"),
+    )
+
+
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """One current review per (reviewer, item): latest time, then greater
     rating, text and summary (nulls lowest); exact repeats collapse."""
@@ -332,6 +370,11 @@ def upsert_latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_reviews(_reviews(spark, base_dir))
 
 
+def reviewer_rating_trend(spark: SparkSession, base_dir: str, min_reviews: int = 20) -> DataFrame:
+    """Reviewers growing harsher or kinder: rating slope over time per reviewer."""
+    return rating_trends(_reviews(spark, base_dir), min_reviews)
+
+
 def duplicate_product_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items with several metadata rows and their distinct titles."""
     return meta_duplicates(_meta(spark, base_dir))

@@ -113,3 +113,18 @@ CLEAN_REVIEW_TEXTS_SQL = f"""
 WITH sw AS (SELECT list(word) AS l FROM stop_words)
 SELECT reviewerID, asin, overall, unixReviewTime, array_to_string({clean_words_sql('reviewText')}, ' ') AS clean_text
 FROM reviews, sw"""
+
+REVIEWER_RATING_TREND_SQL = """
+WITH r AS (SELECT reviewerID, CAST(floor(unixReviewTime / 86400) AS BIGINT) AS x, overall AS y
+           FROM reviews WHERE overall IS NOT NULL),
+s AS (SELECT reviewerID, count(*) AS reviews, CAST(sum(x) AS DOUBLE) AS sx, CAST(sum(x * x) AS DOUBLE) AS sxx,
+             sum(y) AS sy, sum(x * y) AS sxy, min(x) AS first_x, max(x) AS last_x
+      FROM r GROUP BY reviewerID HAVING count(*) >= 20)
+SELECT reviewerID, reviews,
+       CAST(DATE '1970-01-01' + CAST(first_x AS INTEGER) AS DATE) AS first_day,
+       CAST(DATE '1970-01-01' + CAST(last_x AS INTEGER) AS DATE) AS last_day,
+       sy / CAST(reviews AS DOUBLE) AS mean_rating,
+       CASE WHEN CAST(reviews AS DOUBLE) * sxx - sx * sx <> 0
+            THEN (CAST(reviews AS DOUBLE) * sxy - sx * sy) / (CAST(reviews AS DOUBLE) * sxx - sx * sx) * 365.0 END
+         AS stars_per_year
+FROM s"""

@@ -184,3 +184,23 @@ def test_platform_byte_order(spark):
     )
     rows = [tuple(r) for r in P.platform_counts(records).orderBy("rank").collect()]
     assert rows == [(1, None, 1), (2, "", 1), (3, " iOS", 1), (4, "Android", 1), (5, "Linux", 1), (6, "iOS", 2)]
+
+
+def test_rating_trend_matches_least_squares(spark):
+    import numpy as np
+
+    from logtally.plans import reviews as RV
+
+    # made-up reviews: one reviewer rates lower over time, one reviews on a
+    # single day, one has too few reviews, and one row has no rating
+    day = 86400
+    rows = [("down", f"i{j}", 5.0 - (j % 5) * 0.5 if j < 10 else 2.0, 1_600_000_000 + j * 7 * day) for j in range(25)]
+    rows += [("same", f"i{j}", float(1 + j % 5), 1_600_000_000 + 3600 * (j % 3)) for j in range(20)]
+    rows += [("few", "i1", 4.0, 1_600_000_000), ("down", "i99", None, 1_600_000_000)]
+    df = spark.createDataFrame(rows, "reviewerID string, asin string, overall double, unixReviewTime bigint")
+    got = {r.reviewerID: r for r in RV.rating_trends(df, min_reviews=20).collect()}
+    assert set(got) == {"down", "same"}
+    pts = [(t // day, y) for u, _, y, t in rows if u == "down" and y is not None]
+    slope = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0] * 365
+    assert got["down"].reviews == 25 and abs(got["down"].stars_per_year - slope) < 1e-9
+    assert got["same"].stars_per_year is None
