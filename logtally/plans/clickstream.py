@@ -357,6 +357,22 @@ def category_hour_share(clicks: DataFrame) -> DataFrame:
     return counts.select("category", "hour", "clicks", (F.col("clicks") / total).alias("share"))
 
 
+def session_depths(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Sessions per number of valid clicks, and how many and what share of
+    them have a valid buy.
+
+    Both logs are reduced to one row per session before they meet, so the
+    join sees each session once on each side whatever its size.
+    """
+    depth = valid_clicks(clicks).groupBy("session_id").agg(F.count(F.lit(1)).alias("clicks"))
+    buyers = valid_buys(buys).select("session_id").distinct().withColumn("_bought", F.lit(1))
+    flagged = depth.join(buyers, "session_id", "left")
+    per_depth = flagged.groupBy("clicks").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("_bought").alias("buying")
+    )
+    return per_depth.withColumn("buy_share", F.col("buying") / F.col("sessions"))
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -549,6 +565,11 @@ def category_hour_click_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_hour_share(_clicks(spark, base_dir))
 
 
+def session_depth_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep visits go: sessions and their buying share per click count."""
+    return session_depths(_clicks(spark, base_dir), _buys(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

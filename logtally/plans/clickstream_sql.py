@@ -144,3 +144,9 @@ FROM w GROUP BY item_id"""
 CATEGORY_HOUR_CLICK_SHARE_SQL = _VALID + """,
 c AS (SELECT category, substr(ts, 12, 2) AS hour, count(*) AS clicks FROM vc GROUP BY 1, 2)
 SELECT category, hour, clicks, clicks / sum(clicks) OVER (PARTITION BY category) AS share FROM c"""
+
+SESSION_DEPTH_DISTRIBUTION_SQL = _VALID + """,
+s AS (SELECT session_id, count(*) AS clicks FROM vc GROUP BY session_id),
+b AS (SELECT DISTINCT session_id FROM vb)
+SELECT s.clicks, count(*) AS sessions, count(b.session_id) AS buying, count(b.session_id) / count(*) AS buy_share
+FROM s LEFT JOIN b ON s.session_id = b.session_id GROUP BY s.clicks"""
