@@ -373,6 +373,22 @@ def session_depths(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     return per_depth.withColumn("buy_share", F.col("buying") / F.col("sessions"))
 
 
+def price_band_sales(buys: DataFrame) -> DataFrame:
+    """Valid buy rows, units and revenue per (price band, hour of day as written).
+
+    The band of a unit price is its number of decimal digits (1 for 1-9,
+    2 for 10-99, ...); zero and negative prices form band 0.  Revenue is
+    exact 64-bit.
+    """
+    v = valid_buys(buys)
+    band = F.when(F.col("price") > 0, F.length(F.col("price").cast("string"))).otherwise(F.lit(0))
+    return v.groupBy(band.cast("int").alias("band"), TP.hour_text("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("buys"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+    )
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -570,6 +586,11 @@ def session_depth_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_depths(_clicks(spark, base_dir), _buys(spark, base_dir))
 
 
+def price_band_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which price levels sell when: buys, units and revenue per price band and hour."""
+    return price_band_sales(_buys(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

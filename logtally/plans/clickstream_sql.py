@@ -150,3 +150,9 @@ s AS (SELECT session_id, count(*) AS clicks FROM vc GROUP BY session_id),
 b AS (SELECT DISTINCT session_id FROM vb)
 SELECT s.clicks, count(*) AS sessions, count(b.session_id) AS buying, count(b.session_id) / count(*) AS buy_share
 FROM s LEFT JOIN b ON s.session_id = b.session_id GROUP BY s.clicks"""
+
+PRICE_BAND_REVENUE_SQL = _VALID + """
+SELECT CAST(CASE WHEN price > 0 THEN length(CAST(price AS VARCHAR)) ELSE 0 END AS INTEGER) AS band,
+       substr(ts, 12, 2) AS hour, count(*) AS buys, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM vb GROUP BY 1, 2"""
