@@ -389,6 +389,24 @@ def price_band_sales(buys: DataFrame) -> DataFrame:
     )
 
 
+def category_concentration(clicks: DataFrame, k: int = 10) -> DataFrame:
+    """Per category value (null as its own value): valid clicks, the clicks
+    of its ``k`` most-clicked items and their share of the category.
+
+    Counts per (category, item) combine map-side; the top ``k`` per category
+    is a ``WindowGroupLimit`` that also runs before the shuffle, so a large
+    category sends at most ``k`` rows per task.
+    """
+    counts = R.count_by(valid_clicks(clicks), ["category", "item_id"], "clicks")
+    totals = counts.groupBy("category").agg(F.sum("clicks").alias("clicks"))
+    top = R.top_k_per_group(counts, ["category"], [F.desc("clicks"), F.asc("item_id")], k)
+    top_sum = top.groupBy("category").agg(F.sum("clicks").alias("top_clicks"))
+    joined = totals.join(top_sum, totals["category"].eqNullSafe(top_sum["category"])).select(
+        totals["category"], "clicks", "top_clicks"
+    )
+    return joined.withColumn("top_share", F.col("top_clicks") / F.col("clicks"))
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -591,6 +609,11 @@ def price_band_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_band_sales(_buys(spark, base_dir))
 
 
+def category_item_concentration(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How much each click category depends on its ten most-clicked items."""
+    return category_concentration(_clicks(spark, base_dir), k)
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

@@ -156,3 +156,10 @@ SELECT CAST(CASE WHEN price > 0 THEN length(CAST(price AS VARCHAR)) ELSE 0 END A
        substr(ts, 12, 2) AS hour, count(*) AS buys, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(revenue) AS BIGINT) AS revenue
 FROM vb GROUP BY 1, 2"""
+
+CATEGORY_ITEM_CONCENTRATION_SQL = _VALID + """,
+c AS (SELECT category, item_id, count(*) AS clicks FROM vc GROUP BY 1, 2),
+r AS (SELECT category, clicks, row_number() OVER (PARTITION BY category ORDER BY clicks DESC, item_id) AS rn FROM c)
+SELECT category, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(clicks) FILTER (WHERE rn <= 10) AS BIGINT) AS top_clicks,
+       sum(clicks) FILTER (WHERE rn <= 10) / sum(clicks) AS top_share
+FROM r GROUP BY category"""
