@@ -407,6 +407,23 @@ def category_concentration(clicks: DataFrame, k: int = 10) -> DataFrame:
     return joined.withColumn("top_share", F.col("top_clicks") / F.col("clicks"))
 
 
+def conversion_by_start_hour(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Per hour of day of a session's first valid click: sessions starting
+    then, how many have a valid buy, and that share.
+
+    As in ``conversion_by_start_day``, both logs are reduced to one row per
+    session before they meet.
+    """
+    starts = valid_clicks(clicks).groupBy("session_id").agg(F.min("event_time").alias("_start"))
+    buyers = valid_buys(buys).select("session_id").distinct().withColumn("_bought", F.lit(True))
+    flagged = starts.join(buyers, "session_id", "left")
+    hour = F.lpad(F.hour("_start").cast("string"), 2, "0")
+    per_hour = flagged.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("_bought").alias("buying")
+    )
+    return per_hour.withColumn("rate", F.col("buying") / F.col("sessions"))
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -614,6 +631,11 @@ def category_item_concentration(spark: SparkSession, base_dir: str, k: int = 10)
     return category_concentration(_clicks(spark, base_dir), k)
 
 
+def hourly_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per starting hour of day: sessions and the share that bought."""
+    return conversion_by_start_hour(_clicks(spark, base_dir), _buys(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

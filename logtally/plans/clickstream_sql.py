@@ -163,3 +163,10 @@ r AS (SELECT category, clicks, row_number() OVER (PARTITION BY category ORDER BY
 SELECT category, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(clicks) FILTER (WHERE rn <= 10) AS BIGINT) AS top_clicks,
        sum(clicks) FILTER (WHERE rn <= 10) / sum(clicks) AS top_share
 FROM r GROUP BY category"""
+
+HOURLY_CONVERSION_SQL = _VALID + """,
+s AS (SELECT session_id, min(event_time) AS start FROM vc GROUP BY session_id),
+b AS (SELECT DISTINCT session_id FROM vb)
+SELECT lpad(CAST(hour(s.start) AS VARCHAR), 2, '0') AS hour, count(*) AS sessions, count(b.session_id) AS buying,
+       count(b.session_id) / count(*) AS rate
+FROM s LEFT JOIN b ON s.session_id = b.session_id GROUP BY 1"""
