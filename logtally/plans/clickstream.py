@@ -424,6 +424,20 @@ def conversion_by_start_hour(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     return per_hour.withColumn("rate", F.col("buying") / F.col("sessions"))
 
 
+def repeat_buys(buys: DataFrame) -> DataFrame:
+    """Per bought item: sessions with a valid buy of it, how many of them
+    have more than one such buy row, and that share.
+
+    Buy rows are counted per (session, item) first, combining map-side,
+    then per item, so a hot item or session is partial rows per task.
+    """
+    per_session = valid_buys(buys).groupBy("session_id", "item_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_item = per_session.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("buying_sessions"), F.count_if(F.col("_n") > 1).alias("repeat_sessions")
+    )
+    return per_item.withColumn("repeat_share", F.col("repeat_sessions") / F.col("buying_sessions"))
+
+
 def session_baskets(clicks: DataFrame) -> DataFrame:
     """Distinct (session_id, item_id) pairs of clicks with an item."""
     return clicks.where(F.col("item_id").isNotNull()).select("session_id", "item_id").distinct()
@@ -636,6 +650,11 @@ def hourly_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return conversion_by_start_hour(_clicks(spark, base_dir), _buys(spark, base_dir))
 
 
+def repeat_buy_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items bought again within a visit: repeat sessions and their share."""
+    return repeat_buys(_buys(spark, base_dir))
+
+
 def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all valid clicks."""
     return heavy_items(_clicks(spark, base_dir), share)

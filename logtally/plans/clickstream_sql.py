@@ -170,3 +170,9 @@ b AS (SELECT DISTINCT session_id FROM vb)
 SELECT lpad(CAST(hour(s.start) AS VARCHAR), 2, '0') AS hour, count(*) AS sessions, count(b.session_id) AS buying,
        count(b.session_id) / count(*) AS rate
 FROM s LEFT JOIN b ON s.session_id = b.session_id GROUP BY 1"""
+
+REPEAT_BUY_ITEMS_SQL = _VALID + """,
+p AS (SELECT session_id, item_id, count(*) AS n FROM vb GROUP BY 1, 2)
+SELECT item_id, count(*) AS buying_sessions, count(*) FILTER (WHERE n > 1) AS repeat_sessions,
+       count(*) FILTER (WHERE n > 1) / count(*) AS repeat_share
+FROM p GROUP BY item_id"""
