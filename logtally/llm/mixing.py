@@ -74,22 +74,28 @@ def share_out(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
     )
 
 
-def leaf_budgets(leaves: DataFrame, budget: Column, weights: Mapping[tuple[str, ...], float], max_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, share: float, weights: Mapping[tuple[str, ...], float], max_epochs: int) -> DataFrame:
     """The tokens to draw from each leaf; ``leaves`` has LEVELS and its ``tokens``.
 
-    A leaf below a node of weight 0 gives nothing.
+    ``share`` is the budget of the whole tree as a part of all tokens. A leaf below a node of weight 0 gives nothing.
     """
     given = leaves
     for depth in range(1, len(LEVELS) + 1):
         given = given.withColumn(f"weight_{depth}", _weight(LEVELS[:depth], weights))
     closed = F.least(*(f"weight_{depth}" for depth in range(1, len(LEVELS) + 1))) <= 0
     given = given.withColumn("capacity", F.when(closed, 0.0).otherwise(F.col("tokens") * float(max_epochs)))
-    above = leaves.agg(budget.cast("double").alias("budget"))
+    given = given.withColumn("budget", F.sum("tokens").over(Window.partitionBy()) * share)
+    above = None
     for depth in range(1, len(LEVELS) + 1):
         path, parent = list(LEVELS[:depth]), list(LEVELS[: depth - 1])
-        nodes = given.groupBy(*path).agg(F.sum("capacity").alias("capacity"), F.greatest(F.max(f"weight_{depth}"), F.lit(1e-9)).alias("weight"))
-        above = _with_parent(nodes, above, parent)
-        above = share_out(above, parent or [F.lit(0)], LEVELS[depth - 1]).select(*path, "budget")
+        nodes = given.groupBy(*path).agg(
+            F.sum("capacity").alias("capacity"),
+            F.greatest(F.max(f"weight_{depth}"), F.lit(1e-9)).alias("weight"),
+            F.max("budget").alias("budget"),
+        )
+        if above is not None:
+            nodes = _with_parent(nodes.drop("budget"), above, parent)
+        above = share_out(nodes, parent, LEVELS[depth - 1]).select(*path, "budget")
     return _with_parent(leaves, above, list(LEVELS))
 
 
@@ -114,7 +120,7 @@ def draw_plan(records: DataFrame, share: float, weights: Mapping[tuple[str, ...]
     it would exceed the leaf's budget.
     """
     leaves = records.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, F.sum("tokens") * share, weights, max_epochs)
+    budgets = leaf_budgets(leaves, share, weights, max_epochs)
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0).cast("int")
     plan = budgets.withColumn("epochs", whole).select(
         *LEVELS, "epochs", (F.col("budget") - F.col("epochs") * F.col("tokens")).alias("rest")

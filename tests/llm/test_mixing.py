@@ -45,7 +45,7 @@ def budgets(path, budget, epochs):
 @pytest.mark.parametrize("share, epochs", [(0.1, 1), (0.5, 1), (0.9, 2), (1.0, 4), (5.0, 2)])
 def test_shortages_go_to_siblings_before_ancestors(spark, share, epochs):
     leaves = spark.createDataFrame(LEAVES, "domain string, lang string, source string, tokens bigint")
-    rows = leaf_budgets(leaves, F.sum("tokens") * share, WEIGHTS, epochs).collect()
+    rows = leaf_budgets(leaves, share, WEIGHTS, epochs).collect()
     expected = budgets((), sum(x[3] for x in LEAVES) * share, epochs)
     assert {(r.domain, r.lang, r.source): pytest.approx(r.budget) for r in rows} == expected
 
