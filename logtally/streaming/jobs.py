@@ -14,8 +14,8 @@ Three state strategies are used, each where Spark's output modes fit:
   by the group, so the table always holds the current value of every group;
 * small complete results (24 hours, a few platforms) are rewritten whole each
   batch;
-* the clicks an hour before a buy are a stream-stream join whose watermarks
-  bound its state by time;
+* rows that must meet others of any age (the clicks before a buy, repeated
+  deliveries) are stored by day, and a batch reads the days that it touches;
 * keyed results that depend on rows of any age (the latest upload of a key)
   are kept in tables partitioned by a hash bucket of the key.  A batch
   rewrites only the buckets its rows touch, and a rewrite is a pure function
@@ -25,6 +25,7 @@ Three state strategies are used, each where Spark's output modes fit:
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections.abc import Sequence
 
@@ -182,6 +183,27 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- click log
 
 
+def _marked_clicks(spark: SparkSession, source: str, slide_seconds: int, state_margin: str) -> tuple[DataFrame, DataFrame]:
+    """Valid clicks with and without a watermark on ``_mark``, ready for time windows.
+
+    ``_mark`` is the event time, or the arrival time of a row whose event time
+    lies beyond it, so a wrong clock cannot push the watermark past good rows.
+    ``_ahead`` says by how many slides such a row's own windows come later.
+    """
+    clicks = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG)).withColumns(
+        {"_at": TP.as_instant("event_time"), "_arrived": TP.as_instant("received_at")}
+    )
+    clicks = clicks.withColumn("_mark", F.least("_at", "_arrived"))
+    slides = [F.floor(F.unix_seconds(c) / slide_seconds) for c in ("_at", "_mark")]
+    clicks = clicks.withColumn("_ahead", (slides[0] - slides[1]).cast("bigint"))
+    return clicks.withWatermark("_mark", state_margin), clicks
+
+
+def _later(column: str, slide_seconds: int) -> F.Column:
+    """A bound of a window on ``_mark``, moved to the row's own window."""
+    return F.timestamp_add("SECOND", F.col("_ahead") * slide_seconds, F.col(column))
+
+
 def start_hourly_clicks(
     spark: SparkSession,
     source: str,
@@ -200,28 +222,21 @@ def start_hourly_clicks(
     longer change; the updated counts are upserted by window start.  Late
     rows go to ``out/late`` with their window.
     """
-    stream = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG)).withColumns(
-        {"_at": TP.as_instant("event_time"), "_arrived": TP.as_instant("received_at")}
-    )
-    hour = stream.withColumn("w", F.window("_at", "1 hour"))
-    deadline = F.col("w.end") + F.expr(f"INTERVAL {allowed_lateness}")
-    on_time = hour.where(F.col("_arrived") <= deadline)
-    late = hour.where(F.col("_arrived") > deadline)
+    marked, plain = _marked_clicks(spark, source, 3600, state_margin)
+    deadline = _later("w.end", 3600) + F.expr(f"INTERVAL {allowed_lateness}")
+    on_time = marked.withColumn("w", F.window("_mark", "1 hour")).where(F.col("_arrived") <= deadline)
+    late = plain.withColumn("w", F.window("_mark", "1 hour")).where(F.col("_arrived") > deadline)
+    window_start = TP.as_wall_clock(_later("w.start", 3600)).alias("window_start")
 
-    counts = (
-        on_time.withWatermark("_at", state_margin)
-        .groupBy("w")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-        .select(TP.as_wall_clock("w.start").alias("window_start"), "clicks")
-    )
+    counts = on_time.groupBy("w", "_ahead").agg(F.count(F.lit(1)).alias("clicks")).select(window_start, "_ahead", "clicks")
     table = os.path.join(out, "hourly")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_updated_groups(batch, batch_id, table, ["window_start"], buckets)
+        upsert_updated_groups(batch, batch_id, table, ["window_start", "_ahead"], buckets)
 
     main = _start(counts.writeStream.outputMode("update").foreachBatch(handle), os.path.join(checkpoint, "hourly"), trigger)
     side = late.select(
-        TP.as_wall_clock("w.start").alias("window_start"), "session_id", "item_id", "event_time", "received_at"
+        window_start, "session_id", "item_id", "event_time", "received_at"
     )
     late_query = _start(
         side.writeStream.format("parquet").option("path", os.path.join(out, "late")),
@@ -234,7 +249,7 @@ def start_hourly_clicks(
 def read_hourly_clicks(spark: SparkSession, out: str) -> DataFrame:
     """Current clicks per event-time hour."""
     table = _read_or_empty(spark, os.path.join(out, "hourly"), "window_start timestamp_ntz, clicks bigint")
-    return table.select(F.col("window_start").cast("timestamp_ntz"), "clicks")
+    return table.groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(F.sum("clicks").alias("clicks"))
 
 
 def read_late_click_report(spark: SparkSession, out: str) -> DataFrame:
@@ -252,25 +267,31 @@ def read_late_click_report(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_dedupe_clicks(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "1 hour", trigger: dict | None = None
-) -> StreamingQuery:
+def start_dedupe_clicks(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct click row once, dropping repeated deliveries.
 
-    Copies of a row carry the same ``received_at``, and the log arrives in
-    ``received_at`` order, so the dedupe state only needs to cover rows
-    within ``lateness`` of the newest arrival.
+    Copies of a row carry the same ``received_at``, so a batch is compared
+    with what is stored for the arrival days that it touches, however long ago
+    those were. Rows are stored under their batch id; a replayed batch
+    overwrites its own.
     """
-    stream = arriving_rows(spark, source, schemas.CLICK_LOG)
+    table = os.path.join(out, "clicks")
     columns = ["session_id", "ts", "item_id", "category", "received_at"]
-    distinct = (
-        stream.withColumn("_arrived", TP.as_instant("received_at"))
-        .withWatermark("_arrived", lateness)
-        .dropDuplicates([*columns, "_arrived"])
-        .select(*columns)
-    )
-    writer = distinct.writeStream.format("parquet").option("path", os.path.join(out, "clicks"))
-    return _start(writer, checkpoint, trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*columns).distinct().withColumn("received_day", F.to_date("received_at"))
+        if _exists(spark, table):
+            days = [r[0] for r in new.select("received_day").distinct().collect()]
+            touched = F.col("received_day").isin([d for d in days if d is not None]) | F.col("received_day").isNull()
+            stored = spark.read.parquet(table).where(touched & (F.col("_batch") < batch_id))
+            same = F.lit(True)
+            for c in columns:
+                same = same & new[c].eqNullSafe(stored[c].cast(new.schema[c].dataType))
+            new = new.join(stored, same, "left_anti")
+        write_table(new.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["received_day", "_batch"])
+
+    stream = arriving_rows(spark, source, schemas.CLICK_LOG)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_dedupe_clicks(spark: SparkSession, out: str) -> DataFrame:
@@ -287,8 +308,8 @@ def start_top_items_sliding(
     source: str,
     out: str,
     checkpoint: str,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    length_minutes: int = 60,
+    slide_minutes: int = 15,
     allowed_lateness: str = "1 hour",
     state_margin: str = "2 hours",
     buckets: int = DEFAULT_BUCKETS,
@@ -300,21 +321,19 @@ def start_top_items_sliding(
     plus ``allowed_lateness``.  Ranking happens on read (``read_top_items``),
     so the stateful part is a plain windowed count.
     """
-    stream = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG)).withColumns(
-        {"_at": TP.as_instant("event_time"), "_arrived": TP.as_instant("received_at")}
-    )
-    windowed = stream.withColumn("w", F.window("_at", length, slide))
-    counted = windowed.where(F.col("_arrived") <= F.col("w.end") + F.expr(f"INTERVAL {allowed_lateness}"))
+    marked, _ = _marked_clicks(spark, source, 60 * slide_minutes, state_margin)
+    windowed = marked.withColumn("w", F.window("_mark", f"{length_minutes} minutes", f"{slide_minutes} minutes"))
+    deadline = _later("w.end", 60 * slide_minutes) + F.expr(f"INTERVAL {allowed_lateness}")
     counts = (
-        counted.withWatermark("_at", state_margin)
-        .groupBy("w", "item_id")
+        windowed.where(F.col("_arrived") <= deadline)
+        .groupBy("w", "_ahead", "item_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
-        .select(TP.as_wall_clock("w.start").alias("window_start"), "item_id", "clicks")
+        .select(TP.as_wall_clock(_later("w.start", 60 * slide_minutes)).alias("window_start"), "_ahead", "item_id", "clicks")
     )
     table = os.path.join(out, "window_items")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_updated_groups(batch, batch_id, table, ["window_start", "item_id"], buckets)
+        upsert_updated_groups(batch, batch_id, table, ["window_start", "_ahead", "item_id"], buckets)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
@@ -324,6 +343,7 @@ def read_top_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     table = _read_or_empty(
         spark, os.path.join(out, "window_items"), "window_start timestamp_ntz, item_id string, clicks bigint"
     )
+    table = table.groupBy("window_start", "item_id").agg(F.sum("clicks").alias("clicks"))
     top = R.top_k_per_group(table, ["window_start"], [F.desc("clicks"), F.asc("item_id")], k)
     return top.select(F.col("window_start").cast("timestamp_ntz"), F.col("rank").cast("int"), "item_id", "clicks")
 
@@ -489,54 +509,50 @@ def start_click_buy_join(
     out: str,
     checkpoint: str,
     lookback_minutes: int = 60,
-    lateness: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """For every valid buy, the valid clicks on its item in its session during
     the ``lookback_minutes`` before it.
 
-    Spark's stream-stream join matches the two logs on session, item and the
-    time range, with a watermark ``lateness`` behind the newest event time of
-    each log: a click is kept in join state until no buy within the lookback
-    can still arrive, a buy until no click before it can, so state covers the
-    lookback plus the lateness, never the whole history.  Rows later than
-    ``lateness`` are dropped by the watermark.
+    Both logs are stored by event day as they arrive. A batch joins its buys to
+    the clicks, and its clicks to the earlier buys, of the days that it touches
+    and those next to them. So nothing is held in memory between batches, a
+    usual batch reads the latest days only, and a row that is weeks late still
+    finds its match.
 
     A buy is identified by its file and row position, so repeated buy rows
     stay apart and a restarted query names them the same.  Each batch writes,
     per buy, the matches it found (a buy's own row carries zero), into a
     partition of its batch id; a replayed batch overwrites its partition.
     """
-    clicks = valid_clicks(arriving_rows(spark, clicks_source, schemas.CLICK_LOG)).select(
-        F.col("session_id").alias("c_session"),
-        F.col("item_id").alias("c_item"),
-        TP.as_instant("event_time").alias("c_at"),
-    ).withWatermark("c_at", lateness)
-    buys = valid_buys(arriving_rows(spark, buys_source, schemas.BUY_LOG)).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-        "session_id",
-        "item_id",
-        F.col("event_time").alias("buy_time"),
-        TP.as_instant("event_time").alias("b_at"),
-    ).withWatermark("b_at", lateness)
-    cond = (
-        (F.col("c_session") == F.col("session_id"))
-        & (F.col("c_item") == F.col("item_id"))
-        & (F.col("c_at") <= F.col("b_at"))
-        & (F.col("c_at") >= F.col("b_at") - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
-    )
-    buy_cols = ["_file", "_row", "session_id", "item_id", "buy_time"]
-    matches = buys.join(clicks, cond, "inner").select(*buy_cols, F.lit(1).cast("bigint").alias("_m"))
-    own = buys.select(*buy_cols, F.lit(0).cast("bigint").alias("_m"))
-    table = os.path.join(out, "matches")
+    log, table = os.path.join(out, "log"), os.path.join(out, "matches")
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    columns = [*place, "session_id", "item_id", "event_time"]
+    clicks = valid_clicks(arriving_rows(spark, clicks_source, schemas.CLICK_LOG)).select(*columns, F.lit(False).alias("is_buy"))
+    buys = valid_buys(arriving_rows(spark, buys_source, schemas.BUY_LOG)).select(*columns, F.lit(True).alias("is_buy"))
+    buy_columns = ["_file", "_row", "session_id", "item_id", F.col("event_time").alias("buy_time")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_buy = batch.groupBy(*buy_cols).agg(F.sum("_m").alias("clicks"))
+        stamped = batch.select("*", F.to_date("event_time").alias("event_date"), F.lit(batch_id).cast("bigint").alias("_batch"))
+        write_table(stamped, log, ["event_date", "_batch"])
+        stored = spark.read.parquet(log).where(F.col("_batch") <= batch_id)
+        is_new = F.col("_batch") == batch_id
+        days = [r[0] for r in stored.where(is_new).select("event_date").distinct().collect()]
+        reach = range(-(lookback_minutes // 1440) - 1, lookback_minutes // 1440 + 2)
+        near = stored.where(F.col("event_date").isin(sorted({d + datetime.timedelta(n) for d in days for n in reach})))
+        buy = near.where("is_buy").select(*buy_columns, is_new.alias("new_buy"))
+        click = near.where("NOT is_buy").select("session_id", "item_id", F.col("event_time").alias("click_time"), is_new.alias("new_click"))
+        since = F.col("buy_time") - F.expr(f"INTERVAL {lookback_minutes} MINUTES")
+        matches = buy.join(click, ["session_id", "item_id"]).where(
+            (F.col("new_buy") | F.col("new_click")) & F.col("click_time").between(since, F.col("buy_time"))
+        )
+        own = buy.where("new_buy").withColumn("_m", F.lit(0))
+        names = ["_file", "_row", "session_id", "item_id", "buy_time"]
+        found = matches.select(*names, F.lit(1).alias("_m")).unionByName(own.select(*names, "_m"))
+        per_buy = found.groupBy(*names).agg(F.sum("_m").alias("clicks"))
         write_table(per_buy.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["_batch"])
 
-    writer = own.unionByName(matches).writeStream.outputMode("append").foreachBatch(handle)
-    return _start(writer, checkpoint, trigger)
+    return _start(clicks.unionByName(buys).writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_click_buy_join(spark: SparkSession, out: str) -> DataFrame:

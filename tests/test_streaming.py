@@ -92,3 +92,53 @@ def test_click_buy_join_counts_late_clicks_after_restart(spark, scratch):
         (1, "a", "2024-01-01 10:30:00", 2),
         (2, "c", "2024-01-01 11:00:00", 0),
     ]
+
+
+CLICKS = "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz"
+
+
+def _click(session, at, received, item="a"):
+    from datetime import datetime
+
+    return (session, at.replace(" ", "T") + ".000Z", item, "0", datetime.fromisoformat(received))
+
+
+def test_hourly_state_is_released_and_a_wrong_clock_does_no_harm(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up clicks: one claims to come from next year, one is too late
+    arrivals = [
+        [_click(1, "2024-01-01 10:10:00", "2024-01-01 10:11:00"), _click(1, "2025-01-01 00:10:00", "2024-01-01 10:12:00")],
+        [_click(2, "2024-01-01 10:50:00", "2024-01-01 11:55:00"), _click(2, "2024-01-01 09:00:00", "2024-01-01 11:56:00")],
+        [_click(3, f"2024-01-01 {h}:30:00", f"2024-01-01 {h}:31:00") for h in (14, 16, 18)],
+        [_click(3, "2024-01-01 22:30:00", "2024-01-01 22:31:00")],
+        [_click(3, "2024-01-01 23:30:00", "2024-01-01 23:31:00")],
+    ]
+    released = 0
+    for rows in arrivals:
+        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(src)
+        queries = S.start_hourly_clicks(spark, src, out, ckpt)
+        S.run_to_end(queries)
+        released += sum(o["numRowsRemoved"] for p in queries[0].recentProgress for o in p["stateOperators"])
+    assert released >= 4
+    got = {str(r.window_start): r.clicks for r in S.read_hourly_clicks(spark, out).collect()}
+    hours = {f"2024-01-01 {h}:00:00": 1 for h in (14, 16, 18, 22, 23)}
+    assert got == hours | {"2024-01-01 10:00:00": 2, "2025-01-01 00:00:00": 1}
+    assert [r.late_clicks for r in S.read_late_click_report(spark, out).collect()] == [1]
+
+
+def test_rows_that_are_weeks_late_are_matched_and_kept_once(spark, scratch):
+    csrc, bsrc, out, ckpt = (os.path.join(scratch, n) for n in ("clicks", "buys", "out", "ckpt"))
+    bcols = "session_id bigint, ts string, item_id string, price bigint, quantity bigint, received_at timestamp_ntz"
+    # made-up logs: clicks and buys on either side of midnight, each once far behind the other log
+    clicks = [
+        [_click(1, "2024-01-01 23:50:00", "2024-01-01 23:50:00"), _click(9, "2024-02-01 10:00:00", "2024-02-01 10:00:00")],
+        [_click(2, "2024-01-05 10:00:00", "2024-03-01 10:00:00"), _click(1, "2024-01-01 23:50:00", "2024-01-01 23:50:00")],
+    ]
+    buys = [[(2, "2024-01-05T10:30:00.000Z", "a", 5, 1, None)], [(1, "2024-01-02T00:10:00.000Z", "a", 5, 1, None)]]
+    for c, b in zip(clicks, buys):
+        spark.createDataFrame(c, CLICKS).coalesce(1).write.mode("append").parquet(csrc)
+        spark.createDataFrame(b, bcols).coalesce(1).write.mode("append").parquet(bsrc)
+        S.run_to_end(S.start_click_buy_join(spark, csrc, bsrc, out, ckpt))
+        S.run_to_end(S.start_dedupe_clicks(spark, csrc, out + "-once", ckpt + "-once"))
+    assert sorted((r.session_id, r.clicks) for r in S.read_click_buy_join(spark, out).collect()) == [(1, 2), (2, 1)]
+    assert sorted(r.session_id for r in S.read_dedupe_clicks(spark, out + "-once").collect()) == [1, 2, 9]
