@@ -53,12 +53,12 @@ def _per_rating(df: DataFrame, out: str) -> None:
 
 def _ingest_clicks(spark: SparkSession, base: str, out: str) -> None:
     typed, bad = clickstream.typed_clicks(load_table(spark, base, "click_log"))
-    clickstream.store_typed(typed, bad, os.path.join(out, "clicks"), os.path.join(out, "quarantine"))
+    clickstream.store_typed(typed, bad, os.path.join(out, "clicks"), os.path.join(out, "quarantine"), base)
 
 
 def _ingest_buys(spark: SparkSession, base: str, out: str) -> None:
     typed, bad = clickstream.typed_buys(load_table(spark, base, "buy_log"))
-    clickstream.store_typed(typed, bad, os.path.join(out, "buys"), os.path.join(out, "quarantine"))
+    clickstream.store_typed(typed, bad, os.path.join(out, "buys"), os.path.join(out, "quarantine"), base)
 
 
 def _load_reviews(spark: SparkSession, base: str, out: str) -> None:

@@ -39,22 +39,11 @@ ASCII_WHITESPACE = r" \t\n\r\f"
 
 WHITESPACE = {"unicode": UNICODE_WHITESPACE, "ascii": ASCII_WHITESPACE}
 
-# Words that Spark's English stop list holds but the cleaning rule keeps.
-_KEPT_FROM_SPARK_LIST = {"can", "don", "just", "now", "s", "t", "will"}
-
 # Hard limit on a stop list pulled from a table; a stop list is a small,
 # fixed vocabulary and is shipped inside every task as a hashed set.
 MAX_STOP_WORDS = 100_000
 
 
-def default_stop_words() -> list[str]:
-    """The rule's default stop list: Spark's English list minus seven words."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return sorted(w for w in words if w not in _KEPT_FROM_SPARK_LIST)
-
-
 def stop_words_from(table: DataFrame, column: str = "word") -> list[str]:
     """Read a stop list from a one-column table, checking that it stays small.
 

@@ -213,5 +213,5 @@ def latest_per_key(
 
 
 def explode_categories(df: DataFrame, col: str = "categories", name: str = "category") -> DataFrame:
-    """One row per element of an array column; null or empty arrays give none."""
-    return df.withColumn(name, F.explode(col)).drop(col)
+    """One row per element of an array column; a null or empty array gives one null row."""
+    return df.withColumn(name, F.explode_outer(col)).drop(col)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import timeparse as TP
 from logtally.operators import relational as R
-from logtally.sources.readers import load_table, spread
+from logtally.sources.readers import load_table
 from logtally.session import checkpoint_dir
 from logtally.sources.writers import split_valid, write_table
 
@@ -96,14 +96,18 @@ def typed_buys(buys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, bad
 
 
-def store_typed(typed: DataFrame, quarantined: DataFrame, table_path: str, quarantine_path: str) -> None:
+def store_typed(typed: DataFrame, quarantined: DataFrame, table_path: str, quarantine_path: str, load_id: str) -> None:
     """Write valid rows partitioned by event date and the quarantine beside them.
 
-    Dynamic partition overwrite replaces only the days present in the input,
-    so a rerun on the same input leaves the same table.
+    A log arrives in parts, and late rows belong to days that an earlier part
+    already holds. Both tables are therefore partitioned by ``load_id`` first:
+    a load replaces only what it wrote itself, so a rerun leaves the same
+    tables and no other load loses a row.
     """
-    write_table(typed.withColumn("event_date", F.to_date("event_time")), table_path, ["event_date"])
-    write_table(quarantined, quarantine_path)
+    load = F.lit(load_id).alias("load_id")
+    dated = typed.select("*", F.to_date("event_time").alias("event_date"), load)
+    write_table(dated, table_path, ["load_id", "event_date"])
+    write_table(quarantined.select("*", load), quarantine_path, ["load_id"])
 
 
 # ---------------------------------------------------------------- DataFrame layer
@@ -116,6 +120,22 @@ def month_top_items(clicks: DataFrame, month: int = 4, k: int = 10) -> DataFrame
     return R.top_k(counts, item_order(), k).select(F.col("rank").cast("int"), "item_id", "clicks")
 
 
+def category_conversion(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Sessions per click category, and those that bought an item after clicking it there.
+
+    Only the first click and the last buy of an item matter, so both logs
+    shrink to one row per session and item before they are joined.
+    """
+    clicked = valid_clicks(clicks).groupBy("category", "session_id", "item_id").agg(F.min("event_time").alias("clicked"))
+    bought = valid_buys(buys).groupBy("session_id", "item_id").agg(F.max("event_time").alias("bought"))
+    later = F.coalesce(F.col("bought") > F.col("clicked"), F.lit(False))
+    sessions = clicked.join(bought, ["session_id", "item_id"], "left").groupBy("category", "session_id").agg(F.max(later).alias("buys"))
+    counts = sessions.where("session_id IS NOT NULL").groupBy("category").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("buys").alias("buying")
+    )
+    return counts.withColumn("rate", F.col("buying") / F.col("sessions"))
+
+
 def hourly_revenue(buys: DataFrame) -> DataFrame:
     """Revenue per two-digit hour of day across all dates."""
     valid = valid_buys(buys).withColumn("hour", TP.hour_text("ts"))
@@ -515,7 +535,7 @@ def frequent_sets(clicks: DataFrame, min_share: float = 0.002, min_sessions: int
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(load_table(spark, base_dir, "click_log"))
+    return load_table(spark, base_dir, "click_log")
 
 
 def _buys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -678,3 +698,8 @@ def co_clicked_item_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> D
 def frequent_item_sets(spark: SparkSession, base_dir: str, min_share: float = 0.002) -> DataFrame:
     """Item sets clicked together in at least ``min_share`` of sessions."""
     return frequent_sets(_clicks(spark, base_dir), min_share)
+
+
+def category_buy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per click category, the sessions that clicked in it and later bought what they had clicked."""
+    return category_conversion(load_table(spark, base_dir, "click_log"), load_table(spark, base_dir, "buy_log"))

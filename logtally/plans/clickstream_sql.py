@@ -176,3 +176,11 @@ p AS (SELECT session_id, item_id, count(*) AS n FROM vb GROUP BY 1, 2)
 SELECT item_id, count(*) AS buying_sessions, count(*) FILTER (WHERE n > 1) AS repeat_sessions,
        count(*) FILTER (WHERE n > 1) / count(*) AS repeat_share
 FROM p GROUP BY item_id"""
+
+CATEGORY_BUY_RATE_SQL = _VALID + """
+SELECT category, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE later) AS buying,
+       count(DISTINCT session_id) FILTER (WHERE later) / count(DISTINCT session_id) AS rate
+FROM (SELECT category, session_id, EXISTS (SELECT 1 FROM vb WHERE vb.session_id = vc.session_id AND vb.item_id = vc.item_id
+                                                           AND vb.event_time > vc.event_time) AS later FROM vc)
+GROUP BY category"""

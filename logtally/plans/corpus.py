@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import text as T
 from logtally.operators import relational as R
-from logtally.sources.readers import load_table, spread
+from logtally.sources.readers import load_table
 
 def word_order() -> list:
     """Count descending, then key ascending in byte order."""
@@ -189,7 +189,7 @@ def vocabulary_growth(lines: DataFrame, stop_words: Sequence[str], steps: int =
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
-    lines = spread(load_table(spark, base_dir, "text_lines"))
+    lines = load_table(spark, base_dir, "text_lines")
     stop = T.stop_words_from(load_table(spark, base_dir, "stop_words"))
     return lines, stop
 
@@ -226,7 +226,7 @@ def word_count_by_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of raw whitespace tokens before any cleaning."""
-    lines = spread(load_table(spark, base_dir, "text_lines"))
+    lines = load_table(spark, base_dir, "text_lines")
     return raw_token_frequencies(lines)
 
 

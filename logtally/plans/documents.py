@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logtally.functions import text as T
 from logtally.operators import relational as R
 from logtally.plans.corpus import word_counts
-from logtally.sources.readers import load_table, spread
+from logtally.sources.readers import load_table
 
 UPLOAD_ORDER = ["arrived_at", "sequencer"]
 
@@ -84,7 +84,7 @@ def merged_corpus(lines: DataFrame, objects: DataFrame, reviews: DataFrame) -> D
 
 
 def _objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(load_table(spark, base_dir, "tweet_files"))
+    return load_table(spark, base_dir, "tweet_files")
 
 
 def _stop(spark: SparkSession, base_dir: str) -> list[str]:
@@ -113,4 +113,4 @@ def merged_corpus_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
         load_table(spark, base_dir, "tweet_files"),
         load_table(spark, base_dir, "reviews"),
     )
-    return word_counts(spread(merged), _stop(spark, base_dir))
+    return word_counts(merged, _stop(spark, base_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import text as T
 from logtally.operators import relational as R
-from logtally.sources.readers import load_table, spread
+from logtally.sources.readers import load_table
 from logtally.sources.writers import split_valid
 
 # The four categories the original best-item report covers.
@@ -282,12 +282,13 @@ def word_ratings(reviews: DataFrame, stop_words: Sequence[str], min_occurrences:
 def stratified_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each whole-rated review kept independently with probability ``fraction``.
 
-    ``sampleBy`` draws per row inside each task; the fixed seed makes reruns
-    on the same input identical.
+    ``reviews`` is read from files. A row is drawn by the hash of its file
+    name, its place in the file and the seed, so the sample does not depend on
+    how many tasks read it.
     """
-    rated = reviews.where(F.col("overall").isin(list(WHOLE_RATINGS)))
-    sample = rated.sampleBy("overall", {r: fraction for r in WHOLE_RATINGS}, seed)
-    return sample.select("reviewerID", "asin", "overall", "unixReviewTime", "reviewText")
+    drawn = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    kept = F.pmod(drawn, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))
+    return reviews.where(F.col("overall").isin(list(WHOLE_RATINGS)) & kept).select("reviewerID", "asin", "overall", "unixReviewTime", "reviewText")
 
 
 def items_without_meta(reviews: DataFrame, meta: DataFrame) -> DataFrame:
@@ -308,7 +309,7 @@ def cleaned_reviews(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 
 def _reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(load_table(spark, base_dir, "reviews"))
+    return load_table(spark, base_dir, "reviews")
 
 
 def _meta(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,25 +22,6 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least the cluster's parallelism.
-
-    A small input stored as one Parquet row group is read by a single task;
-    CPU-heavy text work on it would then use one core.  Large inputs already
-    scan into many partitions, and for them this is a no-op, so no extra
-    shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
-
-
 def load_table(
     spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -55,30 +36,30 @@ def load_table(
 def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files, a folder or a glob: one row per line, column ``text``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths)
+    return spark.read.text(paths).withColumnRenamed("value", "text")
 
 
-def key_from_path(path_col: str = "_metadata.file_path", root: str | None = None):
-    """The object key of a file: its path below ``root``, percent-decoding undone.
-
-    File sources report paths percent-encoded; ``+`` is protected first
-    because ``url_decode`` would turn it into a space.
-    """
-    path = F.col(path_col)
-    if root is not None:
-        prefix = "file:" + os.path.abspath(root).rstrip("/") + "/" if "://" not in root else root.rstrip("/") + "/"
-        path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+def _decoded(path):
+    """A path as written: file sources report it percent-encoded, with ``+`` as itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each file read whole: ``key`` (path below ``path``) and ``text``.
+    """Each file below ``path`` read whole: ``key`` (its path below it) and ``text``.
 
-    File sources skip zero-byte files and names starting with ``_`` or ``.``;
-    store empty documents in a table rather than as empty files.
+    File sources give no row for an empty file; the list of files that Spark
+    has made for the scan brings it back as an empty text. Names starting with
+    ``_`` or ``.`` are skipped.
     """
     raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return raw.select(key_from_path(root=path).alias("key"), F.col("value").alias("text"))
+    texts = raw.select(_decoded(F.col("_metadata.file_path")).alias("file"), F.col("value").alias("text"))
+    files = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string").select(_decoded(F.col("file")).alias("file"))
+    texts = texts.withColumn("file", F.regexp_replace("file", "^file:/+", "/"))
+    files = files.withColumn("file", F.regexp_replace("file", "^file:/+", "/"))
+    root = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return files.join(texts, "file", "left").select(
+        F.substring("file", len(root) + 2, 1 << 30).alias("key"), F.coalesce("text", F.lit("")).alias("text")
+    )
 
 
 def _split_log(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,7 @@ def report_line(df: DataFrame, columns: Sequence[str], sep: str = "\t", decimals
     for c in columns:
         value = F.col(c)
         if decimals is not None and isinstance(fields.get(c), (DoubleType, FloatType)):
-            text = F.format_string(f"%.{decimals}f", value)
+            text = F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", value))
         elif types.get(c, "").startswith(("array", "struct", "map")):
             text = F.to_json(value)
         else:

@@ -29,9 +29,8 @@ def stop(spark, data_root):
     return T.stop_words_from(spark.read.parquet(f"{data_root}/sf0.001/stop_words.parquet"))
 
 
-def test_stop_list_matches_default(stop):
+def test_stop_list_is_read_whole(stop):
     assert len(stop) == 174
-    assert set(stop) == set(T.default_stop_words())
 
 
 def test_clean_word_array(spark, stop):

@@ -26,9 +26,8 @@ def test_recommendations_are_unreviewed_and_complete(spark):
     got = M.recommendations(reviews, k=5, rank=4, base_tier=2).collect()
     seen = {}
     catalogue = {a for _, a, o in rows if o is not None}
-    for u, a, o in rows:
-        if o is not None:
-            seen.setdefault(u, set()).add(a)
+    for u, a, _ in rows:
+        seen.setdefault(u, set()).add(a)
     by_user = {}
     for r in got:
         by_user.setdefault(r.reviewerID, []).append(r)
