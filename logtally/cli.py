@@ -3,7 +3,8 @@
     python -m logtally JOB INPUT_DIR OUTPUT_DIR [--master local[8]]
 
 INPUT_DIR holds one Parquet file or folder per table (``text_lines.parquet``,
-``click_log.parquet`` ...).  Each job writes in the layout its consumers
+``click_log.parquet`` ...).  The ``import_*`` jobs make these tables out of raw
+files: text, comma-separated logs and JSON lines.  Each job writes in the layout its consumers
 expect: ranked reports as one ordered tab-separated file, large results as
 delimited part files, per-rating report files, tables partitioned by day
 with a quarantine folder beside them, or a merged keyed table.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from logtally.functions import text as T
 from logtally.plans import clickstream, corpus, documents, models, platforms, reviews
 from logtally.session import build_session
+from logtally.sources import readers, schemas
 from logtally.sources import writers as W
 from logtally.sources.readers import load_table
 
@@ -80,8 +82,31 @@ def _clean_documents(spark: SparkSession, base: str, out: str) -> None:
     W.upsert_table(cleaned, os.path.join(out, "documents"), ["key"], ["arrived_at", "sequencer"])
 
 
+def _import(table: str, read: Callable[[SparkSession, str], DataFrame]):
+    """Store raw files as the table of that name, which must not exist yet."""
+
+    def store(spark: SparkSession, source: str, out: str) -> None:
+        W.write_table(read(spark, source), readers.table_path(out, table), mode="errorifexists")
+
+    return store
+
+
+def _raw_objects(spark: SparkSession, source: str) -> DataFrame:
+    nothing = F.lit(None)
+    return readers.scan_documents(spark, source).select(
+        "key", F.col("text").alias("body"), nothing.cast("timestamp_ntz").alias("arrived_at"), nothing.cast("string").alias("sequencer")
+    )
+
+
 # Jobs whose whole work is a store step.
 STORE_JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "import_text_lines": _import("text_lines", readers.scan_text_lines),
+    "import_stop_words": _import("stop_words", lambda s, p: readers.scan_text_lines(s, p).select(F.trim("text").alias("word")).where("word != ''")),
+    "import_tweet_files": _import("tweet_files", _raw_objects),
+    "import_click_log": _import("click_log", lambda s, p: readers.scan_clicks(s, p, mode="drop")),
+    "import_buy_log": _import("buy_log", lambda s, p: readers.scan_buys(s, p, mode="drop")),
+    "import_reviews": _import("reviews", lambda s, p: readers.scan_collection(s, p, schema=schemas.TABLES["reviews"])),
+    "import_product_meta": _import("product_meta", lambda s, p: readers.scan_collection(s, p, schema=schemas.TABLES["product_meta"])),
     "ingest_click_log": _ingest_clicks,
     "ingest_buy_log": _ingest_buys,
     "load_reviews": _load_reviews,
@@ -125,6 +150,19 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], Callable[[DataFr
     "approx_session_duration_quantiles": (clickstream.approx_session_duration_quantiles, _report(["quantile"])),
     "co_clicked_item_pairs": (clickstream.co_clicked_item_pairs, _report(RANK)),
     "frequent_item_sets": (clickstream.frequent_item_sets, _table),
+    "session_item_paths": (clickstream.session_item_paths, _report(RANK)),
+    "item_dwell_seconds": (clickstream.item_dwell_seconds, _delimited),
+    "category_hour_click_share": (clickstream.category_hour_click_share, _delimited),
+    "session_depth_distribution": (clickstream.session_depth_distribution, _ranked(["clicks"])),
+    "price_band_revenue": (clickstream.price_band_revenue, _report(["band", "hour"])),
+    "category_item_concentration": (clickstream.category_item_concentration, _delimited),
+    "hourly_conversion": (clickstream.hourly_conversion, _report(["hour"])),
+    "repeat_buy_items": (clickstream.repeat_buy_items, _delimited),
+    "category_buy_rate": (clickstream.category_buy_rate, _delimited),
+    "word_count_from_tokens": (corpus.word_count_from_tokens, _delimited),
+    "corpus_vocabulary_growth": (corpus.corpus_vocabulary_growth, _report(["corpus", "step"])),
+    "review_summary_top_words": (reviews.review_summary_top_words, _per_rating),
+    "reviewer_rating_trend": (reviews.reviewer_rating_trend, _delimited),
     "cleaned_word_count": (
         documents.cleaned_word_count,
         _ranked(["rank"], ["word", "cnt"]),

@@ -522,7 +522,8 @@ def frequent_sets(clicks: DataFrame, min_share: float = 0.002, min_sessions: int
     support = R.count_by(baskets, ["item_id"], "_support").where(F.col("_support") >= min_count)
     trimmed = baskets.join(support.select("item_id"), "item_id", "left_semi")
     transactions = trimmed.groupBy("session_id").agg(F.collect_set("item_id").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0).fit(transactions)
+    kept = max(1, trimmed.select("session_id").distinct().count())  # FPGrowth takes the support as a share of these
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_count - 0.5) / kept), minConfidence=1.0).fit(transactions)
     sets = model.freqItemsets.where(F.col("freq") >= min_count)
     return sets.select(
         F.array_sort("items").alias("items"),

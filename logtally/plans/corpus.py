@@ -91,15 +91,16 @@ def tfidf_top_terms(per_group: DataFrame, k: int, group: str = "corpus") -> Data
     spreads over the vocabulary rather than over the few groups.
     """
     totals = per_group.groupBy(group).agg(F.sum("cnt").alias("_total"))
-    n_groups = per_group.select(group).distinct().count()
+    # one row per group, so counting them in one task is cheap
+    totals = totals.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy()))
     scored = (
         per_group.join(totals, group)
         .withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("word")))
         .withColumn(
             "score",
-            (F.col("cnt") / F.col("_total")) * F.log(F.lit(float(n_groups)) / F.col("_df")),
+            (F.col("cnt") / F.col("_total")) * F.log(F.col("_groups").cast("double") / F.col("_df")),
         )
-        .where(F.col("_df") < n_groups)
+        .where(F.col("_df") < F.col("_groups"))
         .where(F.col("score") > 0)
     )
     top = R.top_k_per_group(scored, [group], [F.desc("score"), F.asc("word")], k)
@@ -155,24 +156,29 @@ def vocabulary_growth(lines: DataFrame, stop_words: Sequence[str], steps: int =
     Lines are read in (file_name, line_no) order.  Step ``s`` covers the
     first ``floor(n * s / steps)`` of the group's ``n`` lines, and
     ``distinct_words`` counts the words whose first occurrence lies there.
-    Line positions come from one distributed ranking, so a large corpus is
-    numbered by many tasks and lines are never joined on the group; a word's
-    first position is a min-aggregate that combines map-side, and positions
-    become relative to the group's start only per word; the running sum runs
-    over ``steps`` rows per group.
+    Line positions come from one distributed ranking of file names and line
+    numbers, without the texts.  A word's first line is a min-aggregate that
+    combines map-side, and only lines that bring new words look up their
+    position; the running sum runs over ``steps`` rows per group.
     """
-    order = [F.col(group).asc_nulls_first(), F.asc("file_name"), F.asc("line_no")]
-    ranked = R.rank_all(lines.select(group, "file_name", "line_no", "text"), order, "_pos")
+    line = ["file_name", "line_no"]
+    ranked = R.rank_all(lines.select(group, *line), [F.col(group).asc_nulls_first(), *map(F.asc, line)], "_pos")
     # each group's lines are one run of global positions starting at _start
     sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_start"))
-    words = T.explode_clean_words(ranked, "text", stop_words, keep=[group, "_pos"])
-    first = words.groupBy(group, "word").agg(F.min("_pos").alias("_first"))
+    words = T.explode_clean_words(lines, "text", stop_words, keep=[group, *line])
+    first = words.groupBy(group, "word").agg(F.min(F.struct(*line)).alias("_line"))
+    found = first.groupBy(F.col(group).alias("_g"), "_line").agg(F.count(F.lit(1)).alias("_found"))
+    # a line stored more than once stands at its first position
+    places = ranked.groupBy(group, F.struct(*line).alias("_at_line")).agg(F.min("_pos").alias("_first"))
+    same = F.col(group).eqNullSafe(F.col("_g")) & F.col("_line").eqNullSafe(F.col("_at_line"))
     # integer arithmetic: the step whose share of lines first reaches the position
     new_words = (
-        first.join(sizes, group)
+        places.join(found, same)
+        .select(group, "_first", "_found")
+        .join(sizes, group)
         .withColumn("_at", F.col("_first") - F.col("_start") + F.lit(1))
         .groupBy(group, F.expr(f"({steps} * _at + _lines - 1) div _lines").cast("int").alias("step"))
-        .agg(F.count(F.lit(1)).alias("_new"))
+        .agg(F.sum("_found").alias("_new"))
     )
     grid = sizes.select(group, "_lines", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
     per_step = grid.join(new_words, [group, "step"], "left")

@@ -44,6 +44,12 @@ def _decoded(path):
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def key_below(path, folder: str):
+    """The part of a reported file path that lies below ``folder``."""
+    root = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+    return F.substring(F.regexp_replace(_decoded(path), "^file:/+", "/"), len(root.replace("file://", "", 1)) + 2, 1 << 30)
+
+
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each file below ``path`` read whole: ``key`` (its path below it) and ``text``.
 
@@ -52,14 +58,9 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     ``_`` or ``.`` are skipped.
     """
     raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    texts = raw.select(_decoded(F.col("_metadata.file_path")).alias("file"), F.col("value").alias("text"))
-    files = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string").select(_decoded(F.col("file")).alias("file"))
-    texts = texts.withColumn("file", F.regexp_replace("file", "^file:/+", "/"))
-    files = files.withColumn("file", F.regexp_replace("file", "^file:/+", "/"))
-    root = path.rstrip("/") if "://" in path else os.path.abspath(path)
-    return files.join(texts, "file", "left").select(
-        F.substring("file", len(root) + 2, 1 << 30).alias("key"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    texts = raw.select(key_below(F.col("_metadata.file_path"), path).alias("key"), F.col("value").alias("text"))
+    files = spark.createDataFrame([(f,) for f in raw.inputFiles()], "file string").select(key_below(F.col("file"), path).alias("key"))
+    return files.join(texts, "key", "left").select("key", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def _split_log(spark: SparkSession, path: str) -> DataFrame:

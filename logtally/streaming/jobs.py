@@ -17,10 +17,9 @@ Three state strategies are used, each where Spark's output modes fit:
 * rows that must meet others of any age (the clicks before a buy, repeated
   deliveries) are stored by day, and a batch reads the days that it touches;
 * keyed results that depend on rows of any age (the latest upload of a key)
-  are kept in tables partitioned by a hash bucket of the key.  A batch
-  rewrites only the buckets its rows touch, and a rewrite is a pure function
-  of the stored rows plus the batch, so replaying a batch after a failure
-  gives the same table.
+  are stored by hash bucket of the key and batch.  A batch adds its own rows,
+  reads at most the buckets that they touch, and replaces only what it wrote
+  itself when it is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -40,6 +39,7 @@ from logtally.operators import relational as R
 from logtally.plans.clickstream import valid_buys, valid_clicks
 from logtally.plans.documents import UPLOAD_ORDER
 from logtally.sources import schemas
+from logtally.sources.readers import key_below
 from logtally.sources.writers import upsert_table, write_table
 
 DEFAULT_BUCKETS = 64
@@ -99,13 +99,37 @@ def _docs_path(out: str) -> str:
     return os.path.join(out, "documents")
 
 
-def _store_cleaned(batch: DataFrame, out: str, stop_words: Sequence[str], buckets: int) -> DataFrame:
-    """Upsert the batch's cleaned uploads; returns the buckets it touched."""
+def arriving_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of text files as uploads, each read whole.
+
+    The path below ``folder`` is the key and the time of writing the arrival.
+    File sources give no row for an empty file, and take each path once: what
+    replaces an earlier upload must come as rows (``arriving_rows``).
+    """
+    raw = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return raw.select(
+        key_below(F.col("_metadata.file_path"), folder).alias("key"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.lit("").alias("sequencer"),
+    )
+
+
+def _uploads(spark: SparkSession, source: str, raw_text: bool) -> DataFrame:
+    return arriving_texts(spark, source) if raw_text else arriving_rows(spark, source, schemas.TWEET_FILES)
+
+
+def _store_cleaned(batch: DataFrame, batch_id: int, out: str, stop_words: Sequence[str], buckets: int) -> None:
+    """Add the batch's cleaned uploads under its id; a replayed batch overwrites its own."""
     cleaned = batch.select(
-        "key", "arrived_at", "sequencer", T.clean_text(F.col("body"), stop_words).alias("text")
+        "key",
+        "arrived_at",
+        "sequencer",
+        T.clean_text(F.col("body"), stop_words).alias("text"),
+        bucket_of(["key"], buckets).alias("_bucket"),
+        F.lit(batch_id).cast("bigint").alias("_batch"),
     )
-    upsert_table(cleaned, _docs_path(out), ["key"], UPLOAD_ORDER, buckets)
-    return batch.select(bucket_of(["key"], buckets).alias("_bucket")).distinct()
+    write_table(cleaned, _docs_path(out), ["_bucket", "_batch"])
 
 
 def start_clean_documents(
@@ -116,24 +140,27 @@ def start_clean_documents(
     stop_words: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
+    raw_text: bool = False,
 ) -> StreamingQuery:
     """Clean each arriving upload and keep one cleaned text per key.
 
     A re-upload replaces the key's text when it is later (``arrived_at``,
-    then ``sequencer``); a duplicate delivery changes nothing.
+    then ``sequencer``); a duplicate delivery changes nothing. Batches only add
+    rows, and the latest of each key is chosen on reading. With ``raw_text``
+    the folder holds the text files themselves.
     """
     stop = list(stop_words)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _store_cleaned(batch, out, stop, buckets)
+        _store_cleaned(batch, batch_id, out, stop, buckets)
 
-    stream = arriving_rows(spark, source, schemas.TWEET_FILES)
-    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return _start(_uploads(spark, source, raw_text).writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_clean_documents(spark: SparkSession, out: str) -> DataFrame:
     """Current cleaned text per key."""
-    return _read_or_empty(spark, _docs_path(out), "key string, text string").select("key", "text")
+    stored = _read_or_empty(spark, _docs_path(out), "key string, arrived_at timestamp_ntz, sequencer string, text string")
+    return R.latest_per_key(stored, ["key"], UPLOAD_ORDER, ["text"]).select("key", "text")
 
 
 def start_word_count(
@@ -144,40 +171,46 @@ def start_word_count(
     stop_words: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
+    raw_text: bool = False,
 ) -> StreamingQuery:
     """Running word counts over the current cleaned text of every key.
 
-    Each batch updates the cleaned texts, recounts only the touched buckets
-    (one partial count table per bucket; a bucket left without words keeps
-    a placeholder row so its old counts are replaced) and rewrites the
-    snapshot as the sum of the per-bucket counts.
+    A batch stores by how much it changes the count of each word: the words of
+    its keys' current texts, less those of the texts that they replace. It
+    reads only the buckets of its keys and writes only those changes, so the
+    counts can be read at any time and a replayed batch leaves them as they are.
     """
     stop = list(stop_words)
-    per_bucket = os.path.join(out, "bucket_counts")
-    snapshot = os.path.join(out, "word_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_cleaned(batch, out, stop, buckets)
-        docs = spark.read.parquet(_docs_path(out)).join(F.broadcast(touched), "_bucket", "left_semi")
-        words = docs.select("_bucket", F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
-        counts = words.groupBy("_bucket", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        placeholders = touched.select("_bucket", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("cnt"))
-        write_table(counts.unionByName(placeholders), per_bucket, ["_bucket"])
-        totals = (
-            spark.read.parquet(per_bucket)
-            .where(F.col("word").isNotNull())
-            .groupBy("word")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        write_table(totals, snapshot)
+        _store_cleaned(batch, batch_id, out, stop, buckets)
+        stored = spark.read.parquet(_docs_path(out)).where(F.col("_batch") <= batch_id)
+        is_new = F.col("_batch") == batch_id
+        touched = [r[0] for r in stored.where(is_new).select("_bucket").distinct().collect()]
+        keys = stored.where(is_new).select(F.col("key").alias("_key")).distinct()
+        own = stored.where(F.col("_bucket").isin(touched)).join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
 
-    stream = arriving_rows(spark, source, schemas.TWEET_FILES)
-    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+        def words(texts: DataFrame, sign: int) -> DataFrame:
+            current = R.latest_per_key(texts, ["key"], UPLOAD_ORDER, ["text"])
+            return current.select(F.explode(F.split("text", " ")).alias("word"), F.lit(sign).alias("cnt"))
+
+        changes = words(own, 1).unionByName(words(own.where(~is_new), -1)).where("word != ''")
+        per_word = changes.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt != 0")
+        write_table(per_word.withColumn("_batch", F.lit(batch_id).cast("bigint")), _changes_path(out), ["_batch"])
+
+    return _start(_uploads(spark, source, raw_text).writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
+def _changes_path(out: str) -> str:
+    return os.path.join(out, "word_count_changes")
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    """Latest word-count snapshot."""
-    return _read_or_empty(spark, os.path.join(out, "word_counts"), "word string, cnt bigint")
+    """Current word counts."""
+    columns = "word string, cnt bigint"
+    path = _changes_path(out)
+    changes = spark.read.schema(columns).parquet(path) if _exists(spark, path) else spark.createDataFrame([], columns)
+    return changes.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
 
 
 # ---------------------------------------------------------------- click log

@@ -2,7 +2,44 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from logtally.plans import corpus as K
 from logtally.plans import models as M
+from logtally.plans.reviews import with_whole_rating
+
+
+def test_buy_propensity_ranks_buyers_first(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    buyers = {r[0] for r in spark.read.parquet(f"{base}/buy_log.parquet").select("session_id").distinct().collect()}
+    scored = sorted((r.probability, r.session_id in buyers) for r in M.buy_propensity_model(spark, base).collect())
+    places = [i for i, (_, bought) in enumerate(scored, 1) if bought]
+    n, m = len(places), len(scored) - len(places)
+    assert (sum(places) - n * (n + 1) / 2) / (n * m) >= 0.6  # area under the ROC curve
+
+
+def test_rating_classifier_beats_the_most_common_rating(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    key = ["reviewerID", "asin", "unixReviewTime"]
+    truth = with_whole_rating(spark.read.parquet(f"{base}/reviews.parquet")).select(*key, "rating").distinct()
+    both = M.rating_classifier(spark, base).distinct().join(truth, key).select("rating", "predicted").toPandas()
+    assert (both.rating == both.predicted).mean() >= both.rating.value_counts(normalize=True).max() + 0.03
+
+
+def test_session_clusters_cover_every_session_and_differ(spark, data_root):
+    got = M.session_clusters(spark, f"{data_root}/sf0.001").toPandas()
+    sessions = M.session_features(spark.read.parquet(f"{data_root}/sf0.001/click_log.parquet")).count()
+    assert len(got) == got.session_id.nunique() == sessions
+    assert set(got.cluster) == {0, 1, 2, 3}
+    between = got.groupby("cluster").clicks.mean()
+    assert between.max() >= 2 * between.min()
+
+
+def test_approximate_top_words_agree_with_exact_counts(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    got = {r.word: r.est_cnt for r in K.approx_top_words(spark, base, k=50).collect()}
+    exact = {r.word: r.cnt for r in K.top_words(spark, base, k=50).select("word", F.col("cnt")).collect()}
+    assert got == exact
 
 
 def _ratings(spark):

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from logtally import cli
 from logtally.operators.relational import explode_categories
 from logtally.plans import clickstream, reviews
 from logtally.sources import readers, writers
@@ -76,6 +77,23 @@ def test_upserts_keep_the_latest_row(spark, scratch):
     assert sorted((r.key, r.text) for r in spark.read.parquet(path).collect()) == [("a", "new"), ("b", "b")]
 
 
+def test_jobs_run_on_imported_raw_files(spark, scratch):
+    # Made-up corpus, stop list and click log.
+    raw = {"books/one.txt": "The red fox\n\nred hen", "books/two.txt": "a fox", "stop.txt": "the\na\n", "clicks.csv": "1,2022-04-01T10:00:00.000Z,214,0\n2,bad,214,0\n"}
+    for name, text in raw.items():
+        os.makedirs(os.path.dirname(f"{scratch}/raw/{name}"), exist_ok=True)
+        open(f"{scratch}/raw/{name}", "w").write(text)
+    tables = f"{scratch}/tables"
+    for job, source in (("import_text_lines", "books"), ("import_stop_words", "stop.txt"), ("import_click_log", "clicks.csv"), ("import_tweet_files", "books")):
+        cli.run(spark, job, f"{scratch}/raw/{source}", tables)
+    cli.run(spark, "top_words", tables, f"{scratch}/top")
+    assert lines_of(f"{scratch}/top") == ["fox\t2", "red\t2", "hen\t1"]
+    cli.run(spark, "top_clicked_items", tables, f"{scratch}/items")
+    assert lines_of(f"{scratch}/items") == ["214\t1"]
+    cli.run(spark, "cleaned_word_count", tables, f"{scratch}/words")
+    assert lines_of(f"{scratch}/words") == ["fox\t2", "red\t2", "hen\t1"]
+
+
 def test_missing_categories_give_a_null_row(spark):
     df = spark.createDataFrame([("a", ["x", "y"]), ("b", []), ("c", None)], "asin string, categories array<string>")
     assert sorted(map(tuple, explode_categories(df).collect()), key=repr) == [("a", "x"), ("a", "y"), ("b", None), ("c", None)]

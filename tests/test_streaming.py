@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from logtally.streaming import jobs as S
 
@@ -94,6 +95,32 @@ def test_click_buy_join_counts_late_clicks_after_restart(spark, scratch):
     ]
 
 
+def test_raw_text_files_are_cleaned_and_counted_as_they_arrive(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("in box", "out", "ckpt"))
+    os.makedirs(os.path.join(src, "day 1"))
+    # made-up uploads in two arrivals
+    for files in ({"day 1/a.txt": "The red fox", "b.txt": "red hen"}, {"day 1/c+d.txt": "one\nfox's fox"}):
+        for name, text in files.items():
+            open(os.path.join(src, name), "w").write(text)
+        S.run_to_end(S.start_word_count(spark, src, out, ckpt, ["the"], buckets=4, raw_text=True))
+    assert {r.key: r.text for r in S.read_clean_documents(spark, out).collect()} == {
+        "day 1/a.txt": "red fox", "b.txt": "red hen", "day 1/c+d.txt": "one foxs fox"
+    }
+    assert {r.word: r.cnt for r in S.read_word_count(spark, out).collect()} == {"red": 2, "fox": 2, "hen": 1, "one": 1, "foxs": 1}
+
+
+def test_word_counts_follow_replaced_uploads(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up uploads: a new text, an old one that comes late, a repeated delivery and a null key
+    arrivals = [[("a", "red fox", 2), ("b", "red", 1), (None, "hen", 1)], [("a", "red cat", 3), ("b", "late", 0)], [("a", "red cat", 3), (None, "", 2)]]
+    for rows in arrivals:
+        df = spark.createDataFrame(rows, "key string, body string, at int")
+        df = df.select("key", "body", F.timestamp_seconds("at").cast("timestamp_ntz").alias("arrived_at"), F.lit("1").alias("sequencer"))
+        df.coalesce(1).write.mode("append").parquet(src)
+        S.run_to_end(S.start_word_count(spark, src, out, ckpt, ["the"], buckets=4))
+    assert {r.word: r.cnt for r in S.read_word_count(spark, out).collect()} == {"red": 2, "cat": 1}
+
+
 CLICKS = "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz"
 
 
