@@ -129,7 +129,8 @@ def _store_cleaned(batch: DataFrame, batch_id: int, out: str, stop_words: Sequen
         bucket_of(["key"], buckets).alias("_bucket"),
         F.lit(batch_id).cast("bigint").alias("_batch"),
     )
-    write_table(cleaned, _docs_path(out), ["_bucket", "_batch"])
+    # Few files per bucket, and more than one task for a full one.
+    write_table(cleaned.hint("rebalance", F.col("_bucket")), _docs_path(out), ["_bucket", "_batch"])
 
 
 def start_clean_documents(
