@@ -7,10 +7,12 @@ register with the probability Jaccard similarity of their weighted shingles.
 Shingles stop arriving once no register can change any more.
 
 Texts that agree in a whole band of registers are candidates. Large buckets
-are not expanded into all pairs: a bucket's texts are compared with its hubs,
-the texts that share the most buckets, which for a family of copies is what
-they were copied from. The shingles of every candidate pair are then compared
-exactly, and texts linked by them, directly or through others, form a class.
+are not expanded into all pairs at first: a bucket's texts are compared with
+its hubs, the texts that share the most buckets, which for a family of copies
+is what they were copied from. The shingles of every candidate pair are
+compared exactly, and texts linked by them, directly or through others, form a
+class. Where a bucket still holds several classes, all pairs across them are
+compared too, block by block, so no pair that shares a band is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # a pair of similarity 0.8 shares a band with probability 0.9998
 HUBS = 4
+# Texts, and bytes of text, in a block of a large bucket; two blocks are compared at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 21
+COLUMNS = 4096  # shingles held as a matrix at once
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -106,18 +111,52 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+def _class_links(pair: pa.Table, similarity: float) -> pa.Table:
+    """The classes ``(a, b)`` that a text of the first block links to another text of either block.
+
+    ``pair`` has columns ``component``, ``leading`` (true in the first block) and ``text``.
+    """
+    found = list(distinct_shingles(pair["text"]))
+    sizes = np.concatenate([np.diff(first) for _, _, first in found])
+    _, column, uses = np.unique(np.concatenate([x for x, _, _ in found]), return_inverse=True, return_counts=True)
+    text, shared = np.repeat(np.arange(len(sizes)), sizes), uses[column] > 1
+    text, column = text[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    leading = np.flatnonzero(pair["leading"].to_numpy())
+    common = np.zeros((len(leading), len(sizes)))
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
+        holds = np.zeros((len(sizes), COLUMNS), np.float32)
+        holds[text[a:b], column[a:b] - begin] = 1
+        common += holds[leading] @ holds.T
+    one, other = np.nonzero(common / (sizes[leading][:, None] + sizes - common) >= similarity)
+    classes = pair["component"].combine_chunks().dictionary_encode()
+    code = classes.indices.to_numpy().astype(np.int64)
+    links = np.unique(np.stack([code[leading[one]], code[other]]), axis=1)
+    links = links[:, links[0] != links[1]]
+    return pa.table({"a": classes.dictionary.take(pa.array(links[0])), "b": classes.dictionary.take(pa.array(links[1]))})
+
+
 def _text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(text))
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` to compare: every text with the hubs of its buckets.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``key``, ``bytes`` of the text and ``size`` of the bucket, for buckets of several texts."""
+    bands = F.arrow_udf(_band_keys, "array<bigint>")("text")
+    banded = texts.select("key", F.octet_length("text").alias("bytes"), bands.alias("bands")).dropDuplicates(["key"])
+    buckets = banded.select("key", "bytes", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return buckets.join(sizes, "bucket").checkpoint()
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` to compare first: every text with the hubs of its buckets.
 
     A bucket of up to HUBS + 1 texts gives all its pairs. The ranking drops all
     but each task's own best before the shuffle, so no bucket meets in one task.
     """
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = buckets.join(sizes, "bucket").checkpoint()
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
     by_reach = Window.partitionBy("bucket").orderBy(F.desc("reach"), "key")
     hubs = (
@@ -134,25 +173,89 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` between keys of distinct texts that are near-duplicates.
+def _bodies(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    return texts.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
-    ``texts`` has columns ``key`` (binary) and ``text``; rows of one key have one text.
-    """
-    checkpoint_dir(texts.sparkSession)
-    banded = texts.select("key", F.arrow_udf(_band_keys, "array<bigint>")("text").alias("bands")).dropDuplicates(["key"])
-    pairs = _candidates(banded.select("key", F.explode("bands").alias("bucket"))).checkpoint()
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    bodies = texts.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+def _hub_links(texts: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between texts and the hubs of their buckets that are near-duplicates."""
+    pairs = _hub_pairs(shared).checkpoint()
+    bodies = _bodies(texts, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     alike = F.arrow_udf(_similarity, "double")
     return (
         pairs.join(bodies.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(bodies.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", alike("text_a", "text_b").alias("similarity"))
-        .where(F.col("similarity") >= similarity)
+        .where(alike("text_a", "text_b") >= similarity)
+        .select("a", "b")
+    )
+
+
+def _links_across(texts: DataFrame, shared: DataFrame, joined: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between classes of ``joined`` that meet in a bucket and hold near-duplicates.
+
+    The largest class of a bucket is cut into blocks of its own, which are
+    compared with the blocks of all other texts but not with each other.
+    """
+    large = shared.where(F.col("size") > HUBS + 1)  # smaller ones have had all their pairs compared
+    classed = large.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", "bytes", F.coalesce("component", "key").alias("component")
+    )
+
+    def blocks(count: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(count / BLOCK_TEXTS, size / BLOCK_BYTES))
+
+    classes = classed.groupBy("bucket", "component").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    mixed = (
+        classes.groupBy("bucket")
+        .agg(F.max(F.struct("texts", "bytes", "component")).alias("main"), F.sum("texts").alias("texts"), F.sum("bytes").alias("bytes"))
+        .where("texts > main.texts")
+        .select(
+            "bucket",
+            F.col("main.component").alias("main"),
+            blocks(F.col("main.texts"), F.col("main.bytes")).alias("main_blocks"),
+            blocks(F.col("texts") - F.col("main.texts"), F.col("bytes") - F.col("main.bytes")).alias("blocks"),
+        )
+    )
+    # Blocks of the largest class have the highest numbers, so every other block leads in some pair.
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("key")
+    placed = classed.join(mixed, "bucket").select(
+        "bucket",
+        "key",
+        "component",
+        F.when(in_main, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))).alias("other"),
+    )
+    meeting = placed.where("block != other").select(
+        "bucket",
+        "key",
+        "component",
+        F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"),
+        (F.col("block") < F.col("other")).alias("leading"),
+    ).checkpoint()
+    return (
+        meeting.join(_bodies(texts, meeting.select("key").distinct()), "key")
+        .select("bucket", "first", "second", "component", "leading", "text")
+        .groupBy("bucket", "first", "second")
+        .applyInArrow(lambda pair: _class_links(pair, similarity), "a binary, b binary")
     )
 
 
+def linked_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``node`` and ``component`` of the distinct texts that have near-duplicates.
+
+    ``texts`` has columns ``key`` (binary) and ``text``; rows of one key have one text.
+    """
+    checkpoint_dir(texts.sparkSession)
+    shared = _shared_buckets(texts)
+    joined = connected_components(_hub_links(texts, shared, similarity))
+    merged = connected_components(_links_across(texts, shared, joined, similarity))
+    # A class that met others only now may be a single text, which ``joined`` lacks.
+    known = joined.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    single = merged.join(joined, "node", "left_anti")
+    return known.select("node", F.coalesce("into", "component").alias("component")).union(single.select("node", "component"))
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The near-duplicate class of every distinct text of ``docs`` (doc_id, text).
 
@@ -164,8 +267,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     other text. Null texts have no class. A doc_id that is null comes last.
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", _text_key().alias("key"), "text")
-    links = similar_pairs(texts, similarity).select("a", "b")
-    joined = connected_components(links)
+    joined = linked_texts(texts, similarity)
     least = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key")).alias("least")
     firsts = texts.groupBy("key").agg(least)
     classed = firsts.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn(

@@ -71,6 +71,17 @@ def test_classes_hold_every_similar_pair(spark, rows):
     assert all(key[t] == least[root(t)] for t in texts)
 
 
+def test_copies_inside_a_shared_template_are_found(spark):
+    rng = random.Random(11)
+    template = prose(rng, 171)
+    texts = []
+    for _ in range(300):  # two texts of a pair have similarity 0.82, texts of different pairs 0.74
+        both = prose(rng, 10)
+        texts += [" ".join(template + both + prose(rng, 19)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(r.class_id for r in text_classes(docs).collect()) == [i // 2 * 2 for i in range(600)]
+
+
 def test_one_document_of_each_class_stays(spark, rows):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows] + [(None, "no id here", "x"), (7000, "twice", "x"), (7000, "twice", "x")], "doc_id bigint, text string, text_key string")
     kept = deduplicate(docs)
