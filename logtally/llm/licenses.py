@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from logtally.llm.license_texts import FULL_TEXTS, NAMES
 from logtally.sources.readers import load_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|all rights reserved)[^\n]*$"
+# A notice names a year or has a sign or placeholder after "copyright", or begins
+# a paragraph. Other lines that begin so are wrapped sentences of the licence.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:\(c\)|©|[<\[{]|\d{4})|all rights reserved)[^\n]*$"
+    r"|(?:\A|(?<=\n[ \t\r]{0,9}\n))[^\p{L}\p{N}\n]*copyright\b[^\n]*$"
+)
 # Equivalent spellings in canonical form, each replaced by the second.
 SPELLINGS = [
     (" licence ", " license "),
@@ -39,26 +44,30 @@ SPELLINGS = [
 ]
 
 
-def canonical(text: Column) -> Column:
+def plain_words(text: Column) -> Column:
     """Words in lower case between single spaces, without copyright lines; lines stay apart."""
     lines = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
-    out = F.concat(F.lit(" "), F.regexp_replace(words, r" *\n[ \n]*", " \n "), F.lit(" "))
+    return F.concat(F.lit(" "), F.regexp_replace(words, r" *\n[ \n]*", " \n "), F.lit(" "))
+
+
+def canonical(words: Column) -> Column:
+    """``plain_words`` in standard spelling."""
     for spelling, standard in SPELLINGS:
-        out = F.replace(out, F.lit(spelling), F.lit(standard))
-    return out
+        words = F.replace(words, F.lit(spelling), F.lit(standard))
+    return words
 
 
-def one_line(canonical_text: Column) -> Column:
-    """A canonical text without its line breaks."""
-    return F.trim(F.replace(canonical_text, F.lit(" \n "), F.lit(" ")))
+def one_line(words: Column) -> Column:
+    """The canonical form of ``plain_words`` without line breaks, which may stand inside a spelling."""
+    return F.trim(canonical(F.replace(words, F.lit(" \n "), F.lit(" "))))
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``digest``, ``license`` and whether it is the licence itself or a notice; some dozen rows."""
     rows = [(name, text, True) for name, text in FULL_TEXTS] + [(name, f"Licensed under {text}", False) for name, text in NAMES]
     known = spark.createDataFrame(rows, "license string, text string, full boolean")
-    return known.select("license", "full", F.sha2(one_line(canonical(F.col("text"))), 256).alias("digest")).dropDuplicates(["digest"])
+    return known.select("license", "full", F.sha2(one_line(plain_words(F.col("text"))), 256).alias("digest")).dropDuplicates(["digest"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -68,15 +77,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     any; ``licenses`` are all that the text or one of its lines is or names,
     sorted. A null or empty text has none. Repeated rows each give a row.
     """
-    text = canonical(F.coalesce("text", F.lit("")))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("canonical"))
-    lines = F.transform(F.split("canonical", "\n"), lambda x: F.trim(x))
+    text = plain_words(F.coalesce("text", F.lit("")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("words"))
+    lines = F.transform(F.split(canonical(F.col("words")), "\n"), lambda x: F.trim(x))
     pieces = rows.select(
         "row",
         "doc_id",
         F.explode(
             F.concat(
-                F.array(F.struct(F.lit(True).alias("entire"), F.sha2(one_line(F.col("canonical")), 256).alias("digest"))),
+                F.array(F.struct(F.lit(True).alias("entire"), F.sha2(one_line(F.col("words")), 256).alias("digest"))),
                 F.transform(
                     F.filter(lines, lambda x: x != ""), lambda x: F.struct(F.lit(False).alias("entire"), F.sha2(x, 256).alias("digest"))
                 ),

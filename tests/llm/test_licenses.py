@@ -1,6 +1,8 @@
 """Licence texts in altered but equivalent form."""
 
-from logtally.llm.license_texts import MIT
+import textwrap
+
+from logtally.llm.license_texts import FULL_TEXTS, MIT
 from logtally.llm.licenses import document_licenses, find_licenses
 
 ROWS = [
@@ -21,6 +23,18 @@ def test_equivalent_texts_are_recognised(spark):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def wrapped(text, width):
+    return "\n".join(textwrap.fill(line, width) for line in text.split("\n"))
+
+
+def test_full_texts_are_recognised_at_every_width(spark):
+    # The holders are made up.
+    notices = ["Copyright (c) 2001 Some Person\nAll rights reserved.\n\n", "Copyright 2001-2004 Some Person\n", "Copyright Some Company and contributors\n\n", ""]
+    rows = [(name, notices[width % 4] + wrapped(text, width)) for name, text in FULL_TEXTS for width in range(60, 101)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and [r for r in found if r.whole != r.doc_id] == []
+
+
 def test_every_document_gets_a_row(spark, data_root):
     rows = document_licenses(spark, f"{data_root}/sf0.01").collect()
     assert len(rows) == 1000 and any(r.licenses for r in rows)
