@@ -38,6 +38,30 @@ FULL_TEXTS = [
     ("BSD-3-Clause", "BSD 3-Clause License\n" + BSD_CONDITIONS + BSD_NAME_CONDITION + BSD_DISCLAIMER),
 ]
 
+# SHA-256 of the canonical form of longer texts; where a licence ends with advice
+# on how to apply it, also of its terms alone.
+FULL_DIGESTS = [
+    ("Apache-2.0", "b8b296eb06ff295b06cda87697c3d3736fb7f3ce6be4b5ec174a7f6fdbbbf3f2"),
+    ("Apache-2.0", "b4b16f8fb2e6ad6e430f607f295dd4e31680ee151da54f9e0888629f14c0d67a"),
+    ("CC0-1.0", "b2e4aa80b16fcae6259fb4fe1336f241a1eed7a2de7774f1ff7e9b4f619d50fc"),
+    ("GPL-1.0-only", "96d8975675658bd5f4e4d53ec7a4f09557e18731f64cc6e4f8c1ba1d8401f57e"),
+    ("GPL-1.0-only", "4c562cea2ff0a325d4feb0cbaad906873a5e096d000af2c0836fbd8534dbd97f"),
+    ("GPL-2.0-only", "991f9f4266b1430f202baafdbe6155ee32e9429bbd7c10909e33c44b6b2de696"),
+    ("GPL-2.0-only", "da8cd5256928faa8bc486d37723e14bfd9be0873e14824d4e450d117434e53aa"),
+    ("GPL-3.0-only", "996b972b1809cbceba91cb7b6a743ca4aeabdd712dfa72e690e8398c67143db1"),
+    ("GPL-3.0-only", "058282eedf05f379dd4b7874cd9920680569a2b7e0bcdc37f7194366a44b5faf"),
+    ("LGPL-2.0-only", "83d9dcd8b8792b5b49568ccfad9f29e0938ba5c02e3a341b193113f5b58797a6"),
+    ("LGPL-2.0-only", "fb91332608d25456bda9bee10bd65d7f8ada434f21660a973cf06321e62620ce"),
+    ("LGPL-2.1-only", "71016ccbecf866a5d38d7a0480b7a05a32fb0df2386a704573e7c701d062eff5"),
+    ("LGPL-2.1-only", "952af69b06721eef9c2325b085c3f022081eb5d1decfd6396932101134159aa8"),
+    ("LGPL-3.0-only", "c65f81ab7c807ae935259d62cddd9450dac2a61a70c34c4e818228ce0e66f33c"),
+    ("MPL-1.1", "3fc2591abfcc3c689dacb42170c6f5ee3d28d9a2436d9cbe7c05c2738754a5cb"),
+    ("MPL-2.0", "17e82ef91ee3f19f1678241eb33a9819ab68adc1651352269fe01be404b562da"),
+    ("GFDL-1.2-only", "e3b444bc3d551e5bc1d906d675761c1ba4faee8581de8a78e9f0737535872b98"),
+    ("GFDL-1.3-only", "736324d7a1b8898e431577e763b05fd5903ee6147c29a3e815551baacd9c203f"),
+    ("BSD-3-Clause", "d0a339eb5454123c6a1f2696aace557e0561866f3fe33b93ffad58ecfcab7060"),
+]
+
 # How notices name a licence, after "licensed under".
 NAMES = [
     ("MIT", "the MIT License"),

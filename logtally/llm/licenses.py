@@ -11,17 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.license_texts import FULL_TEXTS, NAMES
+from logtally.llm.license_texts import FULL_DIGESTS, FULL_TEXTS, NAMES
 from logtally.sources.readers import load_table
 
 # A notice names a year or has a sign or placeholder after "copyright", or begins
 # a paragraph. Other lines that begin so are wrapped sentences of the licence.
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:\(c\)|©|[<\[{]|\d{4})|all rights reserved)[^\n]*$"
-    r"|(?:\A|(?<=\n[ \t\r]{0,9}\n))[^\p{L}\p{N}\n]*copyright\b[^\n]*$"
+    r"|(?:\A|(?<=\n[ \t\r]{0,9}\n))[^\p{L}\p{N}\n\"“]*copyright\b(?![\"”])[^\n]*$"
 )
+# The number of a list item, which follows the end of a sentence or a colon; some texts have bullets instead.
+LIST_NUMBER = r"\b\d{1,2}[.)](?=\s)(?<=[.;:][^\p{L}\p{N}]{1,999}\d{1,2}[.)])"
 # Equivalent spellings in canonical form, each replaced by the second.
 SPELLINGS = [
+    (" all rights reserved ", " "),
     (" licence ", " license "),
     (" licenced ", " licensed "),
     (" released under ", " licensed under "),
@@ -45,8 +48,8 @@ SPELLINGS = [
 
 
 def plain_words(text: Column) -> Column:
-    """Words in lower case between single spaces, without copyright lines; lines stay apart."""
-    lines = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    """Words in lower case between single spaces, without copyright lines and list numbers; lines stay apart."""
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), LIST_NUMBER, "")
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
     return F.concat(F.lit(" "), F.regexp_replace(words, r" *\n[ \n]*", " \n "), F.lit(" "))
 
@@ -67,7 +70,9 @@ def known_digests(spark: SparkSession) -> DataFrame:
     """``digest``, ``license`` and whether it is the licence itself or a notice; some dozen rows."""
     rows = [(name, text, True) for name, text in FULL_TEXTS] + [(name, f"Licensed under {text}", False) for name, text in NAMES]
     known = spark.createDataFrame(rows, "license string, text string, full boolean")
-    return known.select("license", "full", F.sha2(one_line(plain_words(F.col("text"))), 256).alias("digest")).dropDuplicates(["digest"])
+    digests = known.select("license", "full", F.sha2(one_line(plain_words(F.col("text"))), 256).alias("digest"))
+    long = spark.createDataFrame([(name, True, digest) for name, digest in FULL_DIGESTS], "license string, full boolean, digest string")
+    return digests.union(long).dropDuplicates(["digest"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

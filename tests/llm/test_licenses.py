@@ -1,5 +1,6 @@
 """Licence texts in altered but equivalent form."""
 
+import re
 import textwrap
 
 from logtally.llm.license_texts import FULL_TEXTS, MIT
@@ -35,6 +36,31 @@ def test_full_texts_are_recognised_at_every_width(spark):
     assert len(found) == len(rows) and [r for r in found if r.whole != r.doc_id] == []
 
 
+def test_long_texts_are_recognised_at_every_width(spark):
+    files = {
+        "Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause",
+        "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "GFDL-1.2": "GFDL-1.2-only", "GFDL-1.3": "GFDL-1.3-only",
+        "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only",
+    }
+    rows = []
+    for file, name in files.items():
+        with open(f"/usr/share/common-licenses/{file}", encoding="utf-8") as f:
+            text = f.read()
+        rows.append((name, text))
+        # Notices keep their lines; all other lines of a paragraph are wrapped anew.
+        parts = re.split(r"(\n\s*\n|^ *Copyright (?:\(c\)|\[).*\n|^All rights reserved.*\n)", text, flags=re.M | re.I)
+        for width in range(60, 101):
+            rows.append((name, "".join(part if i % 2 else textwrap.fill(part, width) + "\n" * bool(part.strip()) for i, part in enumerate(parts))))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and {r.doc_id for r in found if r.whole != r.doc_id} == set()
+
+
+def test_list_items_may_have_bullets(spark):
+    rows = [(name, re.sub(r"(?m)^\d\. ", mark, text)) for name, text in FULL_TEXTS if "BSD-" in name for mark in ("* ", "- ", "  1) ")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 12 and all(r.whole == r.doc_id for r in found)
+
+
 def test_every_document_gets_a_row(spark, data_root):
     rows = document_licenses(spark, f"{data_root}/sf0.01").collect()
     assert len(rows) == 1000 and any(r.licenses for r in rows)
