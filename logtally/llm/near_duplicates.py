@@ -2,8 +2,9 @@
 
 Every distinct text is sketched from its shingles of five words. Each shingle
 arrives at random registers as a Poisson process whose rate is its weight, and
-a register keeps the shingle that reached it first, so two texts agree in a
-register with the probability Jaccard similarity of their weighted shingles.
+a register keeps the shingle that reached it first. All distinct shingles of a
+text weigh the same, however often they occur, so two texts agree in a register
+with their Jaccard similarity, the measure that candidates are held against.
 Shingles stop arriving once no register can change any more.
 
 Texts that agree in a whole band of registers are candidates. Large buckets
@@ -84,8 +85,8 @@ def sketch(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray, registe
 def _band_keys(texts: pa.Array) -> pa.Array:
     """One key per band of each text's sketch; none for a text without words."""
     keys, filled = [], []
-    for shingles, counts, first in distinct_shingles(texts):
-        registers = sketch(shingles, 1 + np.log(counts), first, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    for shingles, _, first in distinct_shingles(texts):
+        registers = sketch(shingles, np.ones(len(shingles)), first, BANDS * ROWS).reshape(-1, BANDS, ROWS)
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2]).copy()
         for row in range(ROWS):
             key = mix(key * _STEP + registers[:, :, row])

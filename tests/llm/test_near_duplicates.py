@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from logtally.llm.components import connected_components
-from logtally.llm.near_duplicates import deduplicate, distinct_shingles, near_duplicates, sketch, text_classes
+from logtally.llm.near_duplicates import _band_keys, deduplicate, distinct_shingles, near_duplicates, sketch, text_classes
 
 
 def prose(rng, n):
@@ -104,6 +104,13 @@ def test_registers_agree_as_often_as_texts_are_similar():
     assert abs((heavy[0] == values[0]).mean() - 20 / 99) < 0.05
 
 
+def test_a_word_repeated_often_does_not_part_similar_texts():
+    rng = random.Random(2)
+    texts = [" ".join(prose(rng, 24)) for _ in range(1000)]  # a copy with the repeats has similarity 0.8
+    bands = _band_keys(pa.array(texts + [t + " again" * 500 for t in texts])).to_pylist()
+    assert sum(not set(a) & set(b) for a, b in zip(bands[:1000], bands[1000:])) <= 3
+
+
 def test_shingles_are_counted_per_text():
     (found, counts, first), *_ = distinct_shingles(pa.array(["a b c d e a b c d e a b c d e", "a b c d e", None, "a b"]))
     assert np.diff(first).tolist() == [5, 1, 0, 1]
