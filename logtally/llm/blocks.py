@@ -59,12 +59,13 @@ def runs(offsets: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int,
         begin = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word.
 
-    The last array has one entry more than there are texts.
+    The last array has one entry more than there are texts. ``in_word`` says of
+    every byte value whether it belongs to words.
     """
-    inside = IN_WORD[data]
+    inside = in_word[data]
     start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
