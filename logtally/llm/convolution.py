@@ -59,9 +59,10 @@ class TextConvolution:
                     yield i, begin, seen[:: self.stride * vectors.shape[1]] @ self.filters[i]
 
     def _filled(self, rows: np.ndarray) -> np.ndarray:
-        """Texts shorter than the widest filter are filled up with row 0."""
-        missing = max(self.widths) - len(rows)
-        return rows if missing <= 0 else np.concatenate([rows, np.zeros((missing, rows.shape[1]), rows.dtype)])
+        """Filled up with row 0, so that the last place of the widest filter covers the end of the text."""
+        widest = max(self.widths)
+        missing = widest - len(rows) if len(rows) < widest else -(len(rows) - widest) % self.stride
+        return np.concatenate([rows, np.zeros((missing, rows.shape[1]), rows.dtype)]) if missing else rows
 
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest answer, and the position where it stands."""

@@ -31,8 +31,8 @@ WINDOW = 10
 # Benchmark text that goes to the tasks at once; a larger benchmark takes
 # several passes over the corpus.
 BLOCK_BYTES = 64 << 20
-# Bytes of documents under one suffix array.
-SHARD_BYTES = 16 << 20
+# Bytes of documents under one suffix array, which takes some twenty times as much memory.
+SHARD_BYTES = 2 << 20
 # Occurrences looked at together.
 SLICE = 1 << 21
 
@@ -135,6 +135,26 @@ def search(words: np.ndarray, suffixes: np.ndarray, test: TestBlock) -> tuple[np
     return low, high
 
 
+def _runs_of_windows(words: np.ndarray, test: TestBlock, which: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Verbatim matches from the windows that they are made of: test suffix, place and length.
+
+    Windows that follow each other word by word on both sides are one match, so
+    only what comes after the last of them is left to compare.
+    """
+    shift = at - test.starts[which]
+    order = np.lexsort((at, shift))
+    which, at, shift = which[order], at[order], shift[order]
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(shift) != 0)]))
+    length = np.diff(np.append(begins, len(at))) - 1 + test.windows[which[begins]]
+    which, at = which[begins], at[begins]
+    live = np.arange(len(at))
+    while len(live):
+        here = words[at[live] + length[live]]
+        live = live[(here > 0) & (here == test.words[test.starts[which[live]] + length[live]])]
+        length[live] += 1
+    return which, at, length
+
+
 def _search_shard(data: np.ndarray, offsets: np.ndarray, test: TestBlock) -> tuple[np.ndarray, np.ndarray, dict]:
     """First words of the texts, the words hit, and per (text, item) the longest match."""
     segments, is_word, first = _segments(data, offsets)
@@ -164,14 +184,10 @@ def _search_shard(data: np.ndarray, offsets: np.ndarray, test: TestBlock) -> tup
         end = max(begin + 1, int(np.searchsorted(upto, (upto[begin - 1] if begin else 0) + SLICE, side="right")))
         which = np.repeat(found[begin:end], counts[begin:end])
         step = np.arange(len(which)) - np.repeat(upto[begin:end] - counts[begin:end] - (upto[begin - 1] if begin else 0), counts[begin:end])
-        at, length = suffixes[low[which] + step], test.windows[which].copy()
+        at = suffixes[low[which] + step]
         np.add.at(edges, origin[at], 1)
-        np.add.at(edges, origin[at] + length, -1)
-        live = np.arange(len(at))  # how far does each match run on?
-        while len(live):
-            here = words[at[live] + length[live]]
-            live = live[(here > 0) & (here == test.words[test.starts[which[live]] + length[live]])]
-            length[live] += 1
+        np.add.at(edges, origin[at] + test.windows[which], -1)
+        which, at, length = _runs_of_windows(words, test, which, at)
         text = np.searchsorted(first, origin[at], side="right") - 1
         pair = text * len(test.ids) + test.owners[which]
         order = np.lexsort((origin[at], -length, pair))

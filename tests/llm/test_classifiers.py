@@ -69,3 +69,17 @@ def test_long_texts_are_pooled_over_all_chunks():
         seen = np.stack([vectors[k : len(vectors) - width + 1 + k] for k in range(width)], axis=1).reshape(-1, width * 4)
         expected = (seen @ network.filters[i]).max(axis=0)
         np.testing.assert_allclose(network.pooled(rows)[0][i * 5 : i * 5 + 5], expected, rtol=1e-4)
+
+
+def test_quality_reads_every_byte():
+    rng = np.random.default_rng(1)
+    network = TextConvolution.start(rng.normal(size=(257, quality.DIMENSIONS)), (quality.CHUNK_BYTES,), 5, quality.STEP)
+    for n in range(41):
+        text = bytes(rng.integers(32, 127, n).astype(np.uint8))
+        rows = [b + 1 for b in text]
+        rows += [0] * (max(8 - n, 0) or -n % 4)
+        chunks = np.array([network.embeddings[rows[i : i + 8]].ravel() for i in range(0, len(rows) - 7, 4)])
+        strongest = np.maximum((chunks @ network.filters[0]).max(axis=0) + network.biases[0], 0)
+        expected = 1 / (1 + np.exp(-(strongest @ network.output + network.intercept[0])))
+        own = next(quality.text_bytes(pa.array([text.decode()])))
+        assert network.score(own) == pytest.approx(float(expected), rel=1e-4)

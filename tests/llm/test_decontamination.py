@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from logtally.llm import decontamination
 from logtally.llm.decontamination import benchmark_overlap, decontaminate, with_matches
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -73,6 +74,17 @@ def test_matches_equal_direct_comparison(spark, block_bytes):
     assert longest[1] == longest[6] == (1, 15)
 
 
+def test_a_long_item_copied_whole_is_one_match(monkeypatch):
+    """Also where its occurrences are looked at in several slices."""
+    long = " ".join(f"w{i * i % 7919}" for i in range(50_000))
+    test = decontamination.build_test_block([4], pa.array([long]))
+    for slice_size in (1 << 21, 20_000):
+        monkeypatch.setattr(decontamination, "SLICE", slice_size)
+        found = decontamination.search_texts(pa.array(["before it " + long + " after"]), pa.nulls(1), test).to_pylist()[0]
+        assert found["hits"] == [{"start": 2, "end": 50_002}]
+        assert found["matches"] == [{"item_id": 4, "word": 2, "length": 50_000}]
+
+
 def test_affected_documents_go_and_the_rest_is_unchanged(spark):
     docs = spark.createDataFrame([(i, t, i) for i, t in DOCS], "doc_id bigint, text string, _m int")
     bench = spark.createDataFrame(ITEMS, "item_id bigint, text string")
