@@ -29,7 +29,7 @@ IN_WORD = (
 # Texts are worked on in runs of about this many bytes, which bounds the
 # memory of a task whatever the size of its Arrow batches. A longer text
 # makes a run of its own.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
