@@ -25,6 +25,7 @@ from logtally.session import build_session
 from logtally.sources import readers, schemas
 from logtally.sources import writers as W
 from logtally.sources.readers import load_table
+from logtally.streaming import deliveries
 
 
 def _report(order: list[str], columns: list[str] | None = None, decimals: int | None = None, sep: str = "\t"):
@@ -53,14 +54,21 @@ def _per_rating(df: DataFrame, out: str) -> None:
     W.write_per_group(df, out, "rating", [F.col("rank")], ["word", "cnt"])
 
 
-def _ingest_clicks(spark: SparkSession, base: str, out: str) -> None:
-    typed, bad = clickstream.typed_clicks(load_table(spark, base, "click_log"))
-    clickstream.store_typed(typed, bad, os.path.join(out, "clicks"), os.path.join(out, "quarantine"), base)
+def _ingest(table: str, name: str, split: Callable):
+    """Add the files of a log to its stored table, each once; what it refuses goes to a quarantine beside it."""
 
+    def store(spark: SparkSession, base: str, out: str) -> None:
+        rows = load_table(spark, base, table).withColumn("load_id", readers.source_file())
+        typed, bad = split(rows, ["load_id"])
+        clickstream.store_typed(typed, bad, os.path.join(out, name), os.path.join(out, f"{name}_quarantine"))
 
-def _ingest_buys(spark: SparkSession, base: str, out: str) -> None:
-    typed, bad = clickstream.typed_buys(load_table(spark, base, "buy_log"))
-    clickstream.store_typed(typed, bad, os.path.join(out, "buys"), os.path.join(out, "quarantine"), base)
+    return store
+
+
+def _load_deliveries(spark: SparkSession, source: str, out: str) -> None:
+    for log in deliveries.LOGS:
+        deliveries.load_deliveries(spark, log, os.path.join(source, log), out)
+    W.write_table(deliveries.daily_item_figures(spark, out), os.path.join(out, "daily_item_figures"))
 
 
 def _load_reviews(spark: SparkSession, base: str, out: str) -> None:
@@ -107,8 +115,9 @@ STORE_JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "import_buy_log": _import("buy_log", lambda s, p: readers.scan_buys(s, p, mode="drop")),
     "import_reviews": _import("reviews", lambda s, p: readers.scan_collection(s, p, schema=schemas.TABLES["reviews"])),
     "import_product_meta": _import("product_meta", lambda s, p: readers.scan_collection(s, p, schema=schemas.TABLES["product_meta"])),
-    "ingest_click_log": _ingest_clicks,
-    "ingest_buy_log": _ingest_buys,
+    "ingest_click_log": _ingest("click_log", "clicks", clickstream.typed_clicks),
+    "ingest_buy_log": _ingest("buy_log", "buys", clickstream.typed_buys),
+    "load_log_deliveries": _load_deliveries,
     "load_reviews": _load_reviews,
     "upsert_latest_reviews": _upsert_reviews,
     "clean_documents": _clean_documents,

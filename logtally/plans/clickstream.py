@@ -11,6 +11,7 @@ report depends on the session time zone.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def valid_buys(buys: DataFrame) -> DataFrame:
     )
 
 
-def typed_clicks(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid typed clicks, quarantined raw rows with a reason)."""
+def typed_clicks(clicks: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid typed clicks with the columns ``keep`` as well, quarantined raw rows with a reason)."""
     good, bad = split_valid(clicks, click_problem(clicks))
     typed = good.select(
         "session_id",
@@ -77,12 +78,13 @@ def typed_clicks(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
         "item_id",
         "category",
         "received_at",
+        *keep,
     )
     return typed, bad
 
 
-def typed_buys(buys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid typed buys, quarantined raw rows with a reason)."""
+def typed_buys(buys: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid typed buys with the columns ``keep`` as well, quarantined raw rows with a reason)."""
     good, bad = split_valid(buys, buy_problem(buys))
     typed = good.select(
         "session_id",
@@ -92,22 +94,25 @@ def typed_buys(buys: DataFrame) -> tuple[DataFrame, DataFrame]:
         "quantity",
         (F.col("price") * F.col("quantity")).alias("revenue"),
         "received_at",
+        *keep,
     )
     return typed, bad
 
 
-def store_typed(typed: DataFrame, quarantined: DataFrame, table_path: str, quarantine_path: str, load_id: str) -> None:
+def store_typed(typed: DataFrame, quarantined: DataFrame, table_path: str, quarantine_path: str, load_id: str | None = None) -> None:
     """Write valid rows partitioned by event date and the quarantine beside them.
 
     A log arrives in parts, and late rows belong to days that an earlier part
     already holds. Both tables are therefore partitioned by ``load_id`` first:
     a load replaces only what it wrote itself, so a rerun leaves the same
-    tables and no other load loses a row.
+    tables and no other load loses a row. Without a given ``load_id`` both
+    inputs have a column of that name, such as ``readers.source_file()``. Each
+    log needs a quarantine of its own.
     """
-    load = F.lit(load_id).alias("load_id")
-    dated = typed.select("*", F.to_date("event_time").alias("event_date"), load)
-    write_table(dated, table_path, ["load_id", "event_date"])
-    write_table(quarantined.select("*", load), quarantine_path, ["load_id"])
+    if load_id is not None:
+        typed, quarantined = (rows.withColumn("load_id", F.lit(load_id)) for rows in (typed, quarantined))
+    write_table(typed.withColumn("event_date", F.to_date("event_time")), table_path, ["load_id", "event_date"])
+    write_table(quarantined, quarantine_path, ["load_id"])
 
 
 # ---------------------------------------------------------------- DataFrame layer

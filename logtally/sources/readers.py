@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,19 @@ def load_table(
     return reader.parquet(table_path(base_dir, name))
 
 
+def source_file() -> Column:
+    """Which file a scanned row came from, whatever path led there.
+
+    A file is known by its folder's name, its own, its size and the time of
+    writing: a new one under an old name is another file. Use it directly on a
+    scan, where Spark knows the file.
+    """
+    file = F.col("_metadata")
+    written = F.unix_micros(file["file_modification_time"])
+    names = F.substring_index(file["file_path"], "/", -2)
+    return F.substring(F.sha2(F.concat_ws("/", names, file["file_size"].cast("string"), written.cast("string")), 256), 1, 16)
+
+
 def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files, a folder or a glob: one row per line, column ``text``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
