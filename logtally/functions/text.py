@@ -62,6 +62,11 @@ def stop_words_from(table: DataFrame, column: str = "word") -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``A-Z`` in lower case, every other character as written."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def _ws(whitespace: str) -> str:
     try:
         return WHITESPACE[whitespace]

@@ -141,6 +141,24 @@ def category_conversion(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.col("buying") / F.col("sessions"))
 
 
+def viewers_also_buy(clicks: DataFrame, buys: DataFrame, k: int = 5) -> DataFrame:
+    """Per clicked item the ``k`` other items that most of the sessions viewing it buy.
+
+    Both logs shrink to one row per session and item first. Only sessions that
+    buy are paired, and pairs are counted inside each task before they move, so
+    neither a long session nor an item that everybody clicks meets in one task.
+    """
+    viewed = valid_clicks(clicks).select("session_id", "item_id").distinct()
+    bought = valid_buys(buys).select("session_id", F.col("item_id").alias("bought_item")).distinct()
+    viewers = R.count_by(viewed, ["item_id"], "viewers")
+    pairs = viewed.join(bought, "session_id").where("item_id != bought_item")
+    counts = R.count_by(pairs, ["item_id", "bought_item"], "sessions")
+    best = R.top_k_per_group(counts, ["item_id"], [F.desc("sessions"), "bought_item"], k)
+    return best.join(viewers, "item_id").select(
+        "item_id", F.col("rank").cast("int"), "bought_item", "sessions", "viewers", (F.col("sessions") / F.col("viewers")).alias("share")
+    )
+
+
 def hourly_revenue(buys: DataFrame) -> DataFrame:
     """Revenue per two-digit hour of day across all dates."""
     valid = valid_buys(buys).withColumn("hour", TP.hour_text("ts"))
@@ -709,3 +727,8 @@ def frequent_item_sets(spark: SparkSession, base_dir: str, min_share: float = 0.
 def category_buy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per click category, the sessions that clicked in it and later bought what they had clicked."""
     return category_conversion(load_table(spark, base_dir, "click_log"), load_table(spark, base_dir, "buy_log"))
+
+
+def also_bought_items(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For each clicked item, the ``k`` other items that its viewers buy most."""
+    return viewers_also_buy(_clicks(spark, base_dir), _buys(spark, base_dir), k)

@@ -184,3 +184,11 @@ SELECT category, count(DISTINCT session_id) AS sessions,
 FROM (SELECT category, session_id, EXISTS (SELECT 1 FROM vb WHERE vb.session_id = vc.session_id AND vb.item_id = vc.item_id
                                                            AND vb.event_time > vc.event_time) AS later FROM vc)
 GROUP BY category"""
+
+ALSO_BOUGHT_ITEMS_SQL = _VALID + """,
+v AS (SELECT item_id, count(DISTINCT session_id) AS viewers FROM vc GROUP BY item_id),
+p AS (SELECT c.item_id, b.item_id AS bought_item, count(DISTINCT c.session_id) AS sessions
+      FROM vc c JOIN vb b ON c.session_id = b.session_id AND c.item_id <> b.item_id GROUP BY 1, 2),
+r AS (SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY sessions DESC, bought_item) AS INTEGER) AS rank,
+             bought_item, sessions FROM p)
+SELECT item_id, rank, bought_item, sessions, viewers, sessions / viewers AS share FROM r JOIN v USING (item_id) WHERE rank <= 5"""

@@ -5,7 +5,7 @@ written; null and the empty string are values of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.operators import relational as R
@@ -45,6 +45,22 @@ def version_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(records: DataFrame) -> DataFrame:
+    """Per week in which users were first seen: how many of them are seen in each week from then on.
+
+    Weeks begin on Monday. Records shrink to one row per user and week before
+    anything is compared, so a very active user is no larger than others.
+    """
+    day = F.to_date("ts")
+    weeks = records.select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.withColumn("cohort_week", cohort).groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("users"))
+    # All users of a cohort are seen in its first week.
+    everyone = F.max("users").over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", everyone).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "device_log")
 
@@ -67,3 +83,8 @@ def approx_daily_users_by_platform(spark: SparkSession, base_dir: str) -> DataFr
 def platform_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct records and users per operating system and version."""
     return version_counts(_records(spark, base_dir))
+
+
+def weekly_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many come back in each later week."""
+    return weekly_retention(_records(spark, base_dir))

@@ -77,6 +77,14 @@ DEVICE_LOG = _schema(
     ("ts", TimestampNTZType()),
 )
 
+POSTS = _schema(
+    ("post_id", LongType()),
+    ("author", StringType()),
+    ("lang", StringType()),
+    ("text", StringType()),
+    ("posted_at", TimestampNTZType()),
+)
+
 TABLES = {
     "stop_words": STOP_WORDS,
     "click_log": CLICK_LOG,
@@ -86,4 +94,5 @@ TABLES = {
     "text_lines": TEXT_LINES,
     "tweet_files": TWEET_FILES,
     "device_log": DEVICE_LOG,
+    "posts": POSTS,
 }
