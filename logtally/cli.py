@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import text as T
-from logtally.plans import clickstream, corpus, documents, models, platforms, reviews
+from logtally.plans import authors, clickstream, corpus, documents, models, platforms, products, reviews, word_index
 from logtally.session import build_session
 from logtally.sources import readers, schemas
 from logtally.sources import writers as W
@@ -71,6 +71,17 @@ def _load_deliveries(spark: SparkSession, source: str, out: str) -> None:
     W.write_table(deliveries.daily_item_figures(spark, out), os.path.join(out, "daily_item_figures"))
 
 
+def _index_text_folder(spark: SparkSession, source: str, out: str) -> None:
+    """Index the text files in ``source/files`` by the clean words, with the stop list in ``source``."""
+    stop = T.stop_words_from(load_table(spark, source, "stop_words"))
+    word_index.store_index(word_index.index_words(word_index.folder_lines(spark, os.path.join(source, "files")), stop), out)
+
+
+def _product_documents(spark: SparkSession, source: str, out: str) -> None:
+    """One document per product from the collections ``source/reviews`` and ``source/product_meta``."""
+    products.store_product_documents(spark, os.path.join(source, "reviews"), os.path.join(source, "product_meta"), out)
+
+
 def _load_reviews(spark: SparkSession, base: str, out: str) -> None:
     good, bad = reviews.split_reviews(load_table(spark, base, "reviews"))
     W.write_table(good.select(*reviews.REVIEW_COLUMNS), os.path.join(out, "reviews"))
@@ -118,6 +129,8 @@ STORE_JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "ingest_click_log": _ingest("click_log", "clicks", clickstream.typed_clicks),
     "ingest_buy_log": _ingest("buy_log", "buys", clickstream.typed_buys),
     "load_log_deliveries": _load_deliveries,
+    "index_text_folder": _index_text_folder,
+    "product_review_documents": _product_documents,
     "load_reviews": _load_reviews,
     "upsert_latest_reviews": _upsert_reviews,
     "clean_documents": _clean_documents,
@@ -168,6 +181,9 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], Callable[[DataFr
     "hourly_conversion": (clickstream.hourly_conversion, _report(["hour"])),
     "repeat_buy_items": (clickstream.repeat_buy_items, _delimited),
     "category_buy_rate": (clickstream.category_buy_rate, _delimited),
+    "also_bought_items": (clickstream.also_bought_items, _table),
+    "author_influence": (authors.author_influence, _table),
+    "weekly_user_retention": (platforms.weekly_user_retention, _ranked(["cohort_week", "weeks_later"])),
     "word_count_from_tokens": (corpus.word_count_from_tokens, _delimited),
     "corpus_vocabulary_growth": (corpus.corpus_vocabulary_growth, _report(["corpus", "step"])),
     "review_summary_top_words": (reviews.review_summary_top_words, _per_rating),
@@ -204,6 +220,7 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], Callable[[DataFr
     "reviewed_items_without_meta": (reviews.reviewed_items_without_meta, _delimited),
     "clean_review_texts": (reviews.clean_review_texts, _table),
     "buy_propensity_model": (models.buy_propensity_model, _table),
+    "review_topics": (models.review_topics, _table),
     "session_clusters": (models.session_clusters, _table),
     "rating_classifier": (models.rating_classifier, _table),
     "item_recommendations": (models.item_recommendations, _table),

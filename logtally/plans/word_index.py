@@ -16,7 +16,7 @@ from logtally.functions.text import explode_clean_words
 from logtally.operators import relational as R
 from logtally.sources.readers import key_below
 
-PARTS = 256
+PARTS = 64
 INDEX = "word string, file_name string, cnt bigint, file_words bigint, parts int, part int"
 
 

@@ -8,6 +8,7 @@ types and Catalyst can prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,8 +60,9 @@ def _decoded(path):
 
 def key_below(path, folder: str):
     """The part of a reported file path that lies below ``folder``."""
-    root = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
-    return F.substring(F.regexp_replace(_decoded(path), "^file:/+", "/"), len(root.replace("file://", "", 1)) + 2, 1 << 30)
+    plain = re.sub("^file:/+", "/", folder)
+    root = plain.rstrip("/") if "://" in plain else os.path.abspath(plain)
+    return F.substring(F.regexp_replace(_decoded(path), "^file:/+", "/"), len(root) + 2, 1 << 30)
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -85,3 +85,20 @@ def test_recommendation_tiers_change_nothing(spark):
     # one tier asking for more candidates than the catalogue holds ranks every item
     whole = {(r.reviewerID, r.rank, r.asin) for r in M.recommendations(reviews, k=5, rank=4, base_tier=64).collect()}
     assert tiered == whole
+
+
+def test_review_topics_differ_and_shares_add_up(spark):
+    # Made-up reviews of two kinds, and two that say nothing.
+    rnd = random.Random(4)
+    kinds = ["guitar strings sound amp tone".split(), "puzzle pieces kids board dice".split()]
+    rows = [(str(i), "a", i, " ".join(rnd.choices(kinds[i % 2], k=30))) for i in range(200)] + [("x", "a", 0, None), ("y", "a", 0, "the 12")]
+    reviews = spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime bigint, reviewText string")
+    got = M.topic_shares(reviews, ["the"], topics=2).collect()
+    assert len(got) == len(rows)
+    assert all(abs(sum(r.shares) - 1) < 1e-9 and len(r.shares) == 2 for r in got)
+    assert {r.reviewerID for r in got if r.topic is None} == {"x", "y"}
+    topic = {r.reviewerID: r.topic for r in got}
+    pure = sum(topic[str(i)] == topic["0"] for i in range(0, 200, 2)) + sum(topic[str(i)] != topic["0"] for i in range(1, 200, 2))
+    assert pure >= 190
+    words = {r.topic: set(r.topic_words[:5]) for r in got if r.topic is not None}
+    assert sorted(map(sorted, words.values())) == sorted(map(sorted, kinds))

@@ -20,7 +20,7 @@ def test_words_are_found_in_a_small_part_of_the_index(spark, scratch):
         os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
         with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
             out.write(text)
-    for spelling in (folder, folder + "/"):
+    for spelling in (folder, folder + "/", f"file:{folder}", f"file://{folder}"):
         I.store_index(I.index_words(I.folder_lines(spark, spelling), ["the"]), path, parts=16)
     rows = {tuple(r) for r in I.read_index(spark, path).collect()}
     assert rows == {
