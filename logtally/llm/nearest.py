@@ -96,7 +96,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     floor(1024 x); the score is their integer inner product, exact while it
     fits 64 bits. A query meets every vector of its own length but those of its
     own vec_id. Rows where the id, the vector or a component is null or not
-    finite take no part. Repeated rows each count.
+    finite take no part. Repeated vectors each count; a repeated query is asked
+    once, and of different queries under one vec_id the least vector is.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
             F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & ~bad
         )
 
-    vectors, queries = usable(vectors), usable(queries)
+    vectors = usable(vectors)
+    queries = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n_blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))
     n_query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 

@@ -27,6 +27,8 @@ def test_equals_brute_force(spark, monkeypatch, block):
     queries = vectors.where("vec_id % 50 = 0 OR vec_id IS NULL")
     got = sorted(tuple(r) for r in nearest(vectors, queries, 7).collect())
     assert got == expected(good, [g for g in good if g[0] % 50 == 0], 7)
+    again = queries.union(queries.where("vec_id = 50")).union(spark.createDataFrame([(50, [9.0] * 8)], queries.schema))
+    assert sorted(tuple(r) for r in nearest(vectors, again, 7).collect()) == got
     assert nearest(vectors.limit(0), queries).count() == 0
     assert nearest(vectors, queries.limit(0)).count() == 0
 
