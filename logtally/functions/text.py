@@ -39,27 +39,20 @@ ASCII_WHITESPACE = r" \t\n\r\f"
 
 WHITESPACE = {"unicode": UNICODE_WHITESPACE, "ascii": ASCII_WHITESPACE}
 
-# Hard limit on a stop list pulled from a table; a stop list is a small,
-# fixed vocabulary and is shipped inside every task as a hashed set.
-MAX_STOP_WORDS = 100_000
+# A stop list of up to this many words is embedded in the plan as a hashed set;
+# a longer one stays a table.
+EMBEDDED_STOP_WORDS = 100_000
 
 
-def stop_words_from(table: DataFrame, column: str = "word") -> list[str]:
-    """Read a stop list from a one-column table, checking that it stays small.
+def stop_words_from(table: DataFrame, column: str = "word") -> list[str] | DataFrame:
+    """Read a stop list from a one-column table.
 
-    The list is embedded in the plan as a literal set, so its size is checked
-    before it leaves the cluster.
+    A list that is too long to be part of a plan is returned as a table of its
+    distinct words. ``explode_clean_words`` takes either.
     """
-    rows = (
-        table.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .limit(MAX_STOP_WORDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list holds more than {MAX_STOP_WORDS} words")
-    return sorted(r[0] for r in rows)
+    words = table.where(F.col(column).isNotNull()).select(F.col(column).alias("word")).distinct()
+    rows = words.limit(EMBEDDED_STOP_WORDS + 1).collect()
+    return words if len(rows) > EMBEDDED_STOP_WORDS else sorted(r[0] for r in rows)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -85,8 +78,23 @@ def letters_only(text: Column, whitespace: str = "unicode") -> Column:
     return F.lower(F.regexp_replace(text, f"[^a-zA-Z'{_ws(whitespace)}]", ""))
 
 
-def _not_stop(word: Column, stop_words: Sequence[str]) -> Column:
-    return (word != F.lit("")) & ~word.isin(list(stop_words))
+def embedded(stop_words: Sequence[str] | DataFrame) -> list[str]:
+    """A stop list that can be part of an expression; a table can't."""
+    if isinstance(stop_words, DataFrame):
+        raise ValueError(f"this job takes stop lists of up to {EMBEDDED_STOP_WORDS} words")
+    return list(stop_words)
+
+
+def _not_stop(word: Column, stop_words: Sequence[str] | DataFrame) -> Column:
+    return (word != F.lit("")) & ~word.isin(embedded(stop_words))
+
+
+def _without_stop_words(words: DataFrame, column: str, stop_words: Sequence[str] | DataFrame) -> DataFrame:
+    """The rows whose word is neither empty nor a stop word."""
+    if isinstance(stop_words, DataFrame):
+        filled = words.where(F.col(column) != "")
+        return filled.join(stop_words.select(F.col("word").alias("_stop")), F.col(column) == F.col("_stop"), "left_anti")
+    return words.where(_not_stop(F.col(column), stop_words))
 
 
 def clean_word_array(
@@ -113,7 +121,7 @@ def clean_text(
 def explode_clean_words(
     df: DataFrame,
     text_col: str,
-    stop_words: Sequence[str],
+    stop_words: Sequence[str] | DataFrame,
     keep: Iterable[str] = (),
     whitespace: str = "unicode",
     word_col: str = "word",
@@ -121,7 +129,8 @@ def explode_clean_words(
     """One row per clean word of ``text_col``, carrying the ``keep`` columns.
 
     The two stop-word passes run as plain filters after the explode, where the
-    stop list becomes a hashed set inside generated code.
+    stop list becomes a hashed set inside generated code. A stop list that is a
+    table is applied by anti-joins instead.
     """
     keep = list(keep)
     ws = _ws(whitespace)
@@ -131,15 +140,15 @@ def explode_clean_words(
             "_token"
         ),
     )
-    first = tokens.where(_not_stop(F.col("_token"), stop_words))
+    first = _without_stop_words(tokens, "_token", stop_words)
     stripped = first.select(
         *keep, F.replace(F.col("_token"), F.lit("'"), F.lit("")).alias(word_col)
     )
-    return stripped.where(_not_stop(F.col(word_col), stop_words))
+    return _without_stop_words(stripped, word_col, stop_words)
 
 
 def is_stop_token(token: Column, stop_words: Sequence[str]) -> Column:
     """True when a raw token is removed by a stop-word pass of the rule."""
     letters = F.lower(F.regexp_replace(token, "[^a-zA-Z']", ""))
     stripped = F.replace(letters, F.lit("'"), F.lit(""))
-    return letters.isin(list(stop_words)) | stripped.isin(list(stop_words))
+    return letters.isin(embedded(stop_words)) | stripped.isin(embedded(stop_words))

@@ -150,7 +150,7 @@ def start_clean_documents(
     rows, and the latest of each key is chosen on reading. With ``raw_text``
     the folder holds the text files themselves.
     """
-    stop = list(stop_words)
+    stop = T.embedded(stop_words)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _store_cleaned(batch, batch_id, out, stop, buckets)
@@ -181,7 +181,7 @@ def start_word_count(
     reads only the buckets of its keys and writes only those changes, so the
     counts can be read at any time and a replayed batch leaves them as they are.
     """
-    stop = list(stop_words)
+    stop = T.embedded(stop_words)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _store_cleaned(batch, batch_id, out, stop, buckets)

@@ -23,7 +23,7 @@ STORED = "author string, lang string, word string, cnt bigint, batch bigint"
 
 
 def start_author_profiles(
-    spark: SparkSession, source: str, out: str, checkpoint: str, stop_words: Sequence[str], trigger: dict | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, stop_words: Sequence[str] | DataFrame, trigger: dict | None = None
 ) -> StreamingQuery:
     """Count the clean words of arriving posts by author and language.
 
@@ -35,10 +35,9 @@ def start_author_profiles(
     once = posts.where("author IS NOT NULL").dropDuplicates(["post_id"]).select(
         ascii_lower(F.col("author")).alias("author"), ascii_lower(F.col("lang")).alias("lang"), "text"
     )
-    stop = list(stop_words)
 
     def add(batch: DataFrame, number: int) -> None:
-        counts = R.count_by(explode_clean_words(batch, "text", stop, ["author", "lang"]), ["author", "lang", "word"])
+        counts = R.count_by(explode_clean_words(batch, "text", stop_words, ["author", "lang"]), ["author", "lang", "word"])
         write_table(counts.withColumn("batch", F.lit(number).cast("bigint")), out, ["batch"])
 
     writer = once.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)

@@ -65,8 +65,13 @@ def test_stop_tokens(spark, stop):
     assert got == [True, True, True, False, False]
 
 
-def test_oversized_stop_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(T, "MAX_STOP_WORDS", 3)
-    table = spark.createDataFrame([(w,) for w in "a b c d".split()], "word string")
-    with pytest.raises(ValueError):
-        T.stop_words_from(table)
+def test_a_stop_list_of_any_length_is_applied(spark, stop, monkeypatch):
+    monkeypatch.setattr(T, "EMBEDDED_STOP_WORDS", 100)
+    table = spark.createDataFrame([(w,) for w in [*stop, *stop, None]], "word string")
+    long = T.stop_words_from(table)
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "i int, text string")
+    for whitespace, column in (("unicode", 1), ("ascii", 2)):
+        found = T.explode_clean_words(df, "text", long, ["i"], whitespace).collect()
+        assert sorted(map(tuple, found)) == sorted((i, w) for i, c in enumerate(CASES) for w in c[column])
+    with pytest.raises(ValueError, match="up to 100 words"):
+        T.clean_text(F.col("text"), long)
