@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.plans import clickstream as C
+from logtally.plans import corpus as K
 from logtally.plans import documents as D
 from logtally.plans import platforms as P
 from logtally.plans import reviews as RV
@@ -204,3 +206,60 @@ def test_rating_trend_matches_least_squares(spark):
     slope = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0] * 365
     assert got["down"].reviews == 25 and abs(got["down"].stars_per_year - slope) < 1e-9
     assert got["same"].stars_per_year is None
+
+
+def test_frequent_words_need_more_than_ten_occurrences(spark, scratch):
+    words = {"ten": 10, "eleven": 11, "twelve": 12, "also": 11}
+    lines = [("c", "f", i, " ".join([w] * n)) for i, (w, n) in enumerate(words.items())]
+    spark.createDataFrame(lines, "corpus string, file_name string, line_no bigint, text string").write.parquet(f"{scratch}/text_lines.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{scratch}/stop_words.parquet")
+    assert sorted(map(tuple, K.frequent_words(spark, scratch).collect())) == [(1, "twelve", 12), (2, "also", 11), (3, "eleven", 11)]
+    assert {(r.word, r.cnt) for r in K.word_count(spark, scratch).collect()} == set(words.items())
+
+
+def test_counts_of_raw_tokens_merge_after_cleaning(spark):
+    raw = spark.createDataFrame([("Fox", 2), ("fox,", 3), ("the", 9), ("'the'", 1), ("f-ox", 1), ("12", 4), ("hen", 1)], "token string, cnt bigint")
+    assert {tuple(r) for r in K.merge_token_counts(raw, ["the"]).collect()} == {("fox", 6), ("hen", 1)}
+
+
+def test_categories_by_sessions_that_buy_what_they_clicked(spark):
+    received, cat = None, "S"
+    clicks = [
+        (1, "2024-01-01T10:00:00Z", "a", cat, received), (1, "2024-01-01T12:00:00Z", "a", cat, received),
+        (2, "2024-01-01T10:00:00Z", "a", cat, received), (3, "2024-01-01T10:00:00Z", "b", cat, received),
+        (3, "2024-01-01T10:00:00Z", "b", None, received), (4, "bad", "b", cat, received),
+    ]
+    buys = [
+        (1, "2024-01-01T11:00:00Z", "a", 1, 1, received), (2, "2024-01-01T10:00:00Z", "a", 1, 1, received),
+        (3, "2024-01-01T11:00:00Z", "a", 1, 1, received), (3, "2024-01-01T11:00:00Z", "b", 1, None, received),
+    ]
+    c = spark.createDataFrame(clicks, "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz")
+    b = spark.createDataFrame(buys, "session_id bigint, ts string, item_id string, price bigint, quantity bigint, received_at timestamp_ntz")
+    got = {r.category: (r.sessions, r.buying) for r in C.category_conversion(c, b).collect()}
+    assert got == {"S": (3, 1), None: (1, 0)}  # session 2 buys at the very moment of its click
+    pairs = [tuple(r) for r in C.viewers_also_buy(c, b).collect()]
+    assert pairs == [("b", 1, "a", 1, 1, 1.0)]
+
+
+def test_the_latest_review_of_a_reviewer_and_item_stays(spark, scratch):
+    columns = "reviewerID string, asin string, reviewerName string, helpful array<bigint>, reviewText string, overall double, summary string, unixReviewTime bigint, reviewTime string"
+
+    def review(reviewer, time, overall, text):
+        return (reviewer, "item", None, [0, 0], text, overall, "s", time, "day")
+
+    parts = [
+        [review("ann", 2, 3.0, "new"), review("ann", 1, 5.0, "old"), review("bob", 1, None, "none")],
+        [review("bob", 1, 1.0, "a"), review("bob", 1, 1.0, "b"), review("ann", 1, 5.0, "old")],
+    ]
+    for rows in [*parts, *parts]:
+        RV.merge_latest_reviews(spark.createDataFrame(rows, columns), f"{scratch}/current")
+    found = spark.read.parquet(f"{scratch}/current").select("reviewerID", "overall", "reviewText").collect()
+    assert sorted(map(tuple, found)) == [("ann", 3.0, "new"), ("bob", 1.0, "b")]
+
+
+def test_users_come_back_in_later_weeks(spark):
+    # Sunday the 3rd and Monday the 4th of March 2024 are different weeks.
+    seen = [(1, "2024-03-03 23:59:59"), (1, "2024-03-04 00:00:00"), (1, "2024-03-20 10:00:00"), (2, "2024-02-26 00:00:00"), (3, "2024-03-10 12:00:00"), (3, "2024-03-10 12:00:00")]
+    records = spark.createDataFrame(seen, "user_id bigint, ts string").select("user_id", F.col("ts").cast("timestamp_ntz"))
+    found = sorted((str(r.cohort_week), *tuple(r)[1:]) for r in P.weekly_retention(records).collect())
+    assert found == [("2024-02-26", 0, 2, 2, 1.0), ("2024-02-26", 1, 1, 2, 0.5), ("2024-02-26", 3, 1, 2, 0.5), ("2024-03-04", 0, 1, 1, 1.0)]
