@@ -59,7 +59,6 @@ FULL_DIGESTS = [
     ("MPL-2.0", "17e82ef91ee3f19f1678241eb33a9819ab68adc1651352269fe01be404b562da"),
     ("GFDL-1.2-only", "e3b444bc3d551e5bc1d906d675761c1ba4faee8581de8a78e9f0737535872b98"),
     ("GFDL-1.3-only", "736324d7a1b8898e431577e763b05fd5903ee6147c29a3e815551baacd9c203f"),
-    ("BSD-3-Clause", "d0a339eb5454123c6a1f2696aace557e0561866f3fe33b93ffad58ecfcab7060"),
 ]
 
 # How notices name a licence, after "licensed under".

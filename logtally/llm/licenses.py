@@ -45,6 +45,14 @@ SPELLINGS = [
     (" v3 ", " 3 "),
     (" copyright owner ", " copyright holder "),
 ]
+# Who holds the rights, which differs between copies of a licence, and postal
+# addresses that the same text gave over the years.
+HOLDERS = [
+    (r" neither the names? of [^\n]{1,200}? nor the names of (?:its|their|other) contributors ", " neither the name of the copyright holder nor the names of its contributors "),
+    (r" software is provided by [^\n]{1,200}? as is ", " software is provided by the copyright holders and contributors as is "),
+    (r" in no event shall [^\n]{1,200}? be liable ", " in no event shall the copyright holders be liable "),
+    (r" (?:59 temple place suite 330 boston ma 02111 1307|675 mass ave cambridge ma 02139) ", " 51 franklin street fifth floor boston ma 02110 1301 "),
+]
 
 
 def plain_words(text: Column) -> Column:
@@ -62,8 +70,11 @@ def canonical(words: Column) -> Column:
 
 
 def one_line(words: Column) -> Column:
-    """The canonical form of ``plain_words`` without line breaks, which may stand inside a spelling."""
-    return F.trim(canonical(F.replace(words, F.lit(" \n "), F.lit(" "))))
+    """The canonical form of ``plain_words`` without line breaks, which may stand inside a spelling, and without names of holders."""
+    words = canonical(F.replace(words, F.lit(" \n "), F.lit(" ")))
+    for holder, standard in HOLDERS:
+        words = F.regexp_replace(words, holder, standard)
+    return F.trim(words)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:

@@ -61,6 +61,20 @@ def test_list_items_may_have_bullets(spark):
     assert len(found) == 12 and all(r.whole == r.doc_id for r in found)
 
 
+def test_holders_and_older_addresses_do_not_matter(spark):
+    # The organisation is made up.
+    bsd = dict(FULL_TEXTS)["BSD-3-Clause"].replace("the copyright holder nor", "Example Labs, Inc. nor")
+    bsd = bsd.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE LABS").replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS BE", "EXAMPLE LABS BE")
+    rows = [("BSD-3-Clause", bsd)]
+    for file, name in (("GPL-2", "GPL-2.0-only"), ("LGPL-2.1", "LGPL-2.1-only")):
+        with open(f"/usr/share/common-licenses/{file}", encoding="utf-8") as f:
+            text, found = re.subn(r"51 Franklin Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307", f.read())
+        assert found
+        rows.append((name, text))
+    assert "EXAMPLE LABS BE" in bsd
+    assert [r.whole for r in find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).orderBy("doc_id").collect()] == sorted(r[0] for r in rows)
+
+
 def test_every_document_gets_a_row(spark, data_root):
     rows = document_licenses(spark, f"{data_root}/sf0.01").collect()
     assert len(rows) == 1000 and any(r.licenses for r in rows)
