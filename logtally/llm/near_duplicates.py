@@ -2,10 +2,11 @@
 
 Every distinct text is sketched from its shingles of five words. Each shingle
 arrives at random registers as a Poisson process whose rate is its weight, and
-a register keeps the shingle that reached it first. All distinct shingles of a
-text weigh the same, however often they occur, so two texts agree in a register
-with their Jaccard similarity, the measure that candidates are held against.
-Shingles stop arriving once no register can change any more.
+a register keeps the shingle that reached it first. Two texts agree in a register
+with the probability Jaccard similarity of their weighted shingles. Repeats make
+a shingle weigh more, but by an eighth at most, so this stays close to the plain
+Jaccard similarity that candidates are held against. Shingles stop arriving once
+no register can change any more.
 
 Texts that agree in a whole band of registers are candidates. Large buckets
 are not expanded into all pairs at first: a bucket's texts are compared with
@@ -31,7 +32,11 @@ from logtally.sources.readers import load_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4  # a pair of similarity 0.8 shares a band with probability 0.9998
+REPEATS = 0.125  # what a shingle gains in weight, at most, by occurring more than once
+# A pair of similarity 0.8 shares a band with probability 0.9998 if no shingle is
+# repeated. Repeats can lower its weighted similarity to 0.8 / (1 + REPEATS) at
+# worst, where the probability is still 0.991.
+BANDS, ROWS = 16, 4
 HUBS = 4
 # Texts, and bytes of text, in a block of a large bucket; two blocks are compared at a time.
 BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 21
@@ -85,8 +90,8 @@ def sketch(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray, registe
 def _band_keys(texts: pa.Array) -> pa.Array:
     """One key per band of each text's sketch; none for a text without words."""
     keys, filled = [], []
-    for shingles, _, first in distinct_shingles(texts):
-        registers = sketch(shingles, np.ones(len(shingles)), first, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    for shingles, counts, first in distinct_shingles(texts):
+        registers = sketch(shingles, 1 + REPEATS * (1 - 1 / counts), first, BANDS * ROWS).reshape(-1, BANDS, ROWS)
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2]).copy()
         for row in range(ROWS):
             key = mix(key * _STEP + registers[:, :, row])
