@@ -6,20 +6,20 @@ its results under an output folder, so a stopped job resumes where it left
 off without losing or repeating input.  ``start_*`` functions start a query
 and return it; ``read_*`` functions read the current result as a DataFrame.
 
-Three state strategies are used, each where Spark's output modes fit:
+State is kept where it costs least:
 
-* windowed and grouped counts are Spark stateful aggregations; a watermark
-  on event time lets Spark drop the state of windows that can no longer
-  change, and ``foreachBatch`` upserts every updated row into a table keyed
-  by the group, so the table always holds the current value of every group;
+* windowed counts are stored as what each batch adds to them, and summed on
+  reading;
+* what depends on a key's own past (its current text, the bursts of a session)
+  is Spark's keyed state, so a batch touches the keys that it brings;
 * small complete results (24 hours, a few platforms) are rewritten whole each
   batch;
 * rows that must meet others of any age (the clicks before a buy, repeated
   deliveries) are stored by day, and a batch reads the days that it touches;
-* keyed results that depend on rows of any age (the latest upload of a key)
-  are stored by hash bucket of the key and batch.  A batch adds its own rows,
-  reads at most the buckets that they touch, and replaces only what it wrote
-  itself when it is replayed after a failure.
+* cleaned texts are stored by hash bucket of the key and batch, and the latest
+  of each key is chosen on reading.
+
+A batch that is replayed after a failure replaces only what it wrote itself.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from logtally.functions import text as T
@@ -40,7 +41,7 @@ from logtally.plans.clickstream import valid_buys, valid_clicks
 from logtally.plans.documents import UPLOAD_ORDER
 from logtally.sources import schemas
 from logtally.sources.readers import key_below
-from logtally.sources.writers import upsert_table, write_table
+from logtally.sources.writers import write_table
 
 DEFAULT_BUCKETS = 64
 
@@ -78,20 +79,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if _exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
 
-def upsert_updated_groups(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Store the rows of an update-mode batch, replacing earlier values per key.
-
-    Later batches win (the batch id orders them), so replaying a batch
-    leaves the same table.
-    """
-    stamped = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-    upsert_table(stamped, path, list(keys), ["_batch"], buckets)
-
-
 # ---------------------------------------------------------------- text objects
 
 
@@ -121,16 +112,14 @@ def _uploads(spark: SparkSession, source: str, raw_text: bool) -> DataFrame:
 
 def _store_cleaned(batch: DataFrame, batch_id: int, out: str, stop_words: Sequence[str], buckets: int) -> None:
     """Add the batch's cleaned uploads under its id; a replayed batch overwrites its own."""
-    cleaned = batch.select(
-        "key",
-        "arrived_at",
-        "sequencer",
-        T.clean_text(F.col("body"), stop_words).alias("text"),
-        bucket_of(["key"], buckets).alias("_bucket"),
-        F.lit(batch_id).cast("bigint").alias("_batch"),
-    )
+    cleaned = batch.select("key", "arrived_at", "sequencer", T.clean_text(F.col("body"), stop_words).alias("text"))
+    _store_texts(cleaned, batch_id, out, buckets)
+
+
+def _store_texts(texts: DataFrame, batch_id: int, out: str, buckets: int) -> None:
+    stamped = texts.select("*", bucket_of(["key"], buckets).alias("_bucket"), F.lit(batch_id).cast("bigint").alias("_batch"))
     # Few files per bucket, and more than one task for a full one.
-    write_table(cleaned.hint("rebalance", F.col("_bucket")), _docs_path(out), ["_bucket", "_batch"])
+    write_table(stamped.hint("rebalance", F.col("_bucket")), _docs_path(out), ["_bucket", "_batch"])
 
 
 def start_clean_documents(
@@ -160,10 +149,38 @@ def start_clean_documents(
 
 def read_clean_documents(spark: SparkSession, out: str) -> DataFrame:
     """Current cleaned text per key."""
-    stored = _read_or_empty(spark, _docs_path(out), "key string, arrived_at timestamp_ntz, sequencer string, text string")
+    return read_documents_at(spark, out)
+
+
+def _stored_texts(spark: SparkSession, out: str) -> DataFrame:
+    return _read_or_empty(spark, _docs_path(out), "key string, arrived_at timestamp_ntz, sequencer string, text string")
+
+
+def read_documents_at(spark: SparkSession, out: str, moment: datetime.datetime | None = None) -> DataFrame:
+    """The cleaned text of every key as it stood at ``moment``, by default the current one."""
+    stored = _stored_texts(spark, out)
+    if moment is not None:
+        stored = stored.where(F.col("arrived_at") <= F.lit(moment).cast("timestamp_ntz"))
     return R.latest_per_key(stored, ["key"], UPLOAD_ORDER, ["text"]).select("key", "text")
 
 
+def read_document_history(spark: SparkSession, out: str) -> DataFrame:
+    """Every version of every key, cleaned, with the time that it was valid.
+
+    ``start_clean_documents`` stores each upload that arrives, so an upload that
+    comes late takes its place between the others. Uploads are numbered without
+    their texts and without gathering a key in one task.
+    """
+    stored = _stored_texts(spark, out).dropDuplicates(["key", "sequencer"])
+    ranked = R.rank_within(stored.select("key", *UPLOAD_ORDER), ["key"], UPLOAD_ORDER, "version").checkpoint()
+    following = ranked.select("key", (F.col("version") - 1).alias("version"), F.col("arrived_at").alias("valid_to"))
+    return (
+        ranked.join(following, ["key", "version"], "left")
+        .join(stored.select("key", "sequencer", "text"), ["key", "sequencer"])
+        .select("key", F.col("version").cast("int"), "sequencer", F.col("arrived_at").alias("valid_from"), "valid_to", "text")
+    )
+
+
 def start_word_count(
     spark: SparkSession,
     source: str,
@@ -176,30 +193,51 @@ def start_word_count(
 ) -> StreamingQuery:
     """Running word counts over the current cleaned text of every key.
 
-    A batch stores by how much it changes the count of each word: the words of
-    its keys' current texts, less those of the texts that they replace. It
-    reads only the buckets of its keys and writes only those changes, so the
-    counts can be read at any time and a replayed batch leaves them as they are.
+    Each key's current text is its state, so a batch touches the keys that it
+    brings and no others. It stores by how much it changes the count of each
+    word: the words of the new current texts, less those of the texts that they
+    replace. The counts can be read at any time, and a replayed batch leaves
+    them as they are. The texts themselves are stored as by
+    ``start_clean_documents``.
     """
     stop = T.embedded(stop_words)
+    uploads = _uploads(spark, source, raw_text).select(
+        "key",
+        F.unix_micros(TP.as_instant("arrived_at")).alias("arrived_us"),
+        F.coalesce("sequencer", F.lit("")).alias("sequencer"),
+        T.clean_text(F.col("body"), stop).alias("text"),
+    )
+    replaced = uploads.groupBy("key").applyInPandasWithState(
+        _replace_text, f"key string, {_CURRENT_TEXT}, sign int", _CURRENT_TEXT, "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _store_cleaned(batch, batch_id, out, stop, buckets)
-        stored = spark.read.parquet(_docs_path(out)).where(F.col("_batch") <= batch_id)
-        is_new = F.col("_batch") == batch_id
-        touched = [r[0] for r in stored.where(is_new).select("_bucket").distinct().collect()]
-        keys = stored.where(is_new).select(F.col("key").alias("_key")).distinct()
-        own = stored.where(F.col("_bucket").isin(touched)).join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+        batch = batch.persist()  # both tables come from one run of the stateful step
+        current = batch.where("sign = 1").select("key", TP.as_wall_clock(F.timestamp_micros("arrived_us")).alias("arrived_at"), "sequencer", "text")
+        _store_texts(current, batch_id, out, buckets)
+        words = batch.select(F.explode(F.split("text", " ")).alias("word"), "sign").where("word != ''")
+        changes = words.groupBy("word").agg(F.sum("sign").alias("cnt")).where("cnt != 0")
+        write_table(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), _changes_path(out), ["_batch"])
+        batch.unpersist()
 
-        def words(texts: DataFrame, sign: int) -> DataFrame:
-            current = R.latest_per_key(texts, ["key"], UPLOAD_ORDER, ["text"])
-            return current.select(F.explode(F.split("text", " ")).alias("word"), F.lit(sign).alias("cnt"))
+    return _start(replaced.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
-        changes = words(own, 1).unionByName(words(own.where(~is_new), -1)).where("word != ''")
-        per_word = changes.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt != 0")
-        write_table(per_word.withColumn("_batch", F.lit(batch_id).cast("bigint")), _changes_path(out), ["_batch"])
 
-    return _start(_uploads(spark, source, raw_text).writeStream.foreachBatch(handle), checkpoint, trigger)
+_CURRENT_TEXT = "arrived_us bigint, sequencer string, text string"
+
+
+def _replace_text(key, frames, state):
+    """A key's new current text with sign 1 and the one it replaces with sign -1; nothing if it stays."""
+    import pandas as pd
+
+    names = ["arrived_us", "sequencer", "text"]
+    old = [state.get] if state.exists else []
+    new = [row for frame in frames for row in frame[names].itertuples(index=False, name=None)]
+    at, sequencer, text = max(old + new)
+    current = (int(at), sequencer, text)
+    if old != [current]:
+        state.update(current)
+        yield pd.DataFrame([(key[0], *current, 1), *((key[0], *row, -1) for row in old)], columns=["key", *names, "sign"])
 
 
 def _changes_path(out: str) -> str:
@@ -217,25 +255,18 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- click log
 
 
-def _marked_clicks(spark: SparkSession, source: str, slide_seconds: int, state_margin: str) -> tuple[DataFrame, DataFrame]:
-    """Valid clicks with and without a watermark on ``_mark``, ready for time windows.
-
-    ``_mark`` is the event time, or the arrival time of a row whose event time
-    lies beyond it, so a wrong clock cannot push the watermark past good rows.
-    ``_ahead`` says by how many slides such a row's own windows come later.
-    """
-    clicks = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG)).withColumns(
-        {"_at": TP.as_instant("event_time"), "_arrived": TP.as_instant("received_at")}
-    )
-    clicks = clicks.withColumn("_mark", F.least("_at", "_arrived"))
-    slides = [F.floor(F.unix_seconds(c) / slide_seconds) for c in ("_at", "_mark")]
-    clicks = clicks.withColumn("_ahead", (slides[0] - slides[1]).cast("bigint"))
-    return clicks.withWatermark("_mark", state_margin), clicks
+def _windowed_clicks(batch: DataFrame, lateness: str, length: str, slide: str | None = None) -> DataFrame:
+    """Valid clicks in each of their windows, and whether they reached the log in time for it."""
+    clicks = valid_clicks(batch).withColumn("_w", F.window("event_time", length, slide))
+    on_time = F.col("received_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
+    return clicks.withColumns({"window_start": F.col("_w.start"), "on_time": F.coalesce(on_time, F.lit(False))}).drop("_w")
 
 
-def _later(column: str, slide_seconds: int) -> F.Column:
-    """A bound of a window on ``_mark``, moved to the row's own window."""
-    return F.timestamp_add("SECOND", F.col("_ahead") * slide_seconds, F.col(column))
+def _add_counts(clicks: DataFrame, keys: Sequence[str], table: str, batch_id: int) -> None:
+    """Store how many clicks a batch adds per key, by day of the window; no earlier count is read or written."""
+    counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+    stamped = counts.select("*", F.to_date("window_start").alias("window_date"), F.lit(batch_id).cast("bigint").alias("_batch"))
+    write_table(stamped.hint("rebalance", F.col("window_date")), table, ["window_date", "_batch"])
 
 
 def start_hourly_clicks(
@@ -244,46 +275,63 @@ def start_hourly_clicks(
     out: str,
     checkpoint: str,
     allowed_lateness: str = "1 hour",
-    state_margin: str = "2 hours",
-    buckets: int = 16,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Valid clicks per event-time clock hour, plus a side table of late rows.
+) -> StreamingQuery:
+    """Valid clicks per event-time clock hour, each hour written once it is closed.
 
     A row counts when it reached the log no later than its hour's end plus
-    ``allowed_lateness``.  The watermark (``state_margin`` behind the
-    largest event time seen) lets Spark drop the state of hours that can no
-    longer change; the updated counts are upserted by window start.  Late
-    rows go to ``out/late`` with their window.
+    ``allowed_lateness``. The log comes in order of ``received_at``, so an hour
+    is closed when a row has come that was received after that time. It is then
+    written to ``out/closed`` and never again. What comes for a closed hour all
+    the same is late, like the rows received too late; they go to ``out/late``.
+
+    Between batches only the counts per hour are kept, in ``out/hourly``, and
+    how far the log has come. A row's own clock closes no hour, so a wrong one
+    does no harm.
     """
-    marked, plain = _marked_clicks(spark, source, 3600, state_margin)
-    deadline = _later("w.end", 3600) + F.expr(f"INTERVAL {allowed_lateness}")
-    on_time = marked.withColumn("w", F.window("_mark", "1 hour")).where(F.col("_arrived") <= deadline)
-    late = plain.withColumn("w", F.window("_mark", "1 hour")).where(F.col("_arrived") > deadline)
-    window_start = TP.as_wall_clock(_later("w.start", 3600)).alias("window_start")
+    hourly, closed, late, progress = (os.path.join(out, name) for name in ("hourly", "closed", "late", "progress"))
 
-    counts = on_time.groupBy("w", "_ahead").agg(F.count(F.lit(1)).alias("clicks")).select(window_start, "_ahead", "clicks")
-    table = os.path.join(out, "hourly")
+    def closes_at(hour: F.Column) -> F.Column:
+        return hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowed_lateness}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_updated_groups(batch, batch_id, table, ["window_start", "_ahead"], buckets)
+        before = None
+        if batch_id:
+            before = spark.read.schema("until timestamp_ntz").parquet(os.path.join(progress, f"_batch={batch_id - 1}")).first()[0]
+        newest = batch.agg(F.max("received_at").cast("timestamp_ntz")).first()[0]
+        until = max((t for t in (before, newest) if t is not None), default=None)
+        stamp = F.lit(batch_id).cast("bigint").alias("_batch")
+
+        clicks = _windowed_clicks(batch, allowed_lateness, "1 hour")
+        was_open = F.lit(True) if before is None else closes_at(F.col("window_start")) >= F.lit(before)
+        counted = F.col("on_time") & was_open
+        _add_counts(clicks.where(counted), ["window_start"], hourly, batch_id)
+        write_table(clicks.where(~counted).select("window_start", "session_id", "item_id", "event_time", "received_at", stamp), late, ["_batch"])
+
+        stored = _read_or_empty(spark, hourly, _HOURLY).where((F.col("_batch") <= batch_id) & was_open)
+        if before is not None:  # only the days that may hold open hours are read
+            stored = stored.where(F.col("window_date") >= F.to_date(F.lit(before) - F.expr("INTERVAL 1 HOUR") - F.expr(f"INTERVAL {allowed_lateness}")))
+        done = stored.where(closes_at(F.col("window_start")) < F.lit(until).cast("timestamp_ntz"))
+        write_table(done.groupBy("window_start").agg(F.sum("clicks").alias("clicks")).select("*", stamp), closed, ["_batch"])
+        write_table(spark.createDataFrame([(until,)], "until timestamp_ntz").select("until", stamp), progress, ["_batch"])
 
-    main = _start(counts.writeStream.outputMode("update").foreachBatch(handle), os.path.join(checkpoint, "hourly"), trigger)
-    side = late.select(
-        window_start, "session_id", "item_id", "event_time", "received_at"
-    )
-    late_query = _start(
-        side.writeStream.format("parquet").option("path", os.path.join(out, "late")),
-        os.path.join(checkpoint, "late"),
-        trigger,
-    )
-    return [main, late_query]
+    stream = arriving_rows(spark, source, schemas.CLICK_LOG)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
+_HOURLY = "window_start timestamp_ntz, clicks bigint, window_date date, _batch bigint"
+
+
+def read_closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """Clicks per event-time hour, for the hours that can no longer change."""
+    return _read_or_empty(spark, os.path.join(out, "closed"), "window_start timestamp_ntz, clicks bigint").select("window_start", "clicks")
 
 
 def read_hourly_clicks(spark: SparkSession, out: str) -> DataFrame:
-    """Current clicks per event-time hour."""
-    table = _read_or_empty(spark, os.path.join(out, "hourly"), "window_start timestamp_ntz, clicks bigint")
-    return table.groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start")).agg(F.sum("clicks").alias("clicks"))
+    """Clicks per event-time hour: the closed hours, and the others as they stand."""
+    closed = read_closed_hours(spark, out)
+    still_open = _read_or_empty(spark, os.path.join(out, "hourly"), _HOURLY).join(closed, "window_start", "left_anti")
+    return closed.union(still_open.groupBy("window_start").agg(F.sum("clicks").alias("clicks")))
 
 
 def read_late_click_report(spark: SparkSession, out: str) -> DataFrame:
@@ -345,31 +393,22 @@ def start_top_items_sliding(
     length_minutes: int = 60,
     slide_minutes: int = 15,
     allowed_lateness: str = "1 hour",
-    state_margin: str = "2 hours",
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Clicks per item in sliding windows, upserted by (window, item).
+    """Clicks per item in sliding windows.
 
     A row counts in a window when it reached the log by the window's end
-    plus ``allowed_lateness``.  Ranking happens on read (``read_top_items``),
-    so the stateful part is a plain windowed count.
+    plus ``allowed_lateness``. That depends on the row alone, so a batch only
+    adds its own counts. They are summed and ranked on reading
+    (``read_top_items``).
     """
-    marked, _ = _marked_clicks(spark, source, 60 * slide_minutes, state_margin)
-    windowed = marked.withColumn("w", F.window("_mark", f"{length_minutes} minutes", f"{slide_minutes} minutes"))
-    deadline = _later("w.end", 60 * slide_minutes) + F.expr(f"INTERVAL {allowed_lateness}")
-    counts = (
-        windowed.where(F.col("_arrived") <= deadline)
-        .groupBy("w", "_ahead", "item_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-        .select(TP.as_wall_clock(_later("w.start", 60 * slide_minutes)).alias("window_start"), "_ahead", "item_id", "clicks")
-    )
-    table = os.path.join(out, "window_items")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_updated_groups(batch, batch_id, table, ["window_start", "_ahead", "item_id"], buckets)
+        clicks = _windowed_clicks(batch, allowed_lateness, f"{length_minutes} minutes", f"{slide_minutes} minutes")
+        _add_counts(clicks.where("on_time"), ["window_start", "item_id"], os.path.join(out, "window_items"), batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    stream = arriving_rows(spark, source, schemas.CLICK_LOG)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_top_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
@@ -457,8 +496,6 @@ def start_session_windows(
     session windows append each burst once it closes, and rows later than
     that bound are dropped.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     stream = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG))
     table = os.path.join(out, "bursts")
     if max_lateness:

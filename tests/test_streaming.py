@@ -109,6 +109,20 @@ def test_raw_text_files_are_cleaned_and_counted_as_they_arrive(spark, scratch):
     assert {r.word: r.cnt for r in S.read_word_count(spark, out).collect()} == {"red": 2, "fox": 2, "hen": 1, "one": 1, "foxs": 1}
 
 
+def test_any_past_state_of_the_texts_can_be_read(spark, scratch):
+    from datetime import datetime
+
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up uploads: the second arrival holds one from between the others, a repeated delivery and an unchanged text
+    for rows in ([("a", "red fox", 1, "p"), ("a", "red cat", 5, "q")], [("a", "the hen", 3, "r"), ("a", "red cat", 5, "q"), ("a", "red cat", 5, "s"), ("b", "the", 4, "t")]):
+        df = spark.createDataFrame([(k, body, datetime(2024, 1, at), n) for k, body, at, n in rows], "key string, body string, arrived_at timestamp_ntz, sequencer string")
+        df.coalesce(1).write.mode("append").parquet(src)
+        S.run_to_end(S.start_clean_documents(spark, src, out, ckpt, ["the"], buckets=4))
+    got = [(r.key, r.version, r.sequencer, r.valid_from.day, r.valid_to and r.valid_to.day, r.text) for r in S.read_document_history(spark, out).orderBy("key", "version").collect()]
+    assert got == [("a", 1, "p", 1, 3, "red fox"), ("a", 2, "r", 3, 5, "hen"), ("a", 3, "q", 5, 5, "red cat"), ("a", 4, "s", 5, None, "red cat"), ("b", 1, "t", 4, None, "")]
+    assert {r.key: r.text for r in S.read_documents_at(spark, out, datetime(2024, 1, 4)).collect()} == {"a": "hen", "b": ""}
+
+
 def test_word_counts_follow_replaced_uploads(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     # made-up uploads: a new text, an old one that comes late, a repeated delivery and a null key
@@ -130,7 +144,7 @@ def _click(session, at, received, item="a"):
     return (session, at.replace(" ", "T") + ".000Z", item, "0", datetime.fromisoformat(received))
 
 
-def test_hourly_state_is_released_and_a_wrong_clock_does_no_harm(spark, scratch):
+def test_hours_are_written_once_closed_and_a_wrong_clock_does_no_harm(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     # made-up clicks: one claims to come from next year, one is too late
     arrivals = [
@@ -140,19 +154,38 @@ def test_hourly_state_is_released_and_a_wrong_clock_does_no_harm(spark, scratch)
         [_click(3, "2024-01-01 22:30:00", "2024-01-01 22:31:00")],
         [_click(3, "2024-01-01 23:30:00", "2024-01-01 23:31:00")],
     ]
-    released = 0
+    closed = []
     for rows in arrivals:
         spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(src)
-        queries = S.start_hourly_clicks(spark, src, out, ckpt)
-        S.run_to_end(queries)
-        released += sum(o["numRowsRemoved"] for p in queries[0].recentProgress for o in p["stateOperators"])
-    assert released >= 4
+        S.run_to_end(S.start_hourly_clicks(spark, src, out, ckpt))
+        closed.append(sorted((r.window_start.hour, r.clicks) for r in S.read_closed_hours(spark, out).collect()))
+    assert closed == [[], [], [(10, 2), (14, 1), (16, 1)], [(10, 2), (14, 1), (16, 1), (18, 1)], [(10, 2), (14, 1), (16, 1), (18, 1)]]
     got = {str(r.window_start): r.clicks for r in S.read_hourly_clicks(spark, out).collect()}
     hours = {f"2024-01-01 {h}:00:00": 1 for h in (14, 16, 18, 22, 23)}
     assert got == hours | {"2024-01-01 10:00:00": 2, "2025-01-01 00:00:00": 1}
     assert [r.late_clicks for r in S.read_late_click_report(spark, out).collect()] == [1]
 
 
+def test_sliding_windows_add_only_what_a_batch_brings(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up clicks: the last one of the second arrival is in time for its later windows only
+    arrivals = [
+        [_click(1, "2024-01-01 10:05:00", "2024-01-01 10:06:00"), _click(1, "2024-01-02 10:05:00", "2024-01-02 10:06:00", "b")],
+        [_click(2, "2024-01-02 10:10:00", "2024-01-02 10:11:00"), _click(2, "2024-01-02 10:01:00", "2024-01-02 11:40:00", "b")],
+    ]
+    written = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(src)
+        S.run_to_end(S.start_top_items_sliding(spark, src, out, ckpt))
+        written.append({os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(os.path.join(out, "window_items")) for f in fs if f.endswith(".parquet")})
+    assert written[0].items() <= written[1].items()
+    assert all("window_date=2024-01-02" in f for f in written[1].keys() - written[0].keys())
+    got = sorted((str(r.window_start)[8:16], r["rank"], r.item_id, r.clicks) for r in S.read_top_items(spark, out).collect())
+    first = [(f"01 {t}", 1, "a", 1) for t in ("09:15", "09:30", "09:45", "10:00")]
+    second = [x for t, b in (("09:15", 1), ("09:30", 1), ("09:45", 2), ("10:00", 2)) for x in ((f"02 {t}", 1, *(("b", 2) if b == 2 else ("a", 1))), (f"02 {t}", 2, *(("a", 1) if b == 2 else ("b", 1))))]
+    assert got == first + second
+
+
 def test_rows_that_are_weeks_late_are_matched_and_kept_once(spark, scratch):
     csrc, bsrc, out, ckpt = (os.path.join(scratch, n) for n in ("clicks", "buys", "out", "ckpt"))
     bcols = "session_id bigint, ts string, item_id string, price bigint, quantity bigint, received_at timestamp_ntz"
