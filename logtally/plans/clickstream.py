@@ -141,6 +141,50 @@ def category_conversion(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.col("buying") / F.col("sessions"))
 
 
+def credit_viewed_items(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Revenue of each buy, shared equally by all items that its session had clicked before.
+
+    Returns per credited item its parts from buys of itself and of other items,
+    and the number of the latter. A session is read once in order of time: the
+    items clicked so far give the parts of a buy, and the buys after an item's
+    first click give what the item gets. So items and buys are never paired.
+    Parts are decimals of twelve places, which add up without rounding errors.
+    """
+    time = F.unix_micros(TP.as_instant("event_time")).alias("at")
+    part = "decimal(38,12)"
+    seen = valid_clicks(clicks).groupBy("session_id", "item_id").agg(F.min("event_time").alias("event_time"))
+    viewed = seen.select("session_id", "item_id", time, F.lit(1).alias("items"), F.lit(0).cast("bigint").alias("revenue"), F.lit(0).cast("bigint").alias("buys"))
+    bought = valid_buys(buys).groupBy("session_id", "item_id", "event_time").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("buys"))
+    events = viewed.unionByName(bought.select("session_id", "item_id", time, F.lit(0).alias("items"), "revenue", "buys")).where("session_id IS NOT NULL")
+
+    session = Window.partitionBy("session_id").orderBy("at")
+    shared = events.withColumn("before", F.coalesce(F.sum("items").over(session.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))).select(
+        "session_id",
+        "item_id",
+        "at",
+        "items",
+        F.when(F.col("before") > 0, F.col("revenue").cast("decimal(20,0)") / F.col("before")).otherwise(0).cast(part).alias("part"),
+        F.when(F.col("before") > 0, F.col("buys")).otherwise(0).alias("buys"),
+    )
+    after = session.rangeBetween(1, Window.unboundedFollowing)
+    clicked = F.min(F.when(F.col("items") == 1, F.col("at"))).over(Window.partitionBy("session_id", "item_id"))
+    own = (F.col("items") == 0) & (F.col("at") > F.col("clicked"))
+    gained = shared.select(
+        "*", F.sum("part").over(after).cast(part).alias("part_after"), F.sum("buys").over(after).alias("buys_after"), clicked.alias("clicked")
+    ).groupBy("item_id").agg(
+        F.sum(F.when(own, F.col("part")).otherwise(0)).alias("own"),
+        F.sum(F.when(own, F.col("buys")).otherwise(0)).alias("own_buys"),
+        F.sum(F.when(F.col("items") == 1, F.col("part_after"))).alias("all"),
+        F.sum(F.when(F.col("items") == 1, F.col("buys_after"))).alias("all_buys"),
+    )
+    return gained.where("all_buys > 0").select(
+        "item_id",
+        F.col("own").cast("double").alias("own_revenue"),
+        (F.col("all") - F.col("own")).cast("double").alias("assisted_revenue"),
+        (F.col("all_buys") - F.col("own_buys")).alias("assisted_buys"),
+    )
+
+
 def viewers_also_buy(clicks: DataFrame, buys: DataFrame, k: int = 5) -> DataFrame:
     """Per clicked item the ``k`` other items that most of the sessions viewing it buy.
 
@@ -732,3 +776,8 @@ def category_buy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def also_bought_items(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """For each clicked item, the ``k`` other items that its viewers buy most."""
     return viewers_also_buy(_clicks(spark, base_dir), _buys(spark, base_dir), k)
+
+
+def assisted_item_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items by the revenue of purchases that followed a click on them, to find those that help to sell others."""
+    return credit_viewed_items(_clicks(spark, base_dir), _buys(spark, base_dir))

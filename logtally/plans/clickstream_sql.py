@@ -192,3 +192,14 @@ p AS (SELECT c.item_id, b.item_id AS bought_item, count(DISTINCT c.session_id) A
 r AS (SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY sessions DESC, bought_item) AS INTEGER) AS rank,
              bought_item, sessions FROM p)
 SELECT item_id, rank, bought_item, sessions, viewers, sessions / viewers AS share FROM r JOIN v USING (item_id) WHERE rank <= 5"""
+
+ASSISTED_ITEM_REVENUE_SQL = _VALID + """,
+b AS (SELECT row_number() OVER () AS buy, session_id, item_id, event_time, revenue FROM vb),
+c AS (SELECT DISTINCT b.buy, b.item_id AS bought, b.revenue, vc.item_id
+      FROM b JOIN vc ON vc.session_id = b.session_id AND vc.event_time < b.event_time),
+s AS (SELECT *, revenue / count(*) OVER (PARTITION BY buy) AS part FROM c)
+SELECT item_id,
+       coalesce(sum(part) FILTER (item_id = bought), 0) AS own_revenue,
+       coalesce(sum(part) FILTER (item_id <> bought), 0) AS assisted_revenue,
+       count(*) FILTER (item_id <> bought) AS assisted_buys
+FROM s GROUP BY item_id"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import text as T
@@ -54,6 +54,38 @@ def merge_token_counts(raw_counts: DataFrame, stop_words: Sequence[str], token_c
     return words.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
+def _one_letter_left_out(word: Column) -> Column:
+    """Hashes of a word and of the word without each of its letters; words one edit apart share one."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.xxhash64(F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word)))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(word)), shorter))
+
+
+def _neighbours_swapped(word: Column, other: Column) -> Column:
+    """True if swapping two neighbouring letters of ``word`` gives ``other``."""
+    swapped = F.exists(
+        F.sequence(F.lit(1), F.length(word) - 1),
+        lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.lit(1)), F.substring(word, i, F.lit(1)), F.substring(word, i + 2, F.length(word))) == other,
+    )
+    return (F.length(word) == F.length(other)) & swapped
+
+
+def suggest_spellings(counts: DataFrame, min_length: int = 5, times: int = 50) -> DataFrame:
+    """For words of ``counts`` (word, cnt) the most frequent word that one edit makes of them.
+
+    An edit adds, deletes or replaces a letter or swaps two neighbours. Only
+    words at least ``times`` as frequent are suggested. Words meet by what is
+    left when one letter is left out, which few words share.
+    """
+    rare = counts.where(F.length("word") >= min_length)
+    frequent = counts.where((F.col("cnt") >= times) & (F.length("word") >= min_length - 1))
+    keyed = rare.select("word", "cnt", F.explode(_one_letter_left_out(F.col("word"))).alias("key"))
+    known = frequent.select(F.col("word").alias("suggestion"), F.col("cnt").alias("suggestion_cnt"), F.explode(_one_letter_left_out(F.col("word"))).alias("key"))
+    one_edit = (F.levenshtein("word", "suggestion") == 1) | _neighbours_swapped(F.col("word"), F.col("suggestion"))
+    met = keyed.join(known, "key").where((F.col("suggestion_cnt") >= times * F.col("cnt")) & one_edit)
+    best = met.groupBy("word", "cnt").agg(F.min(F.struct((-F.col("suggestion_cnt")).alias("order"), "suggestion")).alias("best"))
+    return best.select("word", "cnt", "best.suggestion", (-F.col("best.order")).alias("suggestion_cnt"))
+
+
 def ranked_words(counts: DataFrame, k: int, min_count: int = 1) -> DataFrame:
     """The first ``k`` words by count descending, then word, with their rank."""
     kept = counts.where(F.col("cnt") >= min_count) if min_count > 1 else counts
@@ -284,3 +316,9 @@ def corpus_vocabulary_growth(spark: SparkSession, base_dir: str, steps: int = 10
     """Distinct clean words per corpus after each tenth of its lines."""
     lines, stop = _inputs(spark, base_dir)
     return vocabulary_growth(lines, stop, steps)
+
+
+def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rare words of the line corpora with the frequent word that they probably misspell."""
+    lines, stop_words = _inputs(spark, base_dir)
+    return suggest_spellings(word_counts(lines, stop_words))

@@ -101,3 +101,10 @@ g AS (SELECT corpus, n, unnest(range(1, 11)) AS step FROM (SELECT DISTINCT corpu
 SELECT g.corpus, CAST(g.step AS INTEGER) AS step, CAST((g.n * g.step) // 10 AS BIGINT) AS lines,
        CAST(sum(coalesce(s.c, 0)) OVER (PARTITION BY g.corpus ORDER BY g.step) AS BIGINT) AS distinct_words
 FROM g LEFT JOIN s ON g.corpus = s.corpus AND g.step = s.step"""
+
+SPELLING_SUGGESTIONS_SQL = _words_of_lines() + """,
+c AS (SELECT word, count(*) AS cnt FROM w GROUP BY word),
+s AS (SELECT c.word, c.cnt, v.word AS suggestion, v.cnt AS suggestion_cnt,
+             row_number() OVER (PARTITION BY c.word ORDER BY v.cnt DESC, v.word) AS place
+      FROM c JOIN c AS v ON v.cnt >= 50 * c.cnt AND length(c.word) >= 5 AND damerau_levenshtein(c.word, v.word) = 1)
+SELECT word, cnt, suggestion, suggestion_cnt FROM s WHERE place = 1"""

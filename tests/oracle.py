@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "stop_words", "click_log", "buy_log", "reviews", "product_meta",
-    "text_lines", "tweet_files", "device_log",
+    "text_lines", "tweet_files", "device_log", "posts",
 ]
 
 

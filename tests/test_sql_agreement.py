@@ -8,7 +8,7 @@ import pytest
 
 from oracle import mismatch
 
-MODULES = ["corpus", "clickstream", "documents", "platforms", "reviews"]
+MODULES = ["corpus", "clickstream", "documents", "platforms", "posts", "reviews"]
 
 
 def _cases():
