@@ -13,8 +13,9 @@ are not expanded into all pairs at first: a bucket's texts are compared with
 its hubs, the texts that share the most buckets, which for a family of copies
 is what they were copied from. The shingles of every candidate pair are
 compared exactly, and texts linked by them, directly or through others, form a
-class. Where a bucket still holds several classes, all pairs across them are
-compared too, block by block, so no pair that shares a band is left out.
+class. Where a bucket still holds several classes, its texts are joined on their
+rarest shingles, in which any two near-duplicates meet, and each pair of different
+classes found so is compared too. Texts that only share a template do not meet.
 """
 
 from __future__ import annotations
@@ -38,9 +39,6 @@ REPEATS = 0.125  # what a shingle gains in weight, at most, by occurring more th
 # worst, where the probability is still 0.991.
 BANDS, ROWS = 16, 4
 HUBS = 4
-# Texts, and bytes of text, in a block of a large bucket; two blocks are compared at a time.
-BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 21
-COLUMNS = 4096  # shingles held as a matrix at once
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -117,31 +115,13 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def _class_links(pair: pa.Table, similarity: float) -> pa.Table:
-    """The classes ``(a, b)`` that a text of the first block links to another text of either block.
-
-    ``pair`` has columns ``component``, ``leading`` (true in the first block) and ``text``.
-    """
-    found = list(distinct_shingles(pair["text"]))
-    sizes = np.concatenate([np.diff(first) for _, _, first in found])
-    _, column, uses = np.unique(np.concatenate([x for x, _, _ in found]), return_inverse=True, return_counts=True)
-    text, shared = np.repeat(np.arange(len(sizes)), sizes), uses[column] > 1
-    text, column = text[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    text, column = text[order], column[order]
-    leading = np.flatnonzero(pair["leading"].to_numpy())
-    common = np.zeros((len(leading), len(sizes)))
-    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
-        holds = np.zeros((len(sizes), COLUMNS), np.float32)
-        holds[text[a:b], column[a:b] - begin] = 1
-        common += holds[leading] @ holds.T
-    one, other = np.nonzero(common / (sizes[leading][:, None] + sizes - common) >= similarity)
-    classes = pair["component"].combine_chunks().dictionary_encode()
-    code = classes.indices.to_numpy().astype(np.int64)
-    links = np.unique(np.stack([code[leading[one]], code[other]]), axis=1)
-    links = links[:, links[0] != links[1]]
-    return pa.table({"a": classes.dictionary.take(pa.array(links[0])), "b": classes.dictionary.take(pa.array(links[1]))})
+def _shingle_lists(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of each text."""
+    found = list(distinct_shingles(texts))
+    sizes = np.concatenate([np.diff(first) for _, _, first in found]) if found else np.zeros(0, np.int64)
+    values = np.concatenate([shingles for shingles, _, _ in found]) if found else np.zeros(0, np.uint64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
 def _text_key(text: str = "text") -> Column:
@@ -149,10 +129,10 @@ def _text_key(text: str = "text") -> Column:
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket``, ``key``, ``bytes`` of the text and ``size`` of the bucket, for buckets of several texts."""
+    """``bucket``, ``key`` and ``size`` of the bucket, for buckets of several texts."""
     bands = F.arrow_udf(_band_keys, "array<bigint>")("text")
-    banded = texts.select("key", F.octet_length("text").alias("bytes"), bands.alias("bands")).dropDuplicates(["key"])
-    buckets = banded.select("key", "bytes", F.explode("bands").alias("bucket"))
+    banded = texts.select("key", bands.alias("bands")).dropDuplicates(["key"])
+    buckets = banded.select("key", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return buckets.join(sizes, "bucket").checkpoint()
 
@@ -183,9 +163,9 @@ def _bodies(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return texts.select("key", "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _hub_links(texts: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between texts and the hubs of their buckets that are near-duplicates."""
-    pairs = _hub_pairs(shared).checkpoint()
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``(a, b)`` of keys whose texts are near-duplicates."""
+    pairs = pairs.checkpoint()
     bodies = _bodies(texts, pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     alike = F.arrow_udf(_similarity, "double")
     return (
@@ -196,54 +176,68 @@ def _hub_links(texts: DataFrame, shared: DataFrame, similarity: float) -> DataFr
     )
 
 
-def _links_across(texts: DataFrame, shared: DataFrame, joined: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between classes of ``joined`` that meet in a bucket and hold near-duplicates.
-
-    The largest class of a bucket is cut into blocks of its own, which are
-    compared with the blocks of all other texts but not with each other.
-    """
+def _in_mixed_buckets(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """``key`` and ``component`` of the texts in large buckets that hold several classes."""
     large = shared.where(F.col("size") > HUBS + 1)  # smaller ones have had all their pairs compared
     classed = large.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", "bytes", F.coalesce("component", "key").alias("component")
+        "bucket", "key", F.coalesce("component", "key").alias("component")
     )
+    mixed = classed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    return classed.join(mixed, "bucket", "left_semi").select("key", "component").distinct()
 
-    def blocks(count: Column, size: Column) -> Column:
-        return F.ceil(F.greatest(count / BLOCK_TEXTS, size / BLOCK_BYTES))
-
-    classes = classed.groupBy("bucket", "component").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
-    mixed = (
-        classes.groupBy("bucket")
-        .agg(F.max(F.struct("texts", "bytes", "component")).alias("main"), F.sum("texts").alias("texts"), F.sum("bytes").alias("bytes"))
-        .where("texts > main.texts")
-        .select(
-            "bucket",
-            F.col("main.component").alias("main"),
-            blocks(F.col("main.texts"), F.col("main.bytes")).alias("main_blocks"),
-            blocks(F.col("texts") - F.col("main.texts"), F.col("bytes") - F.col("main.bytes")).alias("blocks"),
-        )
-    )
-    # Blocks of the largest class have the highest numbers, so every other block leads in some pair.
-    in_main, place = F.col("component") == F.col("main"), F.xxhash64("key")
-    placed = classed.join(mixed, "bucket").select(
-        "bucket",
-        "key",
-        "component",
-        F.when(in_main, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))).alias("other"),
+
+def _rare_shingles(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each of the ``members``, as far as others have them too.
+
+    Let the distinct shingles of all texts be put in one order of rarity. Texts
+    with n and m >= n of them can only reach the similarity s if one of the first
+    n - 2s/(1+s) n + 1 of the shorter text is among the first m - s m + 1 of the
+    longer. ``leads`` marks the former, ``rank`` is the place from 0.
+    """
+    lists = _bodies(texts, members).select("key", F.arrow_udf(_shingle_lists, "array<bigint>")("text").alias("shingles")).checkpoint()
+    held = lists.select("key", F.explode("shingles").alias("shingle"))
+    uses = held.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    common = held.join(uses, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
+
+    def first(share: float) -> Column:
+        return F.floor(F.col("n") * (1 - share) + 1e-6) + 1
+
+    alone = F.col("n") - F.size("common")  # shingles of no other text come first
+    return (
+        common.join(lists.select("key", F.size("shingles").alias("n")), "key")
+        .select("key", "n", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), F.greatest(first(similarity) - alone, F.lit(0)).cast("int"))))
+        .select("key", "n", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("rank"))
+        .withColumn("leads", F.col("rank") < first(2 * similarity / (1 + similarity)))
+        .join(members, "key")
     )
-    meeting = placed.where("block != other").select(
-        "bucket",
-        "key",
-        "component",
-        F.least("block", "other").alias("first"),
-        F.greatest("block", "other").alias("second"),
-        (F.col("block") < F.col("other")).alias("leading"),
-    ).checkpoint()
+
+
+def _pairs_across(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes whose rare shingles allow them to be near-duplicates.
+
+    Texts of a shingle's largest class are never joined with each other, so a
+    family of copies costs no more than its size.
+    """
+    rare = _rare_shingles(texts, members, similarity).checkpoint()
+    classes = rare.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
+    largest = classes.groupBy("shingle").agg(F.max(F.struct("texts", "component")).alias("main"), F.count("*").alias("classes"))
+    placed = rare.join(largest.where("classes > 1"), "shingle").withColumn("in_main", F.col("component") == F.col("main.component"))
+    shorter, longer = (placed.select("shingle", "leads", "in_main", *(F.col(c).alias(f"{c}_{end}") for c in ("key", "component", "n", "rank"))) for end in "ab")
+
+    def meet(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        return shorter.where("leads").drop("leads", "in_main").join(longer.drop("leads", "in_main"), "shingle")
+
+    in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("key_a") < F.col("key_b")))
+    # No shingle that both have comes before the last one found here without being found too.
+    most_shared = F.col("found") + F.least(F.col("n_a") - F.col("last_a"), F.col("n_b") - F.col("last_b")) - 1
     return (
-        meeting.join(_bodies(texts, meeting.select("key").distinct()), "key")
-        .select("bucket", "first", "second", "component", "leading", "text")
-        .groupBy("bucket", "first", "second")
-        .applyInArrow(lambda pair: _class_links(pair, similarity), "a binary, b binary")
+        meet(shorter.where("NOT in_main"), longer)
+        .union(meet(shorter.where("in_main"), longer.where("NOT in_main")))
+        .where(in_order & (F.col("component_a") != F.col("component_b")))
+        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "n_a", "n_b")
+        .agg(F.count("*").alias("found"), F.max("rank_a").alias("last_a"), F.max("rank_b").alias("last_b"))
+        .where(most_shared >= similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-6)
+        .select("a", "b")
     )
 
 
@@ -254,8 +248,13 @@ def linked_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     checkpoint_dir(texts.sparkSession)
     shared = _shared_buckets(texts)
-    joined = connected_components(_hub_links(texts, shared, similarity))
-    merged = connected_components(_links_across(texts, shared, joined, similarity))
+    joined = connected_components(_similar_pairs(texts, _hub_pairs(shared), similarity))
+    members = _in_mixed_buckets(shared, joined).checkpoint()
+    across = _similar_pairs(texts, _pairs_across(texts, members, similarity), similarity)
+    # Links between texts become links between their classes.
+    class_a, class_b = (members.select(F.col("key").alias(end), F.col("component").alias(f"class_{end}")) for end in "ab")
+    links = across.join(class_a, "a").join(class_b, "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    merged = connected_components(links)
     # A class that met others only now may be a single text, which ``joined`` lacks.
     known = joined.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
     single = merged.join(joined, "node", "left_anti")

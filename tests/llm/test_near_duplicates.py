@@ -1,5 +1,6 @@
 """Near-duplicate classes against exact similarities of small made-up texts."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from logtally.llm.components import connected_components
-from logtally.llm.near_duplicates import _band_keys, deduplicate, distinct_shingles, near_duplicates, sketch, text_classes
+from logtally.llm.near_duplicates import _band_keys, _pairs_across, deduplicate, distinct_shingles, near_duplicates, sketch, text_classes
 
 
 def prose(rng, n):
@@ -45,8 +46,6 @@ def rows():
 def test_classes_hold_every_similar_pair(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     class_of = {bytes(r.key): r.class_id for r in text_classes(docs).collect()}
-    import hashlib
-
     texts = sorted({t for _, t in rows if t is not None})
     key = {t: class_of[hashlib.md5(t.encode()).digest()] for t in texts}
     sets = {t: shingles(t) for t in texts}
@@ -131,3 +130,22 @@ def test_components_of_chains_and_stars(spark):
 def test_query_gives_every_document_a_class(spark, data_root):
     out = near_duplicates(spark, f"{data_root}/sf0.001").collect()
     assert len(out) == 200 and len({r.class_id for r in out}) == sum(r.kept for r in out) < 200
+
+
+def test_unrelated_texts_of_one_template_are_not_paired(spark):
+    rng = random.Random(13)
+    template = prose(rng, 171)
+    texts = [" ".join(template + prose(rng, 29)) for _ in range(400)]
+    texts += [" ".join(edited(rng, texts[i].split(), 3)) for i in range(0, 40, 2)]
+    keyed = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("unhex(md5(text)) AS key", "text")
+    alone = keyed.selectExpr("key", "key AS component")
+    pairs = {frozenset((bytes(r.a), bytes(r.b))) for r in _pairs_across(keyed, alone, 0.8).collect()}
+    key = [hashlib.md5(t.encode()).digest() for t in texts]
+    sets = [shingles(t) for t in texts]
+    alike = {
+        frozenset((key[i], key[j]))
+        for i in range(len(texts))
+        for j in range(i)
+        if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8
+    }
+    assert len(alike) >= 20 and alike <= pairs and len(pairs) < 1000
