@@ -192,7 +192,8 @@ def _rare_shingles(texts: DataFrame, members: DataFrame, similarity: float) -> D
     Let the distinct shingles of all texts be put in one order of rarity. Texts
     with n and m >= n of them can only reach the similarity s if one of the first
     n - 2s/(1+s) n + 1 of the shorter text is among the first m - s m + 1 of the
-    longer. ``leads`` marks the former, ``rank`` is the place from 0.
+    longer. ``leads`` marks the former, ``rank`` is the place from 0 and ``before``
+    the number of shingles before it that others have too.
     """
     lists = _bodies(texts, members).select("key", F.arrow_udf(_shingle_lists, "array<bigint>")("text").alias("shingles")).checkpoint()
     held = lists.select("key", F.explode("shingles").alias("shingle"))
@@ -206,7 +207,7 @@ def _rare_shingles(texts: DataFrame, members: DataFrame, similarity: float) -> D
     return (
         common.join(lists.select("key", F.size("shingles").alias("n")), "key")
         .select("key", "n", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), F.greatest(first(similarity) - alone, F.lit(0)).cast("int"))))
-        .select("key", "n", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("rank"))
+        .select("key", "n", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("rank"), F.col("pos").alias("before"))
         .withColumn("leads", F.col("rank") < first(2 * similarity / (1 + similarity)))
         .join(members, "key")
     )
@@ -222,21 +223,24 @@ def _pairs_across(texts: DataFrame, members: DataFrame, similarity: float) -> Da
     classes = rare.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
     largest = classes.groupBy("shingle").agg(F.max(F.struct("texts", "component")).alias("main"), F.count("*").alias("classes"))
     placed = rare.join(largest.where("classes > 1"), "shingle").withColumn("in_main", F.col("component") == F.col("main.component"))
-    shorter, longer = (placed.select("shingle", "leads", "in_main", *(F.col(c).alias(f"{c}_{end}") for c in ("key", "component", "n", "rank"))) for end in "ab")
+    shorter, longer = (placed.select("shingle", "leads", "in_main", *(F.col(c).alias(f"{c}_{end}") for c in ("key", "component", "n", "rank", "before"))) for end in "ab")
 
     def meet(shorter: DataFrame, longer: DataFrame) -> DataFrame:
         return shorter.where("leads").drop("leads", "in_main").join(longer.drop("leads", "in_main"), "shingle")
 
     in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("key_a") < F.col("key_b")))
+    needed = similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-6
+    # What both have lies before this shingle in both texts, or from it on in both.
+    within_reach = F.least("before_a", "before_b") + F.least(F.col("n_a") - F.col("rank_a"), F.col("n_b") - F.col("rank_b")) >= needed
     # No shingle that both have comes before the last one found here without being found too.
     most_shared = F.col("found") + F.least(F.col("n_a") - F.col("last_a"), F.col("n_b") - F.col("last_b")) - 1
     return (
         meet(shorter.where("NOT in_main"), longer)
         .union(meet(shorter.where("in_main"), longer.where("NOT in_main")))
-        .where(in_order & (F.col("component_a") != F.col("component_b")))
+        .where(in_order & (F.col("component_a") != F.col("component_b")) & within_reach)
         .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "n_a", "n_b")
         .agg(F.count("*").alias("found"), F.max("rank_a").alias("last_a"), F.max("rank_b").alias("last_b"))
-        .where(most_shared >= similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-6)
+        .where(most_shared >= needed)
         .select("a", "b")
     )
 
