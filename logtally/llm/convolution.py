@@ -9,6 +9,7 @@ not grow with a text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -86,25 +87,38 @@ class TextConvolution:
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int, rate: float, batch: int = 32, decay: float = 1e-5, seed: int = 7):
         """Adam on the log loss; only the positions that won the pooling carry gradient."""
         rng = np.random.default_rng(seed)
-        values = self._parameters()
-        first, second = [np.zeros_like(p) for p in values], [np.zeros_like(p) for p in values]
-        step, n_widths = 0, len(self.widths)
+        moments = Moments.of(self)
         for epoch in range(epochs):
             order = rng.permutation(len(texts))
             speed = rate * (1 - epoch / epochs)
             for begin in range(0, len(order), batch):
                 chosen = order[begin : begin + batch]
-                gradients = [np.zeros_like(p) for p in values]
-                for i in chosen:
-                    self._add_gradient(texts[i], float(labels[i]), gradients, n_widths)
-                step += 1
-                for p, g, m, v in zip(values, gradients, first, second, strict=True):
-                    g = g / len(chosen) + decay * p
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    p -= speed * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+                self.improve([texts[i] for i in chosen], labels[chosen], moments, speed, decay)
         return self
 
+    def improve(self, texts: Sequence[np.ndarray], labels: np.ndarray, moments: Moments, speed: float, decay: float = 1e-5) -> None:
+        """One step of Adam on a few texts."""
+        values = self._parameters()
+        gradients = [np.zeros_like(p) for p in values]
+        for text, label in zip(texts, labels, strict=True):
+            self._add_gradient(text, float(label), gradients, len(self.widths))
+        moments.step += 1
+        for p, g, m, v in zip(values, gradients, moments.first, moments.second, strict=True):
+            g = g / len(texts) + decay * p
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            p -= speed * (m / (1 - 0.9**moments.step)) / (np.sqrt(v / (1 - 0.999**moments.step)) + 1e-8)
+
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([p.ravel() for p in self._parameters()])
+
+    def set_flat(self, parameters: np.ndarray) -> None:
+        begin = 0
+        for p in self._parameters():
+            p[...] = parameters[begin : begin + p.size].reshape(p.shape)
+            begin += p.size
+
     def _add_gradient(self, rows: np.ndarray, label: float, gradients: list[np.ndarray], n_widths: int) -> None:
         top, place = self.pooled(rows)
         answer = np.maximum(top, 0)
@@ -123,3 +137,16 @@ class TextConvolution:
             gradients[1 + n_widths + i] += own
             spread = (self.filters[i].T * own[:, None]).reshape(n, width, 1, -1)
             np.add.at(gradients[0], seen, np.broadcast_to(spread, (*seen.shape, spread.shape[-1])))
+
+
+@dataclass
+class Moments:
+    """What Adam remembers of earlier gradients."""
+
+    first: list[np.ndarray]
+    second: list[np.ndarray]
+    step: int = 0
+
+    @classmethod
+    def of(cls, network: TextConvolution):
+        return cls(*([np.zeros_like(p) for p in network._parameters()] for _ in range(2)))

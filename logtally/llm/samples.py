@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers: all of them, or a bounded sample."""
 
 from __future__ import annotations
 
@@ -12,6 +12,12 @@ def fold(divisor: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column) -> DataFrame:
+    """Text, language and label of every labelled document where ``usable`` holds; null labels and texts are left out."""
+    known = labels.where(F.col(label).isNotNull() & usable).select("doc_id", F.col(label).cast("int").alias("label"))
+    return docs.where(F.col("text").isNotNull()).join(known.dropDuplicates(["doc_id"]), "doc_id").select("text", "lang", "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """Text, language and label of up to ``max_rows`` labelled documents, on the driver.
 

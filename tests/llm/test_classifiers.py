@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.llm import quality, toxicity
 from logtally.llm.convolution import TextConvolution
@@ -54,6 +55,16 @@ def test_odd_rows_are_scored(spark):
     assert all(0 <= r.q <= 1 for r in graded) and graded[0].q == graded[1].q
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # Made up: the toxic texts come last in the order of the hash of their ids, and half of them are long.
+    ids = [r.doc_id for r in spark.range(11_000).toDF("doc_id").orderBy(F.xxhash64("doc_id")).collect()]
+    texts = [(i, "plain words", 0) for i in ids[:-300]] + [(i, "plain words " * (6000 * (i % 2) + 1) + "awful", 1) for i in ids[-300:]]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int").withColumn("lang", F.lit("en"))
+    model = toxicity.train_on(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "plain words awful", "en"), (2, "plain words", "en")], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in toxicity.drop_toxic(new, model).collect()] == [2]
+
+
 def test_training_without_labels_gives_one_score():
     model = toxicity.fit_toxicity(sample(0))
     texts = [model.network.score(model.rows[b]) for b in toxicity.word_buckets(pa.array(["a b c", "d"]))]
