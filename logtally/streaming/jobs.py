@@ -255,9 +255,14 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- click log
 
 
-def _windowed_clicks(batch: DataFrame, lateness: str, length: str, slide: str | None = None) -> DataFrame:
-    """Valid clicks in each of their windows, and whether they reached the log in time for it."""
-    clicks = valid_clicks(batch).withColumn("_w", F.window("event_time", length, slide))
+def _parsed_clicks(batch: DataFrame) -> DataFrame:
+    """A batch's valid clicks, held until ``unpersist`` so that each time is parsed once and not again in every filter."""
+    return valid_clicks(batch).select("session_id", "item_id", "event_time", "received_at").persist()
+
+
+def _windowed_clicks(clicks: DataFrame, lateness: str, length: str, slide: str | None = None) -> DataFrame:
+    """Clicks in each of their windows, and whether they reached the log in time for it."""
+    clicks = clicks.withColumn("_w", F.window("event_time", length, slide))
     on_time = F.col("received_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
     return clicks.withColumns({"window_start": F.col("_w.start"), "on_time": F.coalesce(on_time, F.lit(False))}).drop("_w")
 
@@ -302,11 +307,13 @@ def start_hourly_clicks(
         until = max((t for t in (before, newest) if t is not None), default=None)
         stamp = F.lit(batch_id).cast("bigint").alias("_batch")
 
-        clicks = _windowed_clicks(batch, allowed_lateness, "1 hour")
+        parsed = _parsed_clicks(batch)
+        clicks = _windowed_clicks(parsed, allowed_lateness, "1 hour")
         was_open = F.lit(True) if before is None else closes_at(F.col("window_start")) >= F.lit(before)
         counted = F.col("on_time") & was_open
         _add_counts(clicks.where(counted), ["window_start"], hourly, batch_id)
         write_table(clicks.where(~counted).select("window_start", "session_id", "item_id", "event_time", "received_at", stamp), late, ["_batch"])
+        parsed.unpersist()
 
         stored = _read_or_empty(spark, hourly, _HOURLY).where((F.col("_batch") <= batch_id) & was_open)
         if before is not None:  # only the days that may hold open hours are read
@@ -404,8 +411,10 @@ def start_top_items_sliding(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = _windowed_clicks(batch, allowed_lateness, f"{length_minutes} minutes", f"{slide_minutes} minutes")
+        parsed = _parsed_clicks(batch)
+        clicks = _windowed_clicks(parsed, allowed_lateness, f"{length_minutes} minutes", f"{slide_minutes} minutes")
         _add_counts(clicks.where("on_time"), ["window_start", "item_id"], os.path.join(out, "window_items"), batch_id)
+        parsed.unpersist()
 
     stream = arriving_rows(spark, source, schemas.CLICK_LOG)
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)

@@ -166,6 +166,14 @@ def test_hours_are_written_once_closed_and_a_wrong_clock_does_no_harm(spark, scr
     assert [r.late_clicks for r in S.read_late_click_report(spark, out).collect()] == [1]
 
 
+def test_times_of_a_batch_are_parsed_once(spark):
+    batch = spark.createDataFrame([_click(1, "2024-01-01 10:10:00", "2024-01-01 10:11:00")], CLICKS)
+    parsed = S._parsed_clicks(batch)
+    late = S._windowed_clicks(parsed, "1 hour", "1 hour").where("NOT on_time")
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+    parsed.unpersist()
+
+
 def test_sliding_windows_add_only_what_a_batch_brings(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     # made-up clicks: the last one of the second arrival is in time for its later windows only
