@@ -10,8 +10,9 @@ State is kept where it costs least:
 
 * windowed counts are stored as what each batch adds to them, and summed on
   reading;
-* what depends on a key's own past (its current text, the bursts of a session)
-  is Spark's keyed state, so a batch touches the keys that it brings;
+* the bursts of a session are stored in parts, which are joined on reading;
+* what depends on a key's own past (its current text) is Spark's keyed state, so
+  a batch touches the keys that it brings;
 * small complete results (24 hours, a few platforms) are rewritten whole each
   batch;
 * rows that must meet others of any age (the clicks before a buy, repeated
@@ -28,7 +29,7 @@ import datetime
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -434,10 +435,9 @@ def merge_bursts(starts, lasts, counts, gap: int):
     """Merge time intervals into bursts; a gap over ``gap`` starts a new one.
 
     Inputs are equal-length integer arrays (interval first time, last time,
-    rows); a single click is the interval ``[t, t]`` with one row.  Stored
-    bursts and new clicks merge the same way, so the bursts of a session can
-    be kept as its only state.  Returns the three arrays of the merged bursts
-    in time order.
+    rows); a single click is the interval ``[t, t]`` with one row.  Returns the
+    three arrays of the merged bursts in time order.  This is for one session's
+    arrays in memory; ``read_session_windows`` merges stored tables the same way.
     """
     import numpy as np
 
@@ -455,32 +455,6 @@ def merge_bursts(starts, lasts, counts, gap: int):
     return out_s, out_l, out_c
 
 
-_BURST_STATE = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
-_BURST_ROWS = "session_id bigint, start_us bigint, last_us bigint, clicks bigint"
-
-
-def _burst_updater(gap_us: int):
-    import numpy as np
-    import pandas as pd
-
-    def update(key, frames, state):
-        times = np.concatenate([f["_us"].to_numpy(dtype=np.int64) for f in frames])
-        if state.exists:
-            old_s, old_l, old_c = (np.asarray(a, dtype=np.int64) for a in state.get)
-        else:
-            old_s = old_l = old_c = np.empty(0, dtype=np.int64)
-        s, l, c = merge_bursts(
-            np.concatenate([old_s, times]),
-            np.concatenate([old_l, times]),
-            np.concatenate([old_c, np.ones(len(times), dtype=np.int64)]),
-            gap_us,
-        )
-        state.update((s.tolist(), l.tolist(), c.tolist()))
-        yield pd.DataFrame({"session_id": np.full(len(s), key[0], dtype=np.int64), "start_us": s, "last_us": l, "clicks": c})
-
-    return update
-
-
 def start_session_windows(
     spark: SparkSession,
     source: str,
@@ -492,24 +466,21 @@ def start_session_windows(
 ) -> StreamingQuery:
     """Activity bursts of each session: runs of clicks with gaps up to ``gap_minutes``.
 
-    Without ``max_lateness`` no row is ever dropped.  Each session's state is
-    its list of bursts (first time, last time, rows), not its clicks; a batch
-    merges its clicks into the bursts of the sessions it touches
-    (``applyInPandasWithState``, Arrow batches per session key) and emits
-    only those sessions' burst lists.  The sink appends them under the batch
-    id, and ``read_session_windows`` keeps each session's latest list, so a
-    batch costs what it touches rather than the whole history, and a
-    replayed batch overwrites its own partition.
+    Without ``max_lateness`` no row is ever dropped. Clicks of a session within
+    the same span of ``gap_minutes`` always share a burst, so a batch stores one
+    row for each such span: its first and last time and its clicks. No state is
+    held and nothing stored earlier is read or written; ``read_session_windows``
+    joins the spans into bursts. A replayed batch overwrites its own partition.
 
     With ``max_lateness`` a watermark bounds the state instead: Spark's
     session windows append each burst once it closes, and rows later than
     that bound are dropped.
     """
-    stream = valid_clicks(arriving_rows(spark, source, schemas.CLICK_LOG))
+    stream = arriving_rows(spark, source, schemas.CLICK_LOG)
     table = os.path.join(out, "bursts")
     if max_lateness:
         bursts = (
-            stream.withColumn("_at", TP.as_instant("event_time"))
+            valid_clicks(stream).withColumn("_at", TP.as_instant("event_time"))
             .withWatermark("_at", max_lateness)
             .groupBy("session_id", F.session_window("_at", f"{gap_minutes} minutes").alias("s"))
             .agg(F.count(F.lit(1)).alias("clicks"))
@@ -524,40 +495,34 @@ def start_session_windows(
         writer = shaped.writeStream.outputMode("append").format("parquet").option("path", table)
         return _start(writer, checkpoint, trigger)
 
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    times = stream.select("session_id", F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")).alias("_us"))
-    gap_us = gap_minutes * 60 * 1_000_000
-    emitted = times.groupBy("session_id").applyInPandasWithState(
-        _burst_updater(gap_us), _BURST_ROWS, _BURST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    shaped = emitted.select(
-        "session_id",
-        F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("window_start"),
-        F.timestamp_add("MICROSECOND", F.col("last_us") + F.lit(gap_us), epoch).alias("window_end"),
-        "clicks",
-    )
+    gap = f"{gap_minutes} minutes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["_batch"])
+        spans = valid_clicks(batch).groupBy("session_id", F.window("event_time", gap)).agg(
+            F.min("event_time").alias("window_start"),
+            (F.max("event_time") + F.expr(f"INTERVAL {gap}")).alias("window_end"),
+            F.count(F.lit(1)).alias("clicks"),
+        )
+        write_table(spans.drop("window").withColumn("_batch", F.lit(batch_id).cast("bigint")), table, ["_batch"])
 
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_session_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Current activity bursts per session: each session's latest burst list."""
-    table = _read_or_empty(
+    """Current activity bursts per session: what is stored of it, joined where one part starts before the others end."""
+    parts = _read_or_empty(
         spark,
         os.path.join(out, "bursts"),
-        "session_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, clicks bigint, _batch bigint",
+        "session_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, clicks bigint",
     )
-    latest = table.groupBy("session_id").agg(F.max("_batch").alias("_batch"))
-    current = table.join(latest, ["session_id", "_batch"], "left_semi")
-    return current.select(
-        "session_id",
-        F.col("window_start").cast("timestamp_ntz"),
-        F.col("window_end").cast("timestamp_ntz"),
-        "clicks",
+    in_time = Window.partitionBy("session_id").orderBy("window_start")
+    reach = F.max("window_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opened = parts.withColumn("_opens", F.when(F.col("window_start") <= reach, 0).otherwise(1))
+    numbered = opened.withColumn("_burst", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    bursts = numbered.groupBy("session_id", "_burst").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"), F.sum("clicks").alias("clicks")
     )
+    return bursts.drop("_burst")
 
 
 # ---------------------------------------------------------------- buy log

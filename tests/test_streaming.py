@@ -64,6 +64,18 @@ def test_session_bursts_survive_restart(spark, scratch):
     ]
 
 
+def test_bursts_are_joined_from_parts_without_state(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    # made-up clicks: gaps of exactly half an hour keep a burst, and the second arrival closes a longer one
+    for minutes in ((0, 30, 91), (60, 122)):
+        rows = [_click(1, f"2024-01-01 {10 + m // 60}:{m % 60:02}:00", "2024-01-01 13:00:00") for m in minutes]
+        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(src)
+        S.run_to_end(S.start_session_windows(spark, src, out, ckpt))
+    got = sorted((str(r.window_start)[11:], str(r.window_end)[11:], r.clicks) for r in S.read_session_windows(spark, out).collect())
+    assert got == [("10:00:00", "11:30:00", 3), ("11:31:00", "12:01:00", 1), ("12:02:00", "12:32:00", 1)]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_click_buy_join_counts_late_clicks_after_restart(spark, scratch):
     csrc, bsrc, out, ckpt = (os.path.join(scratch, n) for n in ("clicks", "buys", "out", "ckpt"))
     ccols = "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz"
