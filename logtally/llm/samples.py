@@ -15,7 +15,7 @@ def fold(divisor: int) -> Column:
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column) -> DataFrame:
     """Text, language and label of every labelled document where ``usable`` holds; null labels and texts are left out."""
     known = labels.where(F.col(label).isNotNull() & usable).select("doc_id", F.col(label).cast("int").alias("label"))
-    return docs.where(F.col("text").isNotNull()).join(known.dropDuplicates(["doc_id"]), "doc_id").select("text", "lang", "label")
+    return docs.where(F.col("text").isNotNull() & usable).join(known.dropDuplicates(["doc_id"]), "doc_id").select("text", "lang", "label")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, max_rows: int, max_bytes: int) -> pa.Table:
