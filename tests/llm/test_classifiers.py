@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.llm import quality, toxicity
+from logtally.llm import quality, samples, toxicity
 from logtally.llm.convolution import TextConvolution
 
 ODD = [(1, None, None), (2, "", "en"), (3, "word", "xx"), (4, "?!" * 60_000, "en"), (5, "clean words " * 30_000, None), (5, "clean", "en")]
@@ -65,6 +65,18 @@ def test_every_labelled_text_is_learned_from(spark):
     assert [r.doc_id for r in toxicity.drop_toxic(new, model).collect()] == [2]
 
 
+def test_few_texts_without_a_label_are_moved_to_the_labels(spark):
+    docs = spark.range(40_000).select((F.col("id") * 7919 - 50_000).alias("doc_id"), F.lit("words").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.where("doc_id % 10 = 0").select("doc_id", F.lit(1).alias("toxic"))
+    labels = labels.union(spark.createDataFrame([(3, 1), (None, 0)], "doc_id bigint, toxic int"))
+    kept = samples.perhaps_in(docs, labels)
+    assert kept.columns == docs.columns
+    assert kept.join(labels, "doc_id").count() == docs.join(labels, "doc_id").count() == 4000
+    assert kept.count() < 4000 + 36_000 / 10
+    assert samples.labelled_texts(docs.union(docs), labels, "toxic", F.lit(True)).count() == 8000
+    assert samples.perhaps_in(docs, labels.limit(0)).count() == 0
+
+
 def test_training_without_labels_gives_one_score():
     model = toxicity.fit_toxicity(sample(0))
     texts = [model.network.score(model.rows[b]) for b in toxicity.word_buckets(pa.array(["a b c", "d"]))]
