@@ -45,6 +45,8 @@ from logtally.sources.readers import key_below
 from logtally.sources.writers import write_table
 
 DEFAULT_BUCKETS = 64
+# Rows that one task groups by item and window.
+ROWS_PER_TASK = 250_000
 
 
 # ---------------------------------------------------------------- plumbing
@@ -268,6 +270,11 @@ def _windowed_clicks(clicks: DataFrame, lateness: str, length: str, slide: str |
     return clicks.withColumns({"window_start": F.col("_w.start"), "on_time": F.coalesce(on_time, F.lit(False))}).drop("_w")
 
 
+def _dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``rows`` by hash of ``keys``, over more tasks the more rows there are, so that the groups of a task fit its memory."""
+    return rows.repartition(max(1, -(-count // ROWS_PER_TASK)), *keys)
+
+
 def _add_counts(clicks: DataFrame, keys: Sequence[str], table: str, batch_id: int) -> None:
     """Store how many clicks a batch adds per key, by day of the window; no earlier count is read or written."""
     counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
@@ -411,10 +418,14 @@ def start_top_items_sliding(
     (``read_top_items``).
     """
 
+    keys = ["window_start", "item_id"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_clicks(batch)
         clicks = _windowed_clicks(parsed, allowed_lateness, f"{length_minutes} minutes", f"{slide_minutes} minutes")
-        _add_counts(clicks.where("on_time"), ["window_start", "item_id"], os.path.join(out, "window_items"), batch_id)
+        windows = -(-length_minutes // slide_minutes)
+        clicks = _dealt_out(clicks.where("on_time").select(*keys), keys, parsed.count() * windows)
+        _add_counts(clicks, keys, os.path.join(out, "window_items"), batch_id)
         parsed.unpersist()
 
     stream = arriving_rows(spark, source, schemas.CLICK_LOG)
@@ -426,7 +437,8 @@ def read_top_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     table = _read_or_empty(
         spark, os.path.join(out, "window_items"), "window_start timestamp_ntz, item_id string, clicks bigint"
     )
-    table = table.groupBy("window_start", "item_id").agg(F.sum("clicks").alias("clicks"))
+    keys = ["window_start", "item_id"]
+    table = _dealt_out(table, keys, table.count()).groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
     top = R.top_k_per_group(table, ["window_start"], [F.desc("clicks"), F.asc("item_id")], k)
     return top.select(F.col("window_start").cast("timestamp_ntz"), F.col("rank").cast("int"), "item_id", "clicks")
 

@@ -206,6 +206,18 @@ def test_sliding_windows_add_only_what_a_batch_brings(spark, scratch):
     assert got == first + second
 
 
+def test_more_clicks_are_grouped_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 50)
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    clicks = [_click(i, "2024-01-01 10:05:00", "2024-01-01 10:06:00", f"item {i:03}") for i in range(400)]
+    spark.createDataFrame(clicks, CLICKS).coalesce(1).write.parquet(src)
+    S.run_to_end(S.start_top_items_sliding(spark, src, out, ckpt))
+    top = S.read_top_items(spark, out)
+    assert "hashpartitioning(window_start#" in (plan := top._jdf.queryExecution().executedPlan().toString())
+    assert ", 32), REPARTITION_BY_NUM" in plan  # 400 clicks in four windows each
+    assert sorted({(r["rank"], r.item_id, r.clicks) for r in top.collect()}) == [(1, "item 000", 1), (2, "item 001", 1), (3, "item 002", 1)]
+
+
 def test_rows_that_are_weeks_late_are_matched_and_kept_once(spark, scratch):
     csrc, bsrc, out, ckpt = (os.path.join(scratch, n) for n in ("clicks", "buys", "out", "ckpt"))
     bcols = "session_id bigint, ts string, item_id string, price bigint, quantity bigint, received_at timestamp_ntz"
