@@ -75,3 +75,13 @@ def test_a_stop_list_of_any_length_is_applied(spark, stop, monkeypatch):
         assert sorted(map(tuple, found)) == sorted((i, w) for i, c in enumerate(CASES) for w in c[column])
     with pytest.raises(ValueError, match="up to 100 words"):
         T.clean_text(F.col("text"), long)
+
+
+def test_letters_and_whitespace_are_kept_of_all_characters(spark):
+    codes = spark.range(1, 0x20000).where("id NOT BETWEEN 55296 AND 57343")
+    wide = {*range(9, 14), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
+    letters = {39, *range(65, 91), *range(97, 123)}
+    character = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    for whitespace, spaces in {"unicode": wide, "ascii": {9, 10, 12, 13, 32}}.items():
+        kept = codes.where(T.letters_only(character, whitespace) != "")
+        assert {r.id for r in kept.collect()} == letters | spaces

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from logtally.operators import topics
 from logtally.plans import corpus as K
 from logtally.plans import models as M
 from logtally.plans.reviews import with_whole_rating
@@ -102,3 +104,30 @@ def test_review_topics_differ_and_shares_add_up(spark):
     assert pure >= 190
     words = {r.topic: set(r.topic_words[:5]) for r in got if r.topic is not None}
     assert sorted(map(sorted, words.values())) == sorted(map(sorted, kinds))
+
+
+def test_topics_of_documents_found_together_are_those_found_one_by_one():
+    rnd = np.random.RandomState(5)
+    marks, prior = rnd.dirichlet(np.full(40, 0.1), 3).T.copy(), np.full(3, 0.5)
+    lengths = [0, 1, 7, 30, 7]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    ids = np.concatenate([rnd.permutation(40)[:n] for n in lengths])
+    counts = rnd.randint(1, 5, len(ids)).astype(float)
+    found = np.zeros_like(marks)
+    got = topics.topic_weights(ids, counts, ends, marks, prior, found)
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
+        plain = np.ones(3) if b > a else prior
+        for _ in range(3000 if b > a else 0):
+            shares = np.exp(topics.expected_logs(plain))
+            plain = shares * (counts[a:b] / (marks[ids[a:b]] @ shares) @ marks[ids[a:b]]) + prior
+        assert np.abs(got[i] - plain).mean() < 0.02
+    assert np.isclose((found * marks).sum(), counts.sum())
+    assert np.isclose(topics.digamma(np.array([1.0]))[0], -0.5772156649) and np.isclose(topics.trigamma(np.array([1.0]))[0], np.pi**2 / 6)
+
+
+def test_topics_are_learned_by_all_tasks_from_a_file_of_one_block(spark, scratch):
+    # Made-up reviews in a single file with a single block of rows.
+    rows = [(str(i), "a", i, f"guitar strings {'sound' if i % 2 else 'tone'}") for i in range(400)]
+    spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime bigint, reviewText string").coalesce(1).write.parquet(scratch + "/reviews")
+    got = M.topic_shares(spark.read.parquet(scratch + "/reviews"), ["the"], topics=2)
+    assert got.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
