@@ -39,12 +39,19 @@ def event_time(ts: Column | str) -> Column:
     """The text read as written: fraction kept, trailing ``Z`` ignored, no zone.
 
     Valid rows always parse; anything after the seconds that is not a
-    fraction falls back to the whole seconds.
+    fraction falls back to the whole seconds. Nearly all texts parse as they
+    are, so the slower forms are only tried on the others.
     """
     ts = _col(ts)
-    full = F.regexp_replace(ts, "Z$", "").try_cast("timestamp_ntz")
+    full = ts.try_cast("timestamp_ntz")
+    without_z = F.regexp_replace(ts, "Z$", "").try_cast("timestamp_ntz")
     prefix = F.substring(ts, 1, 19).try_cast("timestamp_ntz")
-    return F.when(is_valid_ts(ts), F.coalesce(full, prefix))
+    return F.when(ts.rlike(TS_PREFIX), F.coalesce(full, without_z, prefix))
+
+
+def clock_hour(ts: Column | str) -> Column:
+    """The start of the clock hour that a valid text falls in, as written."""
+    return F.concat(F.substring(_col(ts), 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
 
 
 def month_text(ts: Column | str) -> Column:

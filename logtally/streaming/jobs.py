@@ -315,16 +315,17 @@ def start_hourly_clicks(
         until = max((t for t in (before, newest) if t is not None), default=None)
         stamp = F.lit(batch_id).cast("bigint").alias("_batch")
 
-        parsed = _parsed_clicks(batch)
-        clicks = _windowed_clicks(parsed, allowed_lateness, "1 hour")
-        was_open = F.lit(True) if before is None else closes_at(F.col("window_start")) >= F.lit(before)
-        counted = F.col("on_time") & was_open
-        _add_counts(clicks.where(counted), ["window_start"], hourly, batch_id)
-        write_table(clicks.where(~counted).select("window_start", "session_id", "item_id", "event_time", "received_at", stamp), late, ["_batch"])
-        parsed.unpersist()
-
-        stored = _read_or_empty(spark, hourly, _HOURLY).where((F.col("_batch") <= batch_id) & was_open)
+        # The hour is cut from the text, and only the late clicks have their full times parsed.
+        clicks = batch.withColumn("window_start", TP.clock_hour("ts"))
+        came = F.col("received_at") if before is None else F.greatest("received_at", F.lit(before).cast("timestamp_ntz"))
+        counted = F.col("received_at").isNotNull() & (closes_at(F.col("window_start")) >= came)
+        _add_counts(valid_clicks(clicks.where(counted)), ["window_start"], hourly, batch_id)
+        late_clicks = valid_clicks(clicks.where(~counted))
+        write_table(late_clicks.select("window_start", "session_id", "item_id", "event_time", "received_at", stamp), late, ["_batch"])
+
+        stored = _read_or_empty(spark, hourly, _HOURLY).where(F.col("_batch") <= batch_id)
         if before is not None:  # only the days that may hold open hours are read
+            stored = stored.where(closes_at(F.col("window_start")) >= F.lit(before))
             stored = stored.where(F.col("window_date") >= F.to_date(F.lit(before) - F.expr("INTERVAL 1 HOUR") - F.expr(f"INTERVAL {allowed_lateness}")))
         done = stored.where(closes_at(F.col("window_start")) < F.lit(until).cast("timestamp_ntz"))
         write_table(done.groupBy("window_start").agg(F.sum("clicks").alias("clicks")).select("*", stamp), closed, ["_batch"])

@@ -178,6 +178,29 @@ def test_hours_are_written_once_closed_and_a_wrong_clock_does_no_harm(spark, scr
     assert [r.late_clicks for r in S.read_late_click_report(spark, out).collect()] == [1]
 
 
+def test_hours_are_counted_without_parsing_full_times(spark, scratch, monkeypatch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    plans = []
+    add_counts = S._add_counts
+
+    def watched(clicks, *args):
+        plans.append(clicks.select("window_start")._jdf.queryExecution().optimizedPlan().toString())
+        add_counts(clicks, *args)
+
+    monkeypatch.setattr(S, "_add_counts", watched)
+    # made-up times: two at the edges of an hour, one with a strange end, one too late, one that never was and one without arrival
+    times = ["10:00:00", "10:59:59.999999999Z", "10:20:00.5 or so", "08:59:59.5Z"]
+    rows = [(1, f"2024-01-01T{t}", "a", "0", "2024-01-01 11:00:00") for t in times]
+    rows += [(1, "2024-02-30T10:00:00Z", "a", "0", "2024-01-01 11:00:00"), (1, "2024-01-01T10:00:00Z", "a", "0", None)]
+    clicks = spark.createDataFrame(rows, CLICKS.replace("timestamp_ntz", "string"))
+    clicks.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).coalesce(1).write.parquet(src)
+    S.run_to_end(S.start_hourly_clicks(spark, src, out, ckpt))
+    assert [(str(r.window_start), r.clicks) for r in S.read_hourly_clicks(spark, out).collect()] == [("2024-01-01 10:00:00", 3)]
+    late = spark.read.parquet(os.path.join(out, "late")).orderBy("event_time").collect()
+    assert [str(r.event_time) for r in late] == ["2024-01-01 08:59:59.500000", "2024-01-01 10:00:00"]
+    assert len(plans) == 1 and "regexp_replace(" not in plans[0]
+
+
 def test_times_of_a_batch_are_parsed_once(spark):
     batch = spark.createDataFrame([_click(1, "2024-01-01 10:10:00", "2024-01-01 10:11:00")], CLICKS)
     parsed = S._parsed_clicks(batch)
