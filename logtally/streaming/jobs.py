Count words of arriving texts without running Python for each key

Symptom: stream_word_count spends most of its CPU time on a Python call and a small pandas table for every key, and writes about 2,000 tiny files for 3,444 uploads.
Evidence: On 3,444 uploads it took 2,307 CPU seconds per GB, 893 of them in Python; the four stages with keyed state took 83 of 95 task seconds.
Fix: The text that an upload replaces is found by key among the stored texts with DataFrame operations. Keys are looked up first, and only batches that hold a replaced text have their texts read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 521 s, shuffle 0.16 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2851 -> 668 s, shuffle 0.67 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 5.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1389 -> 435 s, shuffle 0.16 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.92 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,14 +11,13 @@ State is kept where it costs least:
 * windowed counts are stored as what each batch adds to them, and summed on
   reading;
 * the bursts of a session are stored in parts, which are joined on reading;
-* what depends on a key's own past (its current text) is Spark's keyed state, so
-  a batch touches the keys that it brings;
 * small complete results (24 hours, a few platforms) are rewritten whole each
   batch;
 * rows that must meet others of any age (the clicks before a buy, repeated
   deliveries) are stored by day, and a batch reads the days that it touches;
 * cleaned texts are stored by hash bucket of the key and batch, and the latest
-  of each key is chosen on reading.
+  of each key is chosen on reading; what depends on a key's current text looks
+  up its last batch by key, and reads texts from those batches only.
 
 A batch that is replayed after a failure replaces only what it wrote itself.
 """
@@ -32,7 +31,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from logtally.functions import text as T
@@ -156,7 +154,7 @@ def read_clean_documents(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _stored_texts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_or_empty(spark, _docs_path(out), "key string, arrived_at timestamp_ntz, sequencer string, text string")
+    return _read_or_empty(spark, _docs_path(out), "key string, arrived_at timestamp_ntz, sequencer string, text string, _batch bigint")
 
 
 def read_documents_at(spark: SparkSession, out: str, moment: datetime.datetime | None = None) -> DataFrame:
@@ -196,51 +194,54 @@ def start_word_count(
 ) -> StreamingQuery:
     """Running word counts over the current cleaned text of every key.
 
-    Each key's current text is its state, so a batch touches the keys that it
-    brings and no others. It stores by how much it changes the count of each
-    word: the words of the new current texts, less those of the texts that they
-    replace. The counts can be read at any time, and a replayed batch leaves
-    them as they are. The texts themselves are stored as by
+    A batch stores by how much it changes the count of each word: the words of
+    the new current texts, less those of the texts that they replace. The
+    counts can be read at any time, and a replayed batch leaves them as they
+    are. The new current texts are stored like those of
     ``start_clean_documents``.
     """
     stop = T.embedded(stop_words)
-    uploads = _uploads(spark, source, raw_text).select(
-        "key",
-        F.unix_micros(TP.as_instant("arrived_at")).alias("arrived_us"),
-        F.coalesce("sequencer", F.lit("")).alias("sequencer"),
-        T.clean_text(F.col("body"), stop).alias("text"),
-    )
-    replaced = uploads.groupBy("key").applyInPandasWithState(
-        _replace_text, f"key string, {_CURRENT_TEXT}, sign int", _CURRENT_TEXT, "update", GroupStateTimeout.NoTimeout
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # both tables come from one run of the stateful step
-        current = batch.where("sign = 1").select("key", TP.as_wall_clock(F.timestamp_micros("arrived_us")).alias("arrived_at"), "sequencer", "text")
-        _store_texts(current, batch_id, out, buckets)
-        words = batch.select(F.explode(F.split("text", " ")).alias("word"), "sign").where("word != ''")
+        uploads = batch.select("key", "arrived_at", F.coalesce("sequencer", F.lit("")).alias("sequencer"), T.clean_text(F.col("body"), stop).alias("text"))
+        uploads = uploads.persist()  # their keys are looked up before their texts are used
+        stored = _stored_texts(batch.sparkSession, out).where(F.col("_batch") < batch_id)
+        known = _last_changes(uploads, stored).persist()  # without texts
+        replaced = _replace_text(uploads, stored, known).persist()  # both tables come from one run
+        words = replaced.select(F.explode(F.split("text", " ")).alias("word"), "sign").where("word != ''")
         changes = words.groupBy("word").agg(F.sum("sign").alias("cnt")).where("cnt != 0")
         write_table(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), _changes_path(out), ["_batch"])
-        batch.unpersist()
+        known.unpersist()
+        uploads.unpersist()
+        # Written last: Spark computes anew what it holds of a folder once that is written to.
+        _store_texts(replaced.where("sign = 1").drop("sign"), batch_id, out, buckets)
+        replaced.unpersist()
 
-    return _start(replaced.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    return _start(_uploads(spark, source, raw_text).writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-_CURRENT_TEXT = "arrived_us bigint, sequencer string, text string"
+def _last_changes(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys of ``uploads`` that have a stored text, each with the last batch that changed it."""
+    keys = uploads.select(F.col("key").alias("_key"))
+    known = stored.select("key", "_batch").join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+    return known.groupBy(F.col("key").alias("_key")).agg(F.max("_batch").alias("_last"))
 
 
-def _replace_text(key, frames, state):
-    """A key's new current text with sign 1 and the one it replaces with sign -1; nothing if it stays."""
-    import pandas as pd
+def _replace_text(uploads: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
+    """Each key's new current text with sign 1 and the one it replaces with sign -1; nothing if it stays.
 
-    names = ["arrived_us", "sequencer", "text"]
-    old = [state.get] if state.exists else []
-    new = [row for frame in frames for row in frame[names].itertuples(index=False, name=None)]
-    at, sequencer, text = max(old + new)
-    current = (int(at), sequencer, text)
-    if old != [current]:
-        state.update(current)
-        yield pd.DataFrame([(key[0], *current, 1), *((key[0], *row, -1) for row in old)], columns=["key", *names, "sign"])
+    A text is stored when it becomes current, so the last stored one of a key is
+    replaced. Only the batches that hold such texts are read.
+    """
+    batches = [r[0] for r in known.select("_last").distinct().collect()]
+    is_last = F.col("key").eqNullSafe(F.col("_key")) & (F.col("_batch") == F.col("_last"))
+    current = stored.where(F.col("_batch").isin(batches)).join(known, is_last, "left_semi")
+
+    text = F.struct(*UPLOAD_ORDER, "text")
+    rows = uploads.select("key", text.alias("new")).unionByName(current.select("key", text.alias("old")), allowMissingColumns=True)
+    latest = rows.groupBy("key").agg(F.max("new").alias("new"), F.max("old").alias("old")).where("old IS NULL OR new > old")
+    signed = F.array(*[F.struct(F.col(name).alias("upload"), F.lit(sign).alias("sign")) for name, sign in (("new", 1), ("old", -1))])
+    return latest.select("key", F.inline(signed)).where("upload IS NOT NULL").select("key", "upload.*", "sign")
 
 
 def _changes_path(out: str) -> str:

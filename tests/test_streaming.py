@@ -3,6 +3,7 @@ streaming job between arrivals."""
 
 import os
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -147,6 +148,24 @@ def test_word_counts_follow_replaced_uploads(spark, scratch):
     assert {r.word: r.cnt for r in S.read_word_count(spark, out).collect()} == {"red": 2, "cat": 1}
 
 
+def test_only_batches_with_replaced_texts_are_read_for_word_counts(spark):
+    texts = "key string, arrived_at timestamp_ntz, sequencer string, text string"
+    day = "2024-01-0{} 00:00:00".format
+
+    def rows(values, columns):
+        return spark.createDataFrame(values, columns.replace("timestamp_ntz", "string")).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+
+    # made-up texts: "a" was changed twice, "b" comes again late, twice and unchanged, and two keys are new
+    stored = rows([("a", day(1), "", "red", 0), ("b", day(5), "", "hen", 1), ("a", day(2), "", "cat", 2), ("z", day(1), "", "owl", 3), (None, day(1), "", "fox", 2)], f"{texts}, _batch bigint")
+    uploads = rows([("a", day(3), "", "dog"), ("a", day(2), "x", "ape"), ("b", day(4), "", "old"), ("b", day(5), "", "hen"), ("b", day(5), "", "hen"), ("c", day(1), "", ""), (None, day(1), "", "gnu")], texts)
+    known = S._last_changes(uploads, stored)
+    assert {(r["_key"], r["_last"]) for r in known.collect()} == {("a", 2), ("b", 1), (None, 2)}
+    replaced = S._replace_text(uploads, stored, known)
+    assert sorted((r.key or "", r.text, r.sign) for r in replaced.collect()) == [("", "fox", -1), ("", "gnu", 1), ("a", "cat", -1), ("a", "dog", 1), ("c", "", 1)]
+    plan = replaced._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"_batch#\d+L IN \((1,2|2,1)\)", plan) and "Pandas" not in plan
+
+
 CLICKS = "session_id bigint, ts string, item_id string, category string, received_at timestamp_ntz"
 
 
