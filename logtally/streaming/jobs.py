Store a click once for all its sliding windows

Symptom: stream_top_items_sliding moves and stores every click up to four times, once for each window, and reads all of these rows twice for its result.
Evidence: On 2.2 million clicks it read 24.1 million rows, 10.8 million of them from its own stored counts, and shuffled 218 MB.
Fix: Clicks that count in the same windows are stored together, with their last window and the number of windows. They are given to each window on reading. Counts stored earlier can still be read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 728 s, shuffle 2.29 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 3674 -> 2746 s, shuffle 14.71 -> 9.01 GB, spill 5.64 -> 5.05 GB, read 22.27 -> 20.59 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 744 -> 605 s, shuffle 2.00 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 126 -> 403 MB.

@@ -28,7 +28,7 @@ import datetime
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -265,10 +265,24 @@ def _parsed_clicks(batch: DataFrame) -> DataFrame:
 
 
 def _windowed_clicks(clicks: DataFrame, lateness: str, length: str, slide: str | None = None) -> DataFrame:
-    """Clicks in each of their windows, and whether they reached the log in time for it."""
-    clicks = clicks.withColumn("_w", F.window("event_time", length, slide))
-    on_time = F.col("received_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
-    return clicks.withColumns({"window_start": F.col("_w.start"), "on_time": F.coalesce(on_time, F.lit(False))}).drop("_w")
+    """Clicks with the start of their last window, and whether they reached the log in time for it.
+
+    ``windows`` is the number of windows that a click counts in. These follow each
+    other up to the last one, since a later window also closes later.
+    """
+    clicks = clicks.withColumn("window_start", F.window("event_time", slide or length).start)
+    start = F.col("window_start")
+    end = start + F.expr(f"INTERVAL {length}")
+    closes = end + F.expr(f"INTERVAL {lateness}")
+
+    def micros(since: Column, until: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", since, until)
+
+    # How far a window can lie before the last one and still end after the click and close after its arrival.
+    reach = F.least(micros(F.col("event_time"), end) - 1, micros(F.col("received_at"), closes))
+    earlier = F.floor(reach / micros(start, start + F.expr(f"INTERVAL {slide or length}")))
+    on_time = F.coalesce((F.col("event_time") < end) & (F.col("received_at") <= closes), F.lit(False))
+    return clicks.withColumns({"windows": F.when(on_time, earlier + 1).otherwise(0).cast("int"), "on_time": on_time})
 
 
 def _dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -416,18 +430,19 @@ def start_top_items_sliding(
 
     A row counts in a window when it reached the log by the window's end
     plus ``allowed_lateness``. That depends on the row alone, so a batch only
-    adds its own counts. They are summed and ranked on reading
-    (``read_top_items``).
+    adds its own counts. Clicks that count in the same windows are stored once,
+    with the last window and the number of windows. Reading gives them to each
+    window, and sums and ranks them (``read_top_items``).
     """
 
-    keys = ["window_start", "item_id"]
+    keys = ["window_start", "windows", "item_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _parsed_clicks(batch)
         clicks = _windowed_clicks(parsed, allowed_lateness, f"{length_minutes} minutes", f"{slide_minutes} minutes")
-        windows = -(-length_minutes // slide_minutes)
-        clicks = _dealt_out(clicks.where("on_time").select(*keys), keys, parsed.count() * windows)
-        _add_counts(clicks, keys, os.path.join(out, "window_items"), batch_id)
+        clicks = _dealt_out(clicks.where("on_time").select(*keys), keys, parsed.count())
+        clicks = clicks.withColumn("slide_minutes", F.lit(slide_minutes))
+        _add_counts(clicks, [*keys, "slide_minutes"], os.path.join(out, "window_items"), batch_id)
         parsed.unpersist()
 
     stream = arriving_rows(spark, source, schemas.CLICK_LOG)
@@ -437,10 +452,17 @@ def start_top_items_sliding(
 def read_top_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     """The ``k`` most-clicked items of every window."""
     table = _read_or_empty(
-        spark, os.path.join(out, "window_items"), "window_start timestamp_ntz, item_id string, clicks bigint"
+        spark,
+        os.path.join(out, "window_items"),
+        "window_start timestamp_ntz, windows int, slide_minutes int, item_id string, clicks bigint",
     )
+    windows = F.coalesce("windows", F.lit(1))  # tables from before have a row for each window
+    count = table.agg(F.sum(windows)).first()[0] or 0
+    before = table.select("*", F.explode(F.sequence(F.lit(0), windows - 1)).alias("_back"))
+    start = F.timestamp_add("MINUTE", -F.col("_back") * F.coalesce("slide_minutes", F.lit(0)), F.col("window_start"))
+    table = before.select(start.alias("window_start"), "item_id", "clicks")
     keys = ["window_start", "item_id"]
-    table = _dealt_out(table, keys, table.count()).groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
+    table = _dealt_out(table, keys, count).groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
     top = R.top_k_per_group(table, ["window_start"], [F.desc("clicks"), F.asc("item_id")], k)
     return top.select(F.col("window_start").cast("timestamp_ntz"), F.col("rank").cast("int"), "item_id", "clicks")
 

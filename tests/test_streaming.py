@@ -248,6 +248,37 @@ def test_sliding_windows_add_only_what_a_batch_brings(spark, scratch):
     assert got == first + second
 
 
+def test_a_click_is_stored_once_for_all_its_windows(spark, scratch):
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(5)
+    start = datetime(2024, 1, 1, 10)
+    # made-up clicks: on the edges of windows and of lateness, between them, and without a time of arrival
+    ages = [timedelta(minutes=5 * rnd.randrange(30), microseconds=rnd.choice([0, 0, 1, 999_999])) for _ in range(120)]
+    waits = [timedelta(minutes=5 * rnd.randrange(-2, 32), microseconds=rnd.choice([0, 0, 1])) for _ in ages]
+    clicks = [(i, (start + a).isoformat(), rnd.choice("ab"), "0", start + a + w) for i, (a, w) in enumerate(zip(ages, waits))]
+    rows = spark.createDataFrame([*clicks, (0, start.isoformat(), "a", "0", None)], CLICKS)
+    for length, slide in ((60, 15), (50, 20), (15, 15)):  # whole and broken numbers of slides
+        src, out, ckpt = (os.path.join(scratch, f"{n}{length}") for n in ("src", "out", "ckpt"))
+        rows.coalesce(1).write.parquet(src)
+        S.run_to_end(S.start_top_items_sliding(spark, src, out, ckpt, length, slide))
+        counts = {}
+        for _, ts, item, _, received in clicks:
+            at = datetime.fromisoformat(ts)
+            first = datetime(2024, 1, 1) + timedelta(minutes=slide) * ((at - datetime(2024, 1, 1)) // timedelta(minutes=slide))
+            for window in (first - timedelta(minutes=slide * n) for n in range(10)):
+                if at < window + timedelta(minutes=length) and received <= window + timedelta(minutes=length + 60):
+                    counts[window, item] = counts.get((window, item), 0) + 1
+        assert {(r.window_start, r.item_id): r.clicks for r in S.read_top_items(spark, out).collect()} == counts
+        assert spark.read.parquet(os.path.join(out, "window_items")).agg(F.sum("clicks")).first()[0] <= len(clicks)
+
+
+def test_counts_stored_for_each_window_can_still_be_read(spark, scratch):
+    old = spark.sql("SELECT timestamp_ntz'2024-01-01 10:00:00' AS window_start, 'a' AS item_id, 2L AS clicks, date'2024-01-01' AS window_date, 0L AS _batch")
+    old.write.partitionBy("window_date", "_batch").parquet(os.path.join(scratch, "window_items"))
+    assert [(str(r.window_start), r.clicks) for r in S.read_top_items(spark, scratch).collect()] == [("2024-01-01 10:00:00", 2)]
+
+
 def test_more_clicks_are_grouped_by_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(S, "ROWS_PER_TASK", 50)
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
