@@ -68,15 +68,25 @@ def parsed_lines(lines: DataFrame, log: str) -> DataFrame:
     return lines.where(F.trim("line") != "").select("line", "file", *fields)
 
 
-def split_lines(lines: DataFrame, log: str) -> tuple[DataFrame, DataFrame]:
-    """(typed valid lines with their ``event_date``, refused lines with ``reason`` and ``file``)."""
+def checked_lines(lines: DataFrame, log: str) -> DataFrame:
+    """The fields of ``lines`` with their times parsed, and the ``problem`` for which a line is refused.
+
+    Only refused lines keep their text and file, so that a load can be held without the others.
+    """
     parsed = parsed_lines(lines, log)
-    good, bad = split_valid(parsed, LOGS[log].problem(parsed))
-    good = good.withColumn("event_time", TP.event_time("ts"))
+    checked = parsed.withColumn("problem", LOGS[log].problem(parsed))
+    refused = [F.when(F.col("problem").isNotNull(), F.col(c)).alias(c) for c in ("line", "file")]
+    fields = [c for c in LOGS[log].fields if c != "ts"]
+    return checked.select(*fields, TP.event_time("ts").alias("event_time"), TP.day_of("ts").alias("event_date"), "problem", *refused)
+
+
+def split_lines(checked: DataFrame, log: str) -> tuple[DataFrame, DataFrame]:
+    """(typed valid lines with their ``event_date``, refused lines with ``reason`` and ``file``)."""
+    good, bad = split_valid(checked, F.col("problem"))
     if log == "buys":
         good = good.withColumn("revenue", F.col("price") * F.col("quantity"))
     columns = [c.split()[0] for c in LOGS[log].stored.split(", ")]
-    return good.select(*columns, TP.day_of("ts").alias("event_date")), bad.select("line", "reason", "file")
+    return good.select(*columns, "event_date"), bad.select("line", "reason", "file")
 
 
 def _figures(rows: DataFrame, log: str) -> DataFrame:
@@ -101,9 +111,11 @@ def load_deliveries(spark: SparkSession, log: str, folder: str, store: str) -> N
 
     def add(lines: DataFrame, number: int) -> None:
         load = F.lit(number).cast("bigint").alias("load")
-        good, bad = split_lines(lines, log)
+        checked = checked_lines(lines, log).persist()  # both tables come from one reading of the text
+        good, bad = split_lines(checked, log)
         write_table(good.select("*", load).hint("rebalance", F.col("event_date")), path(), ["load", "event_date"])
         write_table(bad.select("*", load), path("_quarantine"), ["load"])
+        checked.unpersist()
         own = stored_log(lines.sparkSession, log, store).where(F.col("load") == number)
         write_table(_figures(own, log).select("*", load), path("_figures"), ["load"])
 

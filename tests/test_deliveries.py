@@ -53,6 +53,34 @@ def test_daily_figures_follow_every_delivery(spark, scratch):
     assert rows.where("event_date = '2024-05-01'").count() == 3
 
 
+def test_lines_of_a_load_are_parsed_once(spark, scratch, monkeypatch):
+    clicks, store = (os.path.join(scratch, n) for n in ("clicks", "store"))
+    written = []
+    write_table = D.write_table
+
+    def watched(rows, path, *args):
+        plan = rows._jdf.queryExecution().withCachedData().toString()
+        written.append((os.path.basename(path), plan.count("InMemoryRelation"), "split(line" in plan.split("InMemoryRelation")[0]))
+        write_table(rows, path, *args)
+
+    monkeypatch.setattr(D, "write_table", watched)
+    deliver(clicks, CLICKS)
+    D.load_deliveries(spark, "clicks", clicks, store)
+    assert written == [("clicks", 1, False), ("clicks_quarantine", 1, False), ("clicks_figures", 0, False)]
+
+
+def test_refused_lines_are_not_computed_with(spark, scratch):
+    """Neither a product that is too large nor a load without any valid line stops a load."""
+    buys, store = (os.path.join(scratch, n) for n in ("buys", "store"))
+    # made-up buys
+    deliver(buys, {"a.csv": f"1,N/A,i1,{2**62},{2**62}\n2,,,,\n"})
+    D.load_deliveries(spark, "buys", buys, store)
+    assert D.stored_log(spark, "buys", store).count() == 0
+    assert sorted((r.line, r.reason, r.file) for r in D.quarantined_lines(spark, "buys", store).collect()) == [
+        (f"1,N/A,i1,{2**62},{2**62}", "malformed ts", "a.csv"), ("2,,,,", "missing item_id", "a.csv")
+    ]
+
+
 def test_ingest_loses_and_doubles_no_rows(spark, scratch):
     """Both logs share an output; another spelling of the path and a new file in the folder change nothing that is stored."""
     base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
